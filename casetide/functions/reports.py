@@ -51,85 +51,110 @@ def layout_of(width: Column) -> Column:
     )
 
 
+# A closed quoted section; inside it a doubled quote stands for one quote.
+_QUOTED_SECTION = r'"((?:[^"]|"")*+)"'
+
+
+def _unquote_closed(text: Column) -> Column:
+    # Every quote is in a closed section: drop the section quotes, then undouble.
+    return F.replace(F.regexp_replace(text, _QUOTED_SECTION, "$1"), F.lit('""'), F.lit('"'))
+
+
 def unquote(field: Column) -> Column:
-    """Drop enclosing quotes of a raw field; a doubled quote inside becomes one.
+    """Field text without its quoting, read the way a CSV reader reads it.
 
-    Split at quotes, the pieces alternate outside/inside. An empty outside piece
-    between two quotes is a doubled quote and stands for one literal quote.
+    A quote opens a quoted section and the next quote closes it, unless that
+    quote is doubled, which stands for one literal quote. An odd number of
+    quotes leaves the last one unclosed: its section runs to the end of the
+    field and the quote itself is dropped. Plain string functions only, so the
+    expression is compiled with the rest of the stage.
     """
-    pieces = F.split(field, '"', -1)
-    n = F.size(pieces)
-    kept = F.transform(
-        pieces,
-        lambda p, i: F.when(
-            (i % 2 == 0) & (p == "") & (i > 0) & (i < n - 1), F.lit('"')
-        ).otherwise(p),
+    quotes = F.length(field) - F.length(F.replace(field, F.lit('"'), F.lit("")))
+    last = F.length(field) - F.instr(F.reverse(field), '"') + 1
+    head = F.substring(field, F.lit(1), last - 1)
+    tail = F.substring(field, last + 1, F.lit(1 << 30))
+    odd = F.concat(
+        _unquote_closed(head),
+        F.when(F.endswith(head, F.lit('"')), F.lit('"')).otherwise(F.lit("")),
+        tail,
+    )
+    return (
+        F.when(quotes == 0, field)
+        .when(quotes % 2 == 0, _unquote_closed(field))
+        .otherwise(odd)
     )
-    return F.when(F.instr(field, '"') > 0, F.array_join(kept, "")).otherwise(field)
 
 
 def csv_fields(line: Column | str) -> Column:
-    """Split a line at commas outside double quotes into unquoted fields.
+    """A line's raw fields, split at commas outside double quotes (quotes kept).
 
     Blank fields are ''. An unclosed quote makes its field run to the end of
     the line, so no later field exists (``get`` past the end gives NULL).
+    Fields are unquoted with ``unquote`` once picked.
     """
-    raw = F.regexp_extract_all(_col(line), F.lit(_FIELD_PATTERN), 1)
-    return F.transform(raw, unquote)
+    return F.regexp_extract_all(_col(line), F.lit(_FIELD_PATTERN), 1)
 
 
-def stamp_day(last_update: Column | str) -> Column:
-    """Calendar day of a last-update stamp, or NULL when it names no real day.
+def stamp_head(last_update: Column | str) -> Column:
+    """The part of a last-update stamp before its first space or letter T."""
+    return F.regexp_extract(_col(last_update), r"^([^ T]*)", 1)
+
+
+def day_of_head(head: Column | str) -> Column:
+    """A calendar day from a stamp head, or NULL when it names no real day.
 
-    The stamp is cut at its first space or letter T; the rest must read as
-    yyyy-MM-dd, M/d/yyyy or M/d/yy (year 2000 + yy), month and day with one or
-    two digits. Impossible days such as 2025-02-30 give NULL.
+    The head must read as yyyy-MM-dd, M/d/yyyy or M/d/yy (year 2000 + yy), month
+    and day with one or two digits. Impossible days such as 2025-02-30 give NULL.
     """
-    head = F.regexp_extract(_col(last_update), r"^([^ T]*)", 1)
+    h = _col(head)
 
     def ymd(y: Column, m: Column, d: Column) -> Column:
-        text = F.concat_ws("-", y, m, d)
-        return F.try_to_date(text, "y-M-d")
+        return F.try_to_date(F.concat_ws("-", y, m, d), "y-M-d")
 
-    iso = ymd(
-        F.regexp_extract(head, _ISO_DAY, 1),
-        F.regexp_extract(head, _ISO_DAY, 2),
-        F.regexp_extract(head, _ISO_DAY, 3),
-    )
-    us_long = ymd(
-        F.regexp_extract(head, _US_DAY_LONG, 3),
-        F.regexp_extract(head, _US_DAY_LONG, 1),
-        F.regexp_extract(head, _US_DAY_LONG, 2),
-    )
+    iso = ymd(*[F.regexp_extract(h, _ISO_DAY, i) for i in (1, 2, 3)])
+    us_long = ymd(*[F.regexp_extract(h, _US_DAY_LONG, i) for i in (3, 1, 2)])
     us_short = ymd(
-        (F.regexp_extract(head, _US_DAY_SHORT, 3).try_cast("int") + 2000).cast("string"),
-        F.regexp_extract(head, _US_DAY_SHORT, 1),
-        F.regexp_extract(head, _US_DAY_SHORT, 2),
+        (F.regexp_extract(h, _US_DAY_SHORT, 3).try_cast("int") + 2000).cast("string"),
+        F.regexp_extract(h, _US_DAY_SHORT, 1),
+        F.regexp_extract(h, _US_DAY_SHORT, 2),
     )
     return (
-        F.when(head.rlike(_ISO_DAY), iso)
-        .when(head.rlike(_US_DAY_LONG), us_long)
-        .when(head.rlike(_US_DAY_SHORT), us_short)
+        F.when(h.rlike(_ISO_DAY), iso)
+        .when(h.rlike(_US_DAY_LONG), us_long)
+        .when(h.rlike(_US_DAY_SHORT), us_short)
     )
 
 
-def _trimmed(text: Column) -> Column:
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
+def stamp_day(last_update: Column | str) -> Column:
+    """Calendar day of a last-update stamp (see ``stamp_head`` and ``day_of_head``)."""
+    return day_of_head(stamp_head(last_update))
+
+
+def trim_space(text: Column | str) -> Column:
+    """Text without surrounding white space."""
+    return F.regexp_replace(_col(text), r"^\s+|\s+$", "")
+
+
+def count_of_trimmed(t: Column | str) -> Column:
+    """A trimmed count text as a 64-bit integer; NULL for NULL, blank or unreadable."""
+    t = _col(t)
+    return F.when(t.rlike(_COUNT_TEXT), t.try_cast("bigint"))
+
+
+def count_bad_of_trimmed(t: Column | str) -> Column:
+    """True when trimmed count text is non-blank and not a signed 64-bit integer."""
+    t = _col(t)
+    return F.coalesce((t != "") & (~t.rlike(_COUNT_TEXT) | t.try_cast("bigint").isNull()), F.lit(False))
 
 
 def count_value(text: Column | str) -> Column:
     """A count as a 64-bit integer; NULL for NULL, blank or unreadable text."""
-    t = _trimmed(_col(text))
-    return F.when(t.rlike(_COUNT_TEXT), t.try_cast("bigint"))
+    return count_of_trimmed(trim_space(text))
 
 
 def count_is_bad(text: Column | str) -> Column:
     """True when non-blank count text is not a signed 64-bit integer."""
-    t = _trimmed(_col(text))
-    return F.coalesce(
-        (t != "") & (~t.rlike(_COUNT_TEXT) | t.try_cast("bigint").isNull()),
-        F.lit(False),
-    )
+    return count_bad_of_trimmed(trim_space(text))
 
 
 def cut_country(raw: Column | str) -> Column:

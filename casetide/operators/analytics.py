@@ -272,3 +272,28 @@ def location_series_pivot(facts: DataFrame, days: list[str]) -> DataFrame:
     chosen = facts.where(F.col("report_date").isin(dates))
     wide = chosen.groupBy(*PLACE).pivot("report_date", dates).agg(F.first("confirmed"))
     return wide.select(*PLACE, *[F.col(f"`{d.isoformat()}`").alias(names[d]) for d in dates])
+
+
+def approx_distinct_locations_per_day(reports: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """Estimated distinct places reporting each day, from mergeable HLL sketches.
+
+    Each place is hashed to 64 bits and fed to a DataSketches HLL sketch per
+    day; map tasks build partial sketches and only sketches cross the shuffle,
+    so memory per day is fixed (2^lg_config_k registers) however many lines
+    arrive. Small days stay in the sketch's exact coupon mode.
+    """
+    place = F.xxhash64("country", "state", "city")
+    return reports.groupBy("report_date").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg(place, lg_config_k)).alias("places_est")
+    )
+
+
+def approx_country_confirmed_quantiles(seen: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Quartiles of each country's places' latest confirmed counts, from a quantile sketch."""
+    q = F.percentile_approx("last_confirmed", [0.25, 0.5, 0.75], accuracy)
+    return (
+        seen.where(F.col("last_confirmed").isNotNull())
+        .groupBy("country")
+        .agg(F.count(F.lit(1)).alias("places"), q.alias("_q"))
+        .select("country", "places", *[F.col("_q")[i].alias(n) for i, n in enumerate(["q25_est", "q50_est", "q75_est"])])
+    )

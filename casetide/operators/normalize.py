@@ -44,7 +44,19 @@ def read_report_files(raw: DataFrame) -> DataFrame:
 
 def classify_layouts(lines: DataFrame, line: str = "line") -> DataFrame:
     """Adds ``layout``: 6, 8 or 12 by the count of commas outside quotes, else NULL."""
-    return lines.withColumn("layout", R.layout_of(R.csv_width(F.col(line))))
+    widths = lines.withColumn("_width", R.csv_width(F.col(line)))
+    return widths.withColumn("layout", R.layout_of(F.col("_width"))).drop("_width")
+
+
+def barrier(df: DataFrame) -> DataFrame:
+    """Keeps later filters above this point.
+
+    Catalyst pushes a filter below projections by substituting each alias with
+    its definition; over the parsing layers that multiplies one regex into
+    dozens. A filter on generator output cannot move below the generator, so
+    the parse runs once per line and is filtered afterwards.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(f"`{c}`") for c in df.columns]))))
 
 
 def _field(fields: Column, layout: Column, name: str) -> Column:
@@ -64,21 +76,21 @@ def text_records(lines: DataFrame, line: str = "line") -> DataFrame:
     """Adds ``layout`` and the eight text fields of the common record.
 
     Fields keep their text: no trimming and no cleaning; a missing field is NULL
-    and a blank one ''. Lines of unknown layout get NULL fields.
+    and a blank one ''. Lines of unknown layout get NULL fields. Each costly
+    expression (width, split) is its own column, computed once per line.
     """
-    with_fields = classify_layouts(lines, line).withColumn("_fields", R.csv_fields(F.col(line)))
+    base = lines.columns
+    split = lines.select(*base, R.csv_width(F.col(line)).alias("_width"), R.csv_fields(F.col(line)).alias("_fields"))
+    shaped = split.select(*base, R.layout_of(F.col("_width")).alias("layout"), "_fields")
     fields, layout = F.col("_fields"), F.col("layout")
-    return with_fields.select(
-        *[c for c in lines.columns],
-        "layout",
-        *[_field(fields, layout, name).alias(name) for name in TEXT_FIELDS],
-    )
+    picked = shaped.select(*base, "layout", *[_field(fields, layout, name).alias(name) for name in TEXT_FIELDS])
+    return picked.select(*base, "layout", *[R.unquote(F.col(name)).alias(name) for name in TEXT_FIELDS])
 
 
 def _layout_records(lines: DataFrame, layouts: tuple[int, ...]) -> DataFrame:
     keep = [c for c in ("path", "line_no") if c in lines.columns]
     return (
-        text_records(lines)
+        barrier(text_records(lines))
         .where(F.col("layout").isin(*layouts))
         .select(*keep, *TEXT_FIELDS)
     )
@@ -101,7 +113,8 @@ def normalize_city_reports(lines: DataFrame) -> DataFrame:
 
 def normalize_dates(records: DataFrame) -> DataFrame:
     """Adds ``report_date``: the stamp's calendar day, NULL when unreadable."""
-    return records.withColumn("report_date", R.stamp_day(F.col("last_update")))
+    heads = records.withColumn("_head", R.stamp_head(F.col("last_update")))
+    return heads.withColumn("report_date", R.day_of_head(F.col("_head"))).drop("_head")
 
 
 def cast_metrics(records: DataFrame) -> DataFrame:
@@ -111,12 +124,13 @@ def cast_metrics(records: DataFrame) -> DataFrame:
     too and flags the record.
     """
     others = [c for c in records.columns if c not in COUNT_FIELDS]
+    trimmed = records.select(*others, *[R.trim_space(F.col(c)).alias(c) for c in COUNT_FIELDS])
     bad = F.lit(False)
     for c in COUNT_FIELDS:
-        bad = bad | R.count_is_bad(F.col(c))
-    return records.select(
+        bad = bad | R.count_bad_of_trimmed(F.col(c))
+    return trimmed.select(
         *others,
-        *[R.count_value(F.col(c)).alias(c) for c in COUNT_FIELDS],
+        *[R.count_of_trimmed(F.col(c)).alias(c) for c in COUNT_FIELDS],
         bad.alias("bad_count"),
     )
 
@@ -136,21 +150,32 @@ def parse_reports(lines: DataFrame, line: str = "line") -> DataFrame:
 
     ``reason`` is the first failure: bad_layout (unknown shape, NULL or empty),
     bad_date (no readable day) or bad_count (a count that is not a number);
-    NULL for accepted lines. Input columns are kept.
+    NULL for accepted lines. Input columns are kept. The result ends in a
+    ``barrier`` so that splitting it into accepted and rejected rows filters
+    the parsed rows instead of re-running the parse inside the filter.
     """
+    base = lines.columns
     recs = text_records(lines, line)
-    bad = F.lit(False)
-    for c in COUNT_FIELDS:
-        bad = bad | R.count_is_bad(F.col(c))
-    day = R.stamp_day(F.col("last_update"))
-    typed = recs.select(
-        *lines.columns,
+    prepared = recs.select(
+        *base,
         "layout",
         R.cut_country("country").alias("country"),
         F.coalesce(F.col("state"), F.lit("")).alias("state"),
         F.coalesce(F.col("city"), F.lit("")).alias("city"),
-        day.alias("report_date"),
-        *[R.count_value(F.col(c)).alias(c) for c in COUNT_FIELDS],
+        R.stamp_head(F.col("last_update")).alias("_head"),
+        *[R.trim_space(F.col(c)).alias(c) for c in COUNT_FIELDS],
+    )
+    bad = F.lit(False)
+    for c in COUNT_FIELDS:
+        bad = bad | R.count_bad_of_trimmed(F.col(c))
+    typed = prepared.select(
+        *base,
+        "layout",
+        "country",
+        "state",
+        "city",
+        R.day_of_head(F.col("_head")).alias("report_date"),
+        *[R.count_of_trimmed(F.col(c)).alias(c) for c in COUNT_FIELDS],
         bad.alias("bad_count"),
     )
     reason = (
@@ -158,9 +183,10 @@ def parse_reports(lines: DataFrame, line: str = "line") -> DataFrame:
         .when(F.col("report_date").isNull(), F.lit("bad_date"))
         .when(F.col("bad_count"), F.lit("bad_count"))
     )
-    return typed.withColumn("reason", reason).withColumn(
-        "location_key", R.location_key("country", "state", "city")
+    out = typed.select(
+        "*", reason.alias("reason"), R.location_key("country", "state", "city").alias("location_key")
     )
+    return barrier(out)
 
 
 REPORT_COLUMNS = [

@@ -113,19 +113,17 @@ def rebuild_report_day(
     d = day if isinstance(day, dt.date) else dt.date.fromisoformat(day)
     reports = N.unify_reports(N.read_report_files(raw)).where(F.col("report_date") == F.lit(d))
     rebuilt = latest_reports(reports, ("seq", "path")).select(*FACTS_TABLE_COLUMNS)
-    rebuilt = rebuilt.checkpoint(eager=True)
-    if rebuilt.isEmpty():
-        return rebuilt
-    (
-        rebuilt.repartition("report_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("report_date")
-        .parquet(facts_location)
-    )
+    store.overwrite_partition(spark, rebuilt, facts_location, FACTS_TABLE_DDL, "report_date", d.isoformat())
     return rebuilt
 
 
+DOC_TABLE_DDL = (
+    "doc_id string, DATE string, COUNTRY string, STATE string, CITY string, "
+    "CONFIRMED bigint, DEATH bigint, RECOVERED bigint, ACTIVE bigint"
+)
+JSON_OPTIONS = {"ignoreNullFields": "false"}
+
+
 def export_day_documents(
     spark: SparkSession,
     table: str | None,
@@ -136,11 +134,17 @@ def export_day_documents(
     """Exports one report day of the facts table as one search document per place.
 
     The day filter prunes to one partition; the export replaces that day's
-    documents. Each document's id is derived from place and day.
+    folder of JSON documents (or, for a connector format, upserts by id). Each
+    document's id is derived from place and day.
     """
+    d = day if isinstance(day, dt.date) else dt.date.fromisoformat(day)
     facts = spark.table(store.table_name(table))
-    docs = day_documents(facts, day).withColumn("doc_id", document_id("DATE", "COUNTRY", "STATE", "CITY"))
-    store.write_documents(docs.select("doc_id", *DOC_COLUMNS), index_location, fmt=fmt, id_col="doc_id")
+    docs = day_documents(facts, d).withColumn("doc_id", document_id("DATE", "COUNTRY", "STATE", "CITY"))
+    if fmt == "json":
+        store.overwrite_partition(spark, docs, index_location, DOC_TABLE_DDL, "DATE", d.isoformat(),
+                                  "json", JSON_OPTIONS)
+    else:
+        store.write_documents(docs.select("doc_id", *DOC_COLUMNS), index_location, fmt=fmt, id_col="doc_id")
     return docs.select(*DOC_COLUMNS)
 
 
@@ -153,9 +157,9 @@ def reindex_day_documents(
 ) -> DataFrame:
     """Replaces one day's documents in the index with a fresh export.
 
-    Writing the day's folder with dynamic overwrite deletes its old documents
-    and leaves every other day's folder untouched.
+    A static overwrite of the day's partition deletes its old documents, even
+    when the fresh export is empty, and leaves every other day untouched.
     """
     fresh = day_documents(facts, day).withColumn("doc_id", document_id("DATE", "COUNTRY", "STATE", "CITY"))
-    store.write_documents(fresh.select("doc_id", *DOC_COLUMNS), index_location, id_col="doc_id")
+    store.overwrite_partition(spark, fresh, index_location, DOC_TABLE_DDL, "DATE", day, "json", JSON_OPTIONS)
     return replace_day(index_docs, fresh, day)

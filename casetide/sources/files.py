@@ -58,3 +58,16 @@ def read_report_text_files(
     else:
         files = spark.read.format("text").option("wholetext", "true").load(pattern).select("value", "_metadata")
     return split_file_lines(files, base)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spreads a scan that arrived in fewer splits than there are task slots.
+
+    Parsing report lines is CPU-bound; a small table stored as one row group
+    would otherwise parse in a single task. Large inputs already have at least
+    one split per slot and pass through unchanged, so no shuffle is added there.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots)

@@ -59,6 +59,13 @@ def read_partitions(spark: SparkSession, location: str, schema: str, partition_c
     return spark.read.schema(schema).parquet(location).where(F.col(partition_col).isin(values))
 
 
+def read_or_empty(spark: SparkSession, location: str, schema: str, fmt: str = "parquet") -> DataFrame:
+    """A stored table, or an empty one of the same schema when nothing was written."""
+    if not _exists(spark, location):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).format(fmt).load(location)
+
+
 def touched_partitions(batch: DataFrame, partition_col: str) -> list:
     """Distinct partition values of a batch; bounded by the calendar, not the data."""
     return [r[0] for r in batch.select(partition_col).distinct().collect() if r[0] is not None]
@@ -119,6 +126,36 @@ def append_new(spark: SparkSession, batch: DataFrame, location: str, schema: str
     return fresh
 
 
+def overwrite_partition(spark: SparkSession, rows: DataFrame, location: str, ddl: str, partition_col: str,
+                        value: str, fmt: str = "parquet", options: dict[str, str] | None = None) -> None:
+    """Replaces exactly one partition with ``rows``, even when ``rows`` is empty.
+
+    A static partition spec in ``INSERT OVERWRITE`` clears that partition and
+    nothing else; the table entry used for it is external, so dropping the
+    entry afterwards leaves the files in place.
+    """
+    import uuid
+
+    name = f"_partition_target_{uuid.uuid4().hex[:12]}"
+    view = f"_partition_rows_{uuid.uuid4().hex[:12]}"
+    opts = ", ".join(f"'{k}' '{v}'" for k, v in (options or {}).items())
+    spark.sql(
+        f"CREATE TABLE `{name}` ({ddl}) USING {fmt} "
+        + (f"OPTIONS ({opts}) " if opts else "")
+        + f"PARTITIONED BY ({partition_col}) LOCATION '{location}'"
+    )
+    try:
+        cols = [c for c in spark.table(name).columns if c != partition_col]
+        rows.select(*cols).createOrReplaceTempView(view)
+        spark.sql(
+            f"INSERT OVERWRITE TABLE `{name}` PARTITION ({partition_col} = '{value}') "
+            f"SELECT {', '.join('`' + c + '`' for c in cols)} FROM `{view}`"
+        )
+    finally:
+        spark.catalog.dropTempView(view)
+        spark.sql(f"DROP TABLE IF EXISTS `{name}`")
+
+
 def write_documents(docs: DataFrame, target: str, fmt: str = "json", day_col: str = "DATE",
                     id_col: str | None = None, options: dict[str, str] | None = None) -> None:
     """Writes search documents: JSON lines in one folder per day, or a search connector.
