@@ -9,14 +9,21 @@ distributed k-means over fixed-length curve features.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casetide.operators.analytics import daily_new_counts, log_linear_fit
 from casetide.schemas import PLACE
 
+# Functions of this module run inside Python tasks; pickling them by value lets
+# executors run them without this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def forecast_confirmed_7d(totals: DataFrame, window_days: int = 14, min_days: int = 5, horizon: int = 7) -> DataFrame:
     """Each country's confirmed count for the next ``horizon`` days.
@@ -94,17 +101,16 @@ def _fit_logistic(pdf: pd.DataFrame) -> pd.DataFrame:
     t = (pd.to_datetime(pdf["report_date"]) - t0_day).dt.days.to_numpy(dtype=float)
     y = pdf["confirmed"].to_numpy(dtype=float)
     top = max(y.max(), 1.0)
-    best = None
-    # Grid over final size and midpoint; the width then has a closed-form guess
-    # refined by a small search, which keeps every group's work bounded.
-    for k in top * np.array([1.0, 1.1, 1.25, 1.5, 2.0, 3.0, 5.0]):
-        for mid in np.linspace(t.min(), t.max() + 30.0, 24):
-            for s in (1.0, 2.0, 3.0, 5.0, 8.0, 12.0, 20.0, 30.0):
-                pred = k / (1.0 + np.exp(-(t - mid) / s))
-                err = float(np.mean((pred - y) ** 2))
-                if best is None or err < best[0]:
-                    best = (err, k, mid, s)
-    err, k, mid, s = best
+    # Grid search over final size, midpoint and width, evaluated at once with
+    # numpy broadcasting; a group's work is bounded by its series length.
+    sizes = top * np.array([1.0, 1.1, 1.25, 1.5, 2.0, 3.0, 5.0])
+    mids = np.linspace(t.min(), t.max() + 30.0, 24)
+    widths = np.array([1.0, 2.0, 3.0, 5.0, 8.0, 12.0, 20.0, 30.0])
+    kk, mm, ss = np.meshgrid(sizes, mids, widths, indexing="ij")
+    pred = kk[..., None] / (1.0 + np.exp(-(t[None, None, None, :] - mm[..., None]) / ss[..., None]))
+    errors = np.mean((pred - y) ** 2, axis=-1)
+    i = np.unravel_index(np.argmin(errors), errors.shape)
+    err, k, mid, s = float(errors[i]), float(kk[i]), float(mm[i]), float(ss[i])
     return pd.DataFrame([{
         **keys,
         "points": int(len(y)),

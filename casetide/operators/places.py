@@ -7,15 +7,22 @@ columns stay the identity of a place and the key is only a label.
 
 from __future__ import annotations
 
+import sys
+
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casetide.functions import reports as R
 from casetide.schemas import PLACE
 
+# Functions of this module run inside Python tasks; pickling them by value lets
+# executors run them without this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def expand_location_keys(keys: DataFrame, key: str = "row_key") -> DataFrame:
     """Each distinct key split at every dot into country, state, city and a part count."""

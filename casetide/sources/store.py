@@ -25,6 +25,12 @@ def _exists(spark: SparkSession, location: str) -> bool:
     return fs.exists(path)
 
 
+def _mkdirs(spark: SparkSession, location: str) -> None:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(location)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(path)
+
+
 def table_name(name: str | None) -> str:
     """The facts table name; a missing or empty name means the default."""
     return name if name else DEFAULT_TABLE
@@ -39,6 +45,8 @@ def ensure_table(spark: SparkSession, name: str | None, location: str, ddl: str
     discovered from the folder.
     """
     name = table_name(name)
+    if not _exists(spark, location):
+        _mkdirs(spark, location)
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS `{name}` ({ddl}) USING parquet "
         f"PARTITIONED BY ({partition_col}) LOCATION '{location}'"
