@@ -75,13 +75,23 @@ def _pick(name: str) -> str:
     return f"(CASE WHEN layout = 12 THEN {long_v} WHEN layout IN (6, 8) THEN {short_v} END)"
 
 
-# CTEs shared by the statements below: lines, text records, parsed reports, facts.
-_CTES = f"""
+FEED_LINES = f"""
 lines AS (
   SELECT path, line_no, CAST((date_diff('day', DATE '1970-01-01', {_FILE_DAY})) AS BIGINT) * 4294967296 + line_no AS seq, line
   FROM report_lines WHERE line_no <> 0 AND line <> ''
 ),
-shaped AS (
+"""
+FEED_IDS = "path, line_no, seq"
+FEED_ORDER = "seq DESC, path DESC"
+
+
+def parse_chain(lines_cte: str, ids: str, order: str) -> str:
+    """CTEs from a ``lines`` CTE to text records, parsed reports, facts and totals.
+
+    ``ids`` are the identifying columns carried through and ``order`` ranks
+    arrivals, latest first, when keeping one row per place and day.
+    """
+    return lines_cte + f"""shaped AS (
   SELECT *,
     length(regexp_replace(line, '"[^"]*"', '', 'g')) - length(replace(regexp_replace(line, '"[^"]*"', '', 'g'), ',', '')) + 1 AS width,
     string_split(array_to_string(list_transform(string_split(line, '"'),
@@ -92,19 +102,19 @@ laid AS (
   SELECT *, CASE WHEN width = 6 THEN 6 WHEN width = 8 THEN 8 WHEN width >= 12 THEN 12 END AS layout FROM shaped
 ),
 picked AS (
-  SELECT path, line_no, seq, line, layout, {", ".join(_pick(n) + " AS " + n for n in _TEXT)} FROM laid
+  SELECT {ids}, line, layout, {", ".join(_pick(n) + " AS " + n for n in _TEXT)} FROM laid
 ),
 records AS (
-  SELECT path, line_no, seq, line, layout, {", ".join(_unquote(n) + " AS " + n for n in _TEXT)} FROM picked
+  SELECT {ids}, line, layout, {", ".join(_unquote(n) + " AS " + n for n in _TEXT)} FROM picked
 ),
 trimmed AS (
-  SELECT path, line_no, seq, line, layout, country, state, city, last_update,
+  SELECT {ids}, line, layout, country, state, city, last_update,
     regexp_extract(last_update, '^([^ T]*)', 1) AS head,
     {", ".join(_trim(c) + " AS t_" + c for c in ["confirmed", "deaths", "recovered", "active"])}
   FROM records
 ),
 parsed AS (
-  SELECT path, line_no, seq, line, layout,
+  SELECT {ids}, line, layout,
     split_part(country, ',', 1) AS country, coalesce(state, '') AS state, coalesce(city, '') AS city,
     {_day_of_head("head")} AS report_date,
     {", ".join(_count("t_" + c) + " AS " + c for c in ["confirmed", "deaths", "recovered", "active"])},
@@ -118,12 +128,12 @@ judged AS (
   FROM parsed
 ),
 reports AS (
-  SELECT path, line_no, location_key, country, state, city, report_date, confirmed, deaths, recovered, active, seq
+  SELECT {ids}, location_key, country, state, city, report_date, confirmed, deaths, recovered, active
   FROM judged WHERE reason IS NULL
 ),
 facts AS (
-  SELECT location_key, country, state, city, report_date, confirmed, deaths, recovered, active, seq, path FROM (
-    SELECT *, row_number() OVER (PARTITION BY country, state, city, report_date ORDER BY seq DESC, path DESC) AS rn
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY country, state, city, report_date ORDER BY {order}) AS rn
     FROM reports) WHERE rn = 1
 ),
 totals AS (
@@ -147,6 +157,9 @@ seen AS (
 )
 """
 
+
+_CTES = parse_chain(FEED_LINES, FEED_IDS, FEED_ORDER)
+
 _FACT_COLS = "location_key, country, state, city, report_date, confirmed, deaths, recovered, active, seq"
 
 

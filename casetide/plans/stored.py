@@ -68,3 +68,93 @@ def dedupe_index_documents(spark: SparkSession, tables: str) -> DataFrame:
 
 def index_vs_facts_drift(spark: SparkSession, tables: str) -> DataFrame:
     return IX.index_vs_facts_drift(index_documents(spark, tables), FX.snapshot_documents(daily_facts(spark, tables)))
+
+
+# DuckDB statements stating what these queries return (tests compare them).
+_FACT_COLS = "location_key, country, state, city, report_date, confirmed, deaths, recovered, active, seq"
+_DISTINCT_FACTS = f"SELECT DISTINCT {_FACT_COLS} FROM daily_facts"
+_DOCS = (
+    "strftime(report_date, '%Y-%m-%d') AS \"DATE\", replace(country, ' ', '_') AS \"COUNTRY\", "
+    "replace(state, ' ', '_') AS \"STATE\", replace(city, ' ', '_') AS \"CITY\", confirmed AS \"CONFIRMED\", "
+    "deaths AS \"DEATH\", recovered AS \"RECOVERED\", active AS \"ACTIVE\""
+)
+
+COMPACT_FACTS_SQL = (
+    f"SELECT {_FACT_COLS} FROM (SELECT *, row_number() OVER (PARTITION BY country, state, city, report_date "
+    f"ORDER BY seq DESC) AS rn FROM ({_DISTINCT_FACTS})) WHERE rn = 1"
+)
+DAILY_SNAPSHOT_SQL = f"SELECT * FROM ({_DISTINCT_FACTS}) WHERE report_date = DATE '{FACTS_DAY}'"
+SNAPSHOT_DOCUMENTS_SQL = f"SELECT {_DOCS} FROM ({_DISTINCT_FACTS})"
+EXPORT_DAY_DOCUMENTS_SQL = f"SELECT {_DOCS} FROM ({_DISTINCT_FACTS}) WHERE report_date = DATE '{FACTS_DAY}'"
+ENSURE_TABLE_SQL = f"SELECT {_FACT_COLS} FROM daily_facts"
+REINDEX_DAY_DOCUMENTS_SQL = (
+    "SELECT \"DATE\", \"COUNTRY\", \"STATE\", \"CITY\", \"CONFIRMED\", \"DEATH\", \"RECOVERED\", \"ACTIVE\" "
+    f"FROM index_documents WHERE \"DATE\" <> '{FACTS_DAY}' UNION ALL {EXPORT_DAY_DOCUMENTS_SQL}"
+)
+
+EXPAND_LOCATION_KEYS_SQL = (
+    "SELECT row_key, coalesce(p[1], '') AS country, coalesce(p[2], '') AS state, coalesce(p[3], '') AS city, "
+    "CAST(len(p) AS INT) AS parts FROM (SELECT DISTINCT row_key, string_split(row_key, '.') AS p FROM stored_cells)"
+)
+DOTTED_KEY_COLLISIONS_SQL = (
+    "SELECT row_key, CAST(len(string_split(row_key, '.')) AS INT) AS parts, count(*) AS cells FROM stored_cells "
+    "GROUP BY row_key HAVING len(string_split(row_key, '.')) <> 3"
+)
+
+_CURRENT = (
+    "SELECT row_key, family, qualifier, value FROM (SELECT *, row_number() OVER "
+    "(PARTITION BY row_key, family, qualifier ORDER BY version DESC) AS rn FROM stored_cells) WHERE rn = 1"
+)
+_DAY_VIEW = (
+    "SELECT row_key AS \"Rowkey\", "
+    "max(value) FILTER (WHERE family = 'Confirmed') AS \"Confirmed\", max(value) FILTER (WHERE family = 'Death') AS \"Death\", "
+    "max(value) FILTER (WHERE family = 'Recovered') AS \"Recovered\", max(value) FILTER (WHERE family = 'Active') AS \"Active\" "
+    f"FROM ({_CURRENT}) WHERE qualifier = '{STORED_DAY}' GROUP BY row_key"
+)
+STORED_DAY_VIEW_SQL = _DAY_VIEW
+
+
+def _number(c: str) -> str:
+    return f"CASE WHEN regexp_full_match({c}, '[0-9]+') THEN TRY_CAST({c} AS BIGINT) END"
+
+
+EXPORT_STORED_DAY_SQL = (
+    f"SELECT \"Rowkey\" AS row_key, '{STORED_DAY}' AS \"DATE\", coalesce(p[1], '') AS \"COUNTRY\", "
+    "coalesce(p[2], '') AS \"STATE\", coalesce(p[3], '') AS \"CITY\", "
+    f"{_number('\"Confirmed\"')} AS \"CONFIRMED\", {_number('\"Death\"')} AS \"DEATH\", "
+    f"{_number('\"Recovered\"')} AS \"RECOVERED\", {_number('\"Active\"')} AS \"ACTIVE\" "
+    f"FROM (SELECT *, string_split(\"Rowkey\", '.') AS p FROM ({_DAY_VIEW}))"
+)
+
+_STORED_CONFIRMED = (
+    f"SELECT row_key, CAST(qualifier AS DATE) AS day, {_number('value')} AS confirmed FROM ({_CURRENT}) "
+    "WHERE family = 'Confirmed' AND regexp_full_match(qualifier, '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
+    "AND TRY_CAST(qualifier AS DATE) IS NOT NULL"
+)
+STORED_VS_FACTS_DRIFT_SQL = (
+    "SELECT coalesce(s.row_key, f.location_key) AS location_key, coalesce(s.day, f.report_date) AS day, "
+    "s.confirmed AS stored_confirmed, f.confirmed AS facts_confirmed, "
+    "CASE WHEN f.location_key IS NULL THEN 'stored_only' WHEN s.row_key IS NULL THEN 'facts_only' ELSE 'different' END AS side "
+    f"FROM ({_STORED_CONFIRMED}) s FULL OUTER JOIN ({COMPACT_FACTS_SQL}) f "
+    "ON s.row_key = f.location_key AND s.day = f.report_date "
+    "WHERE s.row_key IS NULL OR f.location_key IS NULL OR s.confirmed IS DISTINCT FROM f.confirmed"
+)
+
+DEDUPE_INDEX_DOCUMENTS_SQL = (
+    "SELECT doc_id, \"DATE\", \"COUNTRY\", \"STATE\", \"CITY\", \"CONFIRMED\", \"DEATH\", \"RECOVERED\", \"ACTIVE\", "
+    "timezone('UTC', indexed_at) AS indexed_at FROM (SELECT *, row_number() OVER (PARTITION BY \"DATE\", \"COUNTRY\", "
+    "\"STATE\", \"CITY\" ORDER BY indexed_at DESC, doc_id DESC) AS rn FROM index_documents) WHERE rn = 1"
+)
+INDEX_VS_FACTS_DRIFT_SQL = (
+    f"WITH i AS ({DEDUPE_INDEX_DOCUMENTS_SQL}), f AS ({SNAPSHOT_DOCUMENTS_SQL} "
+    ") , fd AS (SELECT * FROM f WHERE \"DATE\" IN (SELECT \"DATE\" FROM index_documents)) "
+    "SELECT coalesce(i.\"DATE\", fd.\"DATE\") AS \"DATE\", coalesce(i.\"COUNTRY\", fd.\"COUNTRY\") AS \"COUNTRY\", "
+    "coalesce(i.\"STATE\", fd.\"STATE\") AS \"STATE\", coalesce(i.\"CITY\", fd.\"CITY\") AS \"CITY\", "
+    "CASE WHEN i.doc_id IS NULL THEN 'missing_in_index' WHEN fd.\"DATE\" IS NULL THEN 'extra_in_index' ELSE 'stale' END AS status, "
+    "i.\"CONFIRMED\" AS index_confirmed, fd.\"CONFIRMED\" AS facts_confirmed "
+    "FROM i FULL OUTER JOIN fd ON i.\"DATE\" = fd.\"DATE\" AND i.\"COUNTRY\" = fd.\"COUNTRY\" "
+    "AND i.\"STATE\" = fd.\"STATE\" AND i.\"CITY\" = fd.\"CITY\" "
+    "WHERE i.doc_id IS NULL OR fd.\"DATE\" IS NULL OR i.\"CONFIRMED\" IS DISTINCT FROM fd.\"CONFIRMED\" "
+    "OR i.\"DEATH\" IS DISTINCT FROM fd.\"DEATH\" OR i.\"RECOVERED\" IS DISTINCT FROM fd.\"RECOVERED\" "
+    "OR i.\"ACTIVE\" IS DISTINCT FROM fd.\"ACTIVE\""
+)

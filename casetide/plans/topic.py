@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from casetide.operators import messages as M
+from casetide.plans.feed_sql import parse_chain
 from casetide.schemas import FACT_COLUMNS
 from casetide.sources.files import read_table, spread
 
@@ -45,3 +46,72 @@ def message_latency(spark: SparkSession, tables: str) -> DataFrame:
 
 def approx_latency_percentiles(spark: SparkSession, tables: str) -> DataFrame:
     return M.approx_latency_percentiles(topic_reports(spark, tables))
+
+
+# DuckDB statements stating what the topic queries return (tests compare them).
+_MESSAGES = (
+    'SELECT DISTINCT ON (topic, "partition", "offset") * FROM topic_messages'
+)
+_TOPIC_LINES = f"""
+lines AS (
+  SELECT topic, "partition", "offset", timezone('UTC', "timestamp") AS msg_ts, "offset" AS seq,
+    CASE WHEN value IS NULL THEN NULL ELSE decode(value) END AS line
+  FROM ({_MESSAGES})
+),
+"""
+_TOPIC_IDS = 'topic, "partition", "offset", msg_ts, seq'
+_TOPIC_ORDER = 'msg_ts DESC, "partition" DESC, "offset" DESC'
+_TOPIC_CTES = parse_chain(_TOPIC_LINES, _TOPIC_IDS, _TOPIC_ORDER)
+
+MESSAGE_LINES_SQL = f"WITH {_TOPIC_CTES} SELECT topic, \"partition\", \"offset\", msg_ts, line FROM lines"
+
+REDELIVERED_MESSAGES_SQL = (
+    'SELECT topic, "partition", "offset", count(*) AS copies, '
+    'count(DISTINCT {k: key, v: value, t: "timestamp", y: timestampType}) = 1 AS identical '
+    'FROM topic_messages GROUP BY topic, "partition", "offset" HAVING count(*) > 1'
+)
+
+TOPIC_PARTITION_PROFILE_SQL = (
+    'SELECT topic, "partition", count(*) AS messages, min("offset") AS min_offset, max("offset") AS max_offset, '
+    'max("offset") - min("offset") + 1 - count(*) AS gaps, count(*) FILTER (WHERE key IS NULL) AS null_keys, '
+    'count(*) FILTER (WHERE value IS NULL OR octet_length(value) = 0) AS empty_values, '
+    "min(timezone('UTC', \"timestamp\")) AS first_ts, max(timezone('UTC', \"timestamp\")) AS last_ts "
+    f"FROM ({_MESSAGES}) GROUP BY topic, \"partition\""
+)
+
+_LAG = "(epoch_us(msg_ts) - CAST(date_diff('day', DATE '1970-01-01', report_date) AS BIGINT) * 86400000000) / 3600000000.0"
+
+MESSAGE_LATENCY_SQL = (
+    f"WITH {_TOPIC_CTES} SELECT report_date, count(*) AS messages, min({_LAG}) AS min_lag_hours, "
+    f"max({_LAG}) AS max_lag_hours, avg({_LAG}) AS mean_lag_hours FROM reports GROUP BY report_date"
+)
+
+INGEST_TOPIC_STREAM_SQL = (
+    f"WITH {_TOPIC_CTES} SELECT location_key, country, state, city, report_date, confirmed, deaths, "
+    "recovered, active, seq FROM facts"
+)
+
+STREAM_COUNTRY_TOTALS_SQL = f"WITH {_TOPIC_CTES} SELECT * FROM totals"
+
+STREAM_LATE_REPORTS_SQL = (
+    f"WITH {_TOPIC_CTES} SELECT \"partition\", \"offset\", msg_ts, country, state, city, report_date, "
+    "CAST(date_diff('day', report_date, CAST(msg_ts AS DATE)) AS INT) AS lag_days FROM reports "
+    "WHERE date_diff('day', report_date, CAST(msg_ts AS DATE)) >= 2"
+)
+
+STREAM_REJECT_COUNTS_HOURLY_SQL = (
+    f"WITH {_TOPIC_CTES}, hourly AS (SELECT date_trunc('hour', msg_ts) AS hour, count(*) AS messages FROM lines GROUP BY 1) "
+    "SELECT date_trunc('hour', msg_ts) AS hour, reason, count(*) AS rejects, h.messages FROM judged "
+    "JOIN hourly h ON h.hour = date_trunc('hour', msg_ts) WHERE reason IS NOT NULL GROUP BY 1, 2, h.messages"
+)
+
+STREAM_HOURLY_MESSAGE_COUNTS_SQL = (
+    "SELECT date_trunc('hour', timezone('UTC', \"timestamp\")) AS hour, count(*) AS messages, "
+    "count(*) FILTER (WHERE key IS NOT NULL) AS keyed, count(*) FILTER (WHERE key IS NULL) AS keyless "
+    f"FROM ({_MESSAGES}) GROUP BY 1"
+)
+
+LAND_TOPIC_MESSAGES_SQL = (
+    'SELECT key, value, topic, "partition", "offset", timezone(\'UTC\', "timestamp") AS "timestamp", timestampType '
+    f"FROM ({_MESSAGES})"
+)
