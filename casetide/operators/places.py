@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from casetide.functions import reports as R
 from casetide.schemas import PLACE
@@ -54,7 +55,7 @@ def key_locations(reports: DataFrame) -> DataFrame:
     )
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def fold_name(parts: pd.Series) -> pd.Series:
     """A name part trimmed of white space, in Unicode NFKC form and lower case."""
     return parts.map(lambda s: None if s is None else unicodedata.normalize("NFKC", s.strip()).lower())
