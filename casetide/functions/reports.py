@@ -69,7 +69,7 @@ def unquote(field: Column) -> Column:
     field and the quote itself is dropped. Plain string functions only, so the
     expression is compiled with the rest of the stage.
     """
-    quotes = F.length(field) - F.length(F.replace(field, F.lit('"'), F.lit("")))
+    quotes = _quote_count(field)
     last = F.length(field) - F.instr(F.reverse(field), '"') + 1
     head = F.substring(field, F.lit(1), last - 1)
     tail = F.substring(field, last + 1, F.lit(1 << 30))
@@ -79,20 +79,58 @@ def unquote(field: Column) -> Column:
         tail,
     )
     return (
-        F.when(quotes == 0, field)
+        F.when(F.instr(field, '"') == 0, field)
         .when(quotes % 2 == 0, _unquote_closed(field))
         .otherwise(odd)
     )
 
 
+def _quote_count(text: Column) -> Column:
+    return F.length(text) - F.length(F.replace(text, F.lit('"'), F.lit("")))
+
+
 def csv_fields(line: Column | str) -> Column:
     """A line's raw fields, split at commas outside double quotes (quotes kept).
 
     Blank fields are ''. An unclosed quote makes its field run to the end of
     the line, so no later field exists (``get`` past the end gives NULL).
-    Fields are unquoted with ``unquote`` once picked.
+    Fields are unquoted with ``unquote`` once picked. Lines without quotes,
+    most of them, take a plain split instead of the field regex.
+    """
+    c = _col(line)
+    return F.when(F.instr(c, '"') == 0, F.split(c, ",", -1)).otherwise(
+        F.regexp_extract_all(c, F.lit(_FIELD_PATTERN), 1)
+    )
+
+
+def leading_fields(line: Column | str) -> Column:
+    """Fields for picking a report's values: exact up to field 10 (the last one read).
+
+    Like ``csv_fields``, except that a line whose first quote comes after its
+    eleventh comma is split only up to that quote: its fields 0 to 10 hold no
+    quote and it has 12 or more fields whatever follows, so the field regex is
+    needed only for lines with quotes among their first eleven fields.
+    """
+    c = _col(line)
+    before_quote = F.substring_index(c, '"', 1)
+    commas = F.length(before_quote) - F.length(F.replace(before_quote, F.lit(","), F.lit("")))
+    return F.when((F.instr(c, '"') == 0) | (commas >= 11), F.split(before_quote, ",", -1)).otherwise(
+        F.regexp_extract_all(c, F.lit(_FIELD_PATTERN), 1)
+    )
+
+
+def width_of_fields(line: Column | str, fields: Column | str) -> Column:
+    """``csv_width`` from a line's split fields, without another pass over the line.
+
+    The fields are separated by the commas outside closed quoted spans. After
+    an unclosed quote (the line's last quote) every comma still counts for the
+    width, so those commas are added back. With ``leading_fields`` the result
+    is exact below 12 and at least 12 otherwise, which is all a layout needs.
     """
-    return F.regexp_extract_all(_col(line), F.lit(_FIELD_PATTERN), 1)
+    c, f = _col(line), _col(fields)
+    after_unclosed = F.substring_index(c, '"', -1)
+    extra = F.when(_quote_count(c) % 2 == 1, F.length(after_unclosed) - F.length(F.replace(after_unclosed, F.lit(","), F.lit(""))))
+    return (F.size(f) + F.coalesce(extra, F.lit(0))).cast("int")
 
 
 def stamp_head(last_update: Column | str) -> Column:

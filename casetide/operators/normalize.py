@@ -80,8 +80,9 @@ def text_records(lines: DataFrame, line: str = "line") -> DataFrame:
     expression (width, split) is its own column, computed once per line.
     """
     base = lines.columns
-    split = lines.select(*base, R.csv_width(F.col(line)).alias("_width"), R.csv_fields(F.col(line)).alias("_fields"))
-    shaped = split.select(*base, R.layout_of(F.col("_width")).alias("layout"), "_fields")
+    split = lines.select(*base, R.leading_fields(F.col(line)).alias("_fields"))
+    widths = split.select(*base, R.width_of_fields(F.col(line), F.col("_fields")).alias("_width"), "_fields")
+    shaped = widths.select(*base, R.layout_of(F.col("_width")).alias("layout"), "_fields")
     fields, layout = F.col("_fields"), F.col("layout")
     picked = shaped.select(*base, "layout", *[_field(fields, layout, name).alias(name) for name in TEXT_FIELDS])
     return picked.select(*base, "layout", *[R.unquote(F.col(name)).alias(name) for name in TEXT_FIELDS])
