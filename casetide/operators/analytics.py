@@ -191,11 +191,11 @@ def log_linear_fit(df: DataFrame, group: list[str], x: F.Column, y: F.Column) ->
     sxx_c = F.col("sxx") - F.col("sx") * F.col("sx") / n
     sxy_c = F.col("sxy") - F.col("sx") * F.col("sy") / n
     syy_c = F.col("syy") - F.col("sy") * F.col("sy") / n
-    b = sxy_c / sxx_c
-    a = (F.col("sy") - b * F.col("sx")) / n
+    b = F.try_divide(sxy_c, sxx_c)
+    a = F.try_divide(F.col("sy") - b * F.col("sx"), n)
     # Rounding can leave a tiny positive syy_c for equal values; treat as exact.
     flat = F.abs(syy_c) <= F.lit(1e-12) * F.greatest(F.abs(F.col("syy")), F.lit(1.0))
-    r2 = F.when(flat, F.lit(1.0)).otherwise(sxy_c * sxy_c / (sxx_c * syy_c))
+    r2 = F.when(flat, F.lit(1.0)).otherwise(F.try_divide(sxy_c * sxy_c, sxx_c * syy_c))
     return sums.select(*group, F.col("n"), b.alias("b"), a.alias("a"), r2.alias("r2"))
 
 
@@ -297,3 +297,15 @@ def approx_country_confirmed_quantiles(seen: DataFrame, accuracy: int = 10_000)
         .agg(F.count(F.lit(1)).alias("places"), q.alias("_q"))
         .select("country", "places", *[F.col("_q")[i].alias(n) for i, n in enumerate(["q25_est", "q50_est", "q75_est"])])
     )
+
+
+def country_confirmed_series(totals: DataFrame) -> DataFrame:
+    """Per country, a map from report day to its summed latest confirmed count.
+
+    One entry per day the country reported; a country's map is bounded by the
+    calendar length.
+    """
+    return totals.groupBy("country").agg(
+        F.map_from_entries(F.array_sort(F.collect_list(F.struct("report_date", "confirmed")))).alias("confirmed"),
+        F.count(F.lit(1)).cast("int").alias("days"),
+    )

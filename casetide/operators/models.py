@@ -77,11 +77,11 @@ def sir_model_fit(totals: DataFrame, min_days: int = 5) -> DataFrame:
         F.sum(F.col("i0").cast("double") * F.col("dc")).alias("sic"),
         F.sum(F.col("i0").cast("double") * F.col("dr")).alias("sir"),
     ).where(F.col("n") >= min_days)
-    beta = F.col("sic") / F.col("sii")
-    gamma = F.col("sir") / F.col("sii")
+    beta = F.try_divide(F.col("sic"), F.col("sii"))
+    gamma = F.try_divide(F.col("sir"), F.col("sii"))
     return fit.select(
         "country", F.col("n").cast("int").alias("n_days"), beta.alias("beta"), gamma.alias("gamma"),
-        F.when(gamma > 0, beta / gamma).alias("r0"),
+        F.when(gamma > 0, F.try_divide(beta, gamma)).alias("r0"),
     )
 
 

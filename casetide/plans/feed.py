@@ -208,3 +208,7 @@ def cluster_location_curves(spark: SparkSession, tables: str) -> DataFrame:
 
 def anomalous_reports(spark: SparkSession, tables: str) -> DataFrame:
     return M.anomalous_reports(facts(spark, tables))
+
+
+def country_confirmed_series(spark: SparkSession, tables: str) -> DataFrame:
+    return A.country_confirmed_series(country_daily_totals(spark, tables))

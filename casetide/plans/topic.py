@@ -91,6 +91,8 @@ INGEST_TOPIC_STREAM_SQL = (
     "recovered, active, seq FROM facts"
 )
 
+TOPIC_FACTS_SQL = INGEST_TOPIC_STREAM_SQL
+
 STREAM_COUNTRY_TOTALS_SQL = f"WITH {_TOPIC_CTES} SELECT * FROM totals"
 
 STREAM_LATE_REPORTS_SQL = (

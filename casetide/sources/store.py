@@ -103,8 +103,10 @@ def merge_partitions(
         merged = stored.select(*columns).unionByName(merged)
     payload = [c for c in columns if c not in keys and c not in order]
     result = latest_by(merged, keys, order, payload).select(*columns)
+    # The rebalance hint lets adaptive execution split a heavy partition value
+    # across tasks and merge light ones, instead of one task per value.
     (
-        result.repartition(partition_col)
+        result.hint("rebalance", partition_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
@@ -175,7 +177,7 @@ def write_documents(docs: DataFrame, target: str, fmt: str = "json", day_col: st
     """
     if fmt == "json":
         (
-            docs.repartition(day_col)
+            docs.hint("rebalance", day_col)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .option("ignoreNullFields", "false")

@@ -112,7 +112,7 @@ def stream_country_totals(spark: SparkSession, messages: DataFrame, facts_locati
         day_facts = store.read_partitions(spark, facts_location, TOPIC_FACTS_DDL, "report_date", days)
         totals = A.country_daily_totals(day_facts)
         (
-            totals.repartition("report_date").write.mode("overwrite")
+            totals.hint("rebalance", "report_date").write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic").partitionBy("report_date").parquet(totals_location)
         )
 
@@ -144,7 +144,7 @@ def _recount_days(spark: SparkSession, landing_location: str, days: list, out_lo
         return
     counts = count(landed)
     (
-        counts.withColumn("msg_day", F.to_date("hour")).repartition("msg_day").write.mode("overwrite")
+        counts.withColumn("msg_day", F.to_date("hour")).hint("rebalance", "msg_day").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").partitionBy("msg_day").parquet(out_location)
     )
 
