@@ -242,3 +242,18 @@ def decimal_value(text: Column | str) -> Column:
     """Stored cell text as a number: only plain decimal digits count."""
     t = _col(text)
     return F.when(t.rlike(r"^[0-9]+$"), t.try_cast("bigint"))
+
+
+_MICROS_PER_DAY = 86_400_000_000
+_MICROS_PER_HOUR = 3_600_000_000
+
+
+def utc_day(ts: Column | str) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(_MICROS_PER_DAY)).cast("int"))
+
+
+def utc_hour(ts: Column | str) -> Column:
+    """A timestamp truncated to its UTC hour, whatever the session time zone."""
+    micros = F.floor(F.unix_micros(_col(ts)) / F.lit(_MICROS_PER_HOUR)) * F.lit(_MICROS_PER_HOUR)
+    return F.timestamp_micros(micros.cast("bigint"))

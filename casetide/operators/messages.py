@@ -7,9 +7,10 @@ order among messages is (msg_ts, partition, offset).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from casetide.functions import reports as R
 from casetide.operators import normalize as N
 from casetide.operators.facts import latest_by
 from casetide.schemas import FACT_COLUMNS, PLACE_DAY
@@ -117,7 +118,7 @@ def approx_latency_percentiles(reports: DataFrame, accuracy: int = 10_000) -> Da
 
 def late_reports(reports: DataFrame, min_lag_days: int = 2) -> DataFrame:
     """Accepted messages sent two or more days after their report day."""
-    lag = F.datediff(F.to_date("msg_ts"), F.col("report_date"))
+    lag = F.datediff(R.utc_day("msg_ts"), F.col("report_date"))
     return reports.where(lag >= min_lag_days).select(
         "partition", "offset", "msg_ts", "country", "state", "city", "report_date",
         lag.alias("lag_days"),
@@ -126,7 +127,7 @@ def late_reports(reports: DataFrame, min_lag_days: int = 2) -> DataFrame:
 
 def hourly_message_counts(lines: DataFrame) -> DataFrame:
     """Messages per UTC hour of message time, split into keyed and keyless."""
-    return lines.groupBy(F.date_trunc("hour", "msg_ts").alias("hour")).agg(
+    return lines.groupBy(R.utc_hour("msg_ts").alias("hour")).agg(
         F.count(F.lit(1)).alias("messages"),
         F.count(F.when(F.col("key").isNotNull(), 1)).alias("keyed"),
         F.count(F.when(F.col("key").isNull(), 1)).alias("keyless"),
@@ -134,10 +135,14 @@ def hourly_message_counts(lines: DataFrame) -> DataFrame:
 
 
 def hourly_reject_counts(parsed: DataFrame) -> DataFrame:
-    """Rejected messages per hour and reason, with all messages of that hour."""
-    hourly = parsed.withColumn("hour", F.date_trunc("hour", "msg_ts"))
-    totals = hourly.groupBy("hour").agg(F.count(F.lit(1)).alias("messages"))
-    rejects = hourly.where(F.col("reason").isNotNull()).groupBy("hour", "reason").agg(
-        F.count(F.lit(1)).alias("rejects")
+    """Rejected messages per hour and reason, with all messages of that hour.
+
+    One aggregation by (hour, reason), accepted messages under a NULL reason;
+    the hour's total is a window sum over its few reason rows, so the parsed
+    messages are read once.
+    """
+    counted = parsed.groupBy(R.utc_hour("msg_ts").alias("hour"), "reason").agg(F.count(F.lit(1)).alias("n"))
+    total = F.sum("n").over(Window.partitionBy("hour"))
+    return counted.select("hour", "reason", F.col("n").alias("rejects"), total.alias("messages")).where(
+        F.col("reason").isNotNull()
     )
-    return rejects.join(totals, "hour").select("hour", "reason", "rejects", "messages")

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from casetide.functions import reports as R
 from casetide.operators import analytics as A
 from casetide.operators import messages as M
 from casetide.operators import normalize as N
@@ -57,7 +58,7 @@ def _start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpo
 
 
 def _with_day(df: DataFrame, ts: str, name: str = "msg_day") -> DataFrame:
-    return df.withColumn(name, F.to_date(ts))
+    return df.withColumn(name, R.utc_day(ts))
 
 
 def upsert_topic_batch(spark: SparkSession, batch: DataFrame, facts_location: str, rejects_location: str) -> list:
@@ -144,7 +145,7 @@ def _recount_days(spark: SparkSession, landing_location: str, days: list, out_lo
         return
     counts = count(landed)
     (
-        counts.withColumn("msg_day", F.to_date("hour")).hint("rebalance", "msg_day").write.mode("overwrite")
+        counts.withColumn("msg_day", R.utc_day("hour")).hint("rebalance", "msg_day").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").partitionBy("msg_day").parquet(out_location)
     )
 

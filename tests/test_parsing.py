@@ -95,3 +95,16 @@ def test_accepted_and_rejected_partition_the_lines(spark, sf001):
     assert acc.count() + rej.count() == lines.count()
     assert acc.intersect(rej).count() == 0
     assert acc.union(rej).distinct().count() == lines.count()
+
+
+def test_utc_day_and_hour_ignore_the_session_zone(spark):
+    df = spark.createDataFrame([(1,)], "x int").select(
+        F.timestamp_micros(F.lit(1_736_463_000_000_000)).alias("ts")  # 2025-01-09 22:50:00 UTC
+    )
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        r = df.select(R.utc_day("ts").alias("d"), F.unix_micros(R.utc_hour("ts")).alias("h")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert r.d == D(2025, 1, 9)
+    assert r.h == 1_736_460_000_000_000
