@@ -110,7 +110,19 @@ def document_id(*cols: str) -> F.Column:
     return F.sha2(F.concat_ws("\u001f", *[F.col(c) for c in cols]), 256)
 
 
-__all__ = [
-    "latest_by", "latest_reports", "compact_facts", "daily_snapshot", "snapshot_as_of",
-    "snapshot_documents", "day_documents", "document_id", "DOC_COLUMNS",
-]
+def snapshot_view(facts: DataFrame, day: str | dt.date) -> DataFrame:
+    """One day of facts as the five text columns the export queries: Rowkey and four counts."""
+    snap = daily_snapshot(facts, day)
+    return snap.select(
+        F.col("location_key").alias("Rowkey"),
+        F.col("confirmed").cast("string").alias("Confirmed"),
+        F.col("deaths").cast("string").alias("Death"),
+        F.col("recovered").cast("string").alias("Recovered"),
+        F.col("active").cast("string").alias("Active"),
+    )
+
+
+def snapshot_sql(facts: DataFrame, day: str | dt.date, view: str, sql: str | None = None) -> DataFrame:
+    """Registers one day's snapshot view under ``view`` and runs ``sql`` on it (default: all of it)."""
+    snapshot_view(facts, day).createOrReplaceTempView(view)
+    return facts.sparkSession.sql(sql or f"SELECT * FROM `{view}`")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from casetide.functions import reports as R
 from casetide.operators import normalize as N
 from casetide.operators.facts import day_documents, document_id, latest_reports
-from casetide.operators.index import replace_day
+from casetide.operators.index import DOC_KEY, dedupe_index_documents, replace_day
 from casetide.schemas import DOC_COLUMNS, FACT_COLUMNS, FACTS_DDL, PLACE_DAY
 from casetide.sources import store
 
@@ -84,6 +84,19 @@ def ingest_report_files(
     return spark.table(name)
 
 
+def insert_line(
+    spark: SparkSession,
+    path: str,
+    line_no: int,
+    line: str,
+    facts_location: str,
+    rejects_location: str,
+) -> list:
+    """Upserts one report line, as a one-row batch; returns the report days rewritten."""
+    row = spark.createDataFrame([(path, line_no, line)], "path string, line_no int, line string")
+    return upsert_lines(spark, row, facts_location, rejects_location)
+
+
 def upsert_report_batch(
     spark: SparkSession,
     raw: DataFrame,
@@ -163,3 +176,29 @@ def reindex_day_documents(
     fresh = day_documents(facts, day).withColumn("doc_id", document_id("DATE", "COUNTRY", "STATE", "CITY"))
     store.overwrite_partition(spark, fresh, index_location, DOC_TABLE_DDL, "DATE", day, "json", JSON_OPTIONS)
     return replace_day(index_docs, fresh, day)
+
+
+INDEX_DDL = DOC_TABLE_DDL + ", indexed_at timestamp"
+
+
+def dedupe_index(spark: SparkSession, index_location: str) -> DataFrame:
+    """Removes repeated exports from an index folder: one document per place and day.
+
+    The kept document is the latest indexed (ties to the greater doc_id). Only
+    days holding a repeat are rewritten; the kept rows are checkpointed first,
+    so the rewrite does not read the files it replaces.
+    """
+    docs = spark.read.schema(INDEX_DDL).json(index_location)
+    kept = dedupe_index_documents(docs)
+    repeated_days = docs.groupBy(*DOC_KEY).count().where(F.col("count") > 1).select("DATE").distinct()
+    rewrite = kept.join(repeated_days, "DATE", "left_semi").checkpoint(eager=True)
+    (
+        rewrite.select(*[c.split()[0] for c in INDEX_DDL.split(", ")])
+        .hint("rebalance", "DATE")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .option("ignoreNullFields", "false")
+        .partitionBy("DATE")
+        .json(index_location)
+    )
+    return kept

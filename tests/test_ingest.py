@@ -107,3 +107,25 @@ def test_folder_stream_equals_batch_and_restart_reads_nothing(spark, sf0001, scr
     second = run()
     assert all(p["numInputRows"] == 0 for p in second.recentProgress)
     assert rows_of(read_facts(spark, f"{scratch}/facts")) == rows_of(feed.facts(spark, sf0001))
+
+
+def test_dedupe_index_removes_repeated_exports(spark, sf0001, scratch):
+    from casetide.operators.index import dedupe_index_documents
+
+    docs = spark.read.parquet(f"{sf0001}/index_documents.parquet")
+    docs.write.option("ignoreNullFields", "false").partitionBy("DATE").json(f"{scratch}/index")
+    I.dedupe_index(spark, f"{scratch}/index")
+    after = spark.read.schema(I.INDEX_DDL).json(f"{scratch}/index")
+    assert after.count() == after.select("DATE", "COUNTRY", "STATE", "CITY").distinct().count()
+    assert rows_of(after.select(*sorted(after.columns))) == rows_of(
+        dedupe_index_documents(docs).select(*sorted(after.columns)))
+
+
+def test_single_line_insert_and_snapshot_view(spark, scratch):
+    from casetide.operators.facts import snapshot_sql
+
+    # Made-up report line.
+    I.insert_line(spark, "r/03-02-2025.csv", 3, "North Vale,Big Land,3/1/2025 17:00,5,1,", f"{scratch}/f", f"{scratch}/r")
+    facts = read_facts(spark, f"{scratch}/f")
+    out = snapshot_sql(facts, "2025-03-01", "covid19_view").collect()
+    assert [tuple(r) for r in out] == [("Big_Land.North_Vale.", "5", "1", None, None)]
