@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casetide.functions import reports as R
-from casetide.schemas import COUNTS, DOC_COLUMNS, FACT_COLUMNS, PLACE, PLACE_DAY
+from casetide.schemas import COUNTS, FACT_COLUMNS, PLACE, PLACE_DAY
 
 
 def latest_by(df: DataFrame, keys: list[str], order: list[str], payload: list[str] | None = None) -> DataFrame:
