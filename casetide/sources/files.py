@@ -66,8 +66,10 @@ def spread(df: DataFrame) -> DataFrame:
     Parsing report lines is CPU-bound; a small table stored as one row group
     would otherwise parse in a single task. Large inputs already have at least
     one split per slot and pass through unchanged, so no shuffle is added there.
+    Rows are hashed on all their columns: unlike round-robin, that placement is
+    deterministic on retry without first sorting the input in one task.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= slots:
         return df
-    return df.repartition(slots)
+    return df.repartition(slots, *[F.col(f"`{c}`") for c in df.columns])
