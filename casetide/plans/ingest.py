@@ -19,7 +19,9 @@ from casetide.operators import normalize as N
 from casetide.operators.facts import day_documents, document_id, latest_reports
 from casetide.operators.index import DOC_KEY, dedupe_index_documents, replace_day
 from casetide.schemas import DOC_COLUMNS, FACT_COLUMNS, FACTS_DDL, PLACE_DAY
+from casetide.session import checkpoint_root
 from casetide.sources import store
+from casetide.sources.files import read_report_text_files
 
 FACTS_TABLE_DDL = FACTS_DDL + ", path string"
 FACTS_TABLE_COLUMNS = FACT_COLUMNS + ["path"]
@@ -97,6 +99,18 @@ def insert_line(
     return upsert_lines(spark, row, facts_location, rejects_location)
 
 
+def ingest_report_folder(
+    spark: SparkSession,
+    table: str | None,
+    folder: str,
+    facts_location: str,
+    rejects_location: str,
+) -> DataFrame:
+    """Batch ingest of every daily report file under ``folder`` (``*/MM-dd-yyyy.csv``)."""
+    raw = read_report_text_files(spark, f"{folder.rstrip('/')}/*/*.csv", base=folder)
+    return ingest_report_files(spark, table, raw, facts_location, rejects_location)
+
+
 def upsert_report_batch(
     spark: SparkSession,
     raw: DataFrame,
@@ -191,6 +205,7 @@ def dedupe_index(spark: SparkSession, index_location: str) -> DataFrame:
     docs = spark.read.schema(INDEX_DDL).json(index_location)
     kept = dedupe_index_documents(docs)
     repeated_days = docs.groupBy(*DOC_KEY).count().where(F.col("count") > 1).select("DATE").distinct()
+    checkpoint_root(spark)
     rewrite = kept.join(repeated_days, "DATE", "left_semi").checkpoint(eager=True)
     (
         rewrite.select(*[c.split()[0] for c in INDEX_DDL.split(", ")])

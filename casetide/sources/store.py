@@ -16,6 +16,7 @@ from pyspark.sql.utils import AnalysisException
 
 from casetide.operators.facts import latest_by
 from casetide.schemas import DEFAULT_TABLE, FACTS_DDL
+from casetide.session import checkpoint_root
 
 
 def _exists(spark: SparkSession, location: str) -> bool:
@@ -131,6 +132,7 @@ def append_new(spark: SparkSession, batch: DataFrame, location: str, schema: str
     if stored is not None:
         fresh = fresh.join(stored.select(*keys), keys, "left_anti")
     # Materialize before the append: afterwards the anti-join would drop them.
+    checkpoint_root(spark)
     fresh = fresh.checkpoint(eager=True)
     fresh.write.mode("append").partitionBy(partition_col).parquet(location)
     return fresh

@@ -219,3 +219,19 @@ def ingest_report_folder_stream(spark: SparkSession, files: DataFrame, facts_loc
         upsert_lines(spark, batch, facts_location, rejects_location)
 
     return _start(files, handle, checkpoint, trigger, available_now, None)
+
+
+def start_topic_ingest(spark: SparkSession, table: str | None, topic: str, servers: str, base_location: str,
+                       trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
+    """Subscribes to ``topic`` and keeps table ``table`` current, every ``trigger``.
+
+    The table (default name when empty) is created under ``base_location`` if
+    absent; rejects and the stream's checkpoint live beside it.
+    """
+    from casetide.sources.topic import read_topic
+
+    name = store.table_name(table)
+    facts = f"{base_location.rstrip('/')}/{name}"
+    store.ensure_table(spark, name, facts, TOPIC_FACTS_DDL)
+    messages = read_topic(spark, servers, topic, starting_offsets="earliest")
+    return ingest_topic_stream(spark, messages, facts, f"{facts}_rejects", f"{facts}_checkpoint", trigger)
