@@ -20,7 +20,7 @@ def test_ingest_files_then_export_a_day_twice(spark, scratch):
     # Made-up files: the first starts with a byte-order mark and ends with a newline,
     # the second has a blank line and no final newline; a line of the second corrects the first.
     _write(f"{scratch}/in/src/03-01-2025.csv",
-           "﻿Province/State,Country/Region,Last Update,Confirmed,Deaths,Recovered\n"
+           "\ufeffProvince/State,Country/Region,Last Update,Confirmed,Deaths,Recovered\n"
            "North Vale,Big Land,3/1/2025 17:00,5,1,2\n"
            ",Isle,2025-03-01T08:00:00,3,,\n")
     _write(f"{scratch}/in/src/03-02-2025.csv",
