@@ -196,6 +196,16 @@ REPORT_COLUMNS = [
 ]
 
 
+def compact(parsed: DataFrame, *extra: str) -> DataFrame:
+    """The columns ``accepted`` and ``rejected`` need, with line text only where rejected.
+
+    Persisting this instead of the full parse keeps a cached batch close to
+    the size of its typed values.
+    """
+    line = F.when(F.col("reason").isNotNull(), F.col("line")).alias("line")
+    return parsed.select(*extra, *REPORT_COLUMNS, line, "reason")
+
+
 def accepted(parsed: DataFrame, *extra: str) -> DataFrame:
     """Accepted rows of ``parse_reports`` as typed reports, plus ``extra`` columns."""
     return parsed.where(F.col("reason").isNull()).select(*extra, *REPORT_COLUMNS)

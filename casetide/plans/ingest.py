@@ -43,11 +43,12 @@ def upsert_lines(
 ) -> list:
     """Parses a batch of raw file lines and merges it into facts and rejects.
 
-    The parsed batch feeds both tables, so it is persisted once; it is
-    recomputed from its source if an executor holding it is lost. Returns the
-    report days rewritten.
+    The parsed batch feeds both tables, so it is persisted once, compacted to
+    typed values (line text is kept only for rejected lines); it is recomputed
+    from its source if an executor holding it is lost. Returns the report days
+    rewritten.
     """
-    parsed = N.parse_reports(N.read_report_files(raw)).persist()
+    parsed = N.compact(N.parse_reports(N.read_report_files(raw)), "path", "line_no", "seq").persist()
     try:
         reports = N.accepted(parsed, "path", "line_no", "seq")
         batch_facts = latest_reports(reports, ("seq", "path"))

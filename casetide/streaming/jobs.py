@@ -67,7 +67,7 @@ def upsert_topic_batch(spark: SparkSession, batch: DataFrame, facts_location: st
     rejects are keyed by (topic, partition, offset), so a redelivered or
     replayed message is stored once. Returns the report days rewritten.
     """
-    parsed = M.parse_messages(M.message_lines(batch)).persist()
+    parsed = N.compact(M.parse_messages(M.message_lines(batch)), "topic", "partition", "offset", "msg_ts").persist()
     try:
         reports = M.topic_reports(parsed)
         days = store.merge_partitions(
