@@ -309,3 +309,24 @@ def country_confirmed_series(totals: DataFrame) -> DataFrame:
         F.map_from_entries(F.array_sort(F.collect_list(F.struct("report_date", "confirmed")))).alias("confirmed"),
         F.count(F.lit(1)).cast("int").alias("days"),
     )
+
+
+def reporting_coverage(facts: DataFrame) -> DataFrame:
+    """Per report day: places reporting, places seen on or before it, and the share reporting.
+
+    Places are counted once on their first day; a running sum over the days
+    (one row per day, so the window is bounded by the calendar) gives the
+    places known so far.
+    """
+    reporting = facts.groupBy("report_date").agg(F.count(F.lit(1)).alias("places"))
+    first_seen = facts.groupBy(*PLACE).agg(F.min("report_date").alias("report_date"))
+    new_places = first_seen.groupBy("report_date").agg(F.count(F.lit(1)).alias("new_places"))
+    days = reporting.join(new_places, "report_date", "left").select(
+        "report_date", "places", F.coalesce("new_places", F.lit(0)).alias("new_places")
+    )
+    running = Window.orderBy("report_date").rowsBetween(Window.unboundedPreceding, 0)
+    known = F.sum("new_places").over(running)
+    return days.select(
+        "report_date", "places", known.cast("bigint").alias("known_places"),
+        (F.col("places") / known).alias("coverage"),
+    )

@@ -212,3 +212,7 @@ def anomalous_reports(spark: SparkSession, tables: str) -> DataFrame:
 
 def country_confirmed_series(spark: SparkSession, tables: str) -> DataFrame:
     return A.country_confirmed_series(country_daily_totals(spark, tables))
+
+
+def reporting_coverage(spark: SparkSession, tables: str) -> DataFrame:
+    return A.reporting_coverage(facts(spark, tables))

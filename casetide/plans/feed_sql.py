@@ -358,3 +358,13 @@ SIMILAR_PLACE_NAMES_SQL = _with(
     "ON a.country = b.country AND a.state < b.state "
     "WHERE abs(length(a.state) - length(b.state)) <= 1 AND levenshtein(a.state, b.state) = 1"
 )
+
+REPORTING_COVERAGE_SQL = _with(
+    ", firsts AS (SELECT min(report_date) AS report_date FROM facts GROUP BY country, state, city), "
+    "news_per_day AS (SELECT report_date, count(*) AS n FROM firsts GROUP BY report_date), "
+    "per_day AS (SELECT report_date, count(*) AS places FROM facts GROUP BY report_date) "
+    "SELECT p.report_date, p.places, "
+    "CAST(sum(coalesce(n.n, 0)) OVER (ORDER BY p.report_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS known_places, "
+    "p.places / sum(coalesce(n.n, 0)) OVER (ORDER BY p.report_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS coverage "
+    "FROM per_day p LEFT JOIN news_per_day n USING (report_date)"
+)
