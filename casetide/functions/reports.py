@@ -52,37 +52,33 @@ def layout_of(width: Column) -> Column:
 
 
 # A closed quoted section; inside it a doubled quote stands for one quote.
-_QUOTED_SECTION = r'"((?:[^"]|"")*+)"'
-
-
-def _unquote_closed(text: Column) -> Column:
-    # Every quote is in a closed section: drop the section quotes, then undouble.
-    return F.replace(F.regexp_replace(text, _QUOTED_SECTION, "$1"), F.lit('""'), F.lit('"'))
-
-
-def unquote(field: Column) -> Column:
-    """Field text without its quoting, read the way a CSV reader reads it.
+_QUOTED_SECTION = '"((?:[^"]|"")*+)"'
+
+# Unquoting as one SQL expression over a column {c}: drop section quotes and
+# undouble; with an odd number of quotes the last one is unclosed, its section
+# runs to the end of the field and the quote itself is dropped.
+_UNQUOTE_SQL = (
+    "CASE WHEN instr({c}, '\"') = 0 THEN {c} "
+    "WHEN (length({c}) - length(replace({c}, '\"', ''))) % 2 = 0 "
+    "THEN replace(regexp_replace({c}, '" + _QUOTED_SECTION + "', '$1'), '\"\"', '\"') "
+    "ELSE concat("
+    "replace(regexp_replace(substring({c}, 1, length({c}) - instr(reverse({c}), '\"')), '" + _QUOTED_SECTION + "', '$1'), "
+    "'\"\"', '\"'), "
+    "CASE WHEN endswith(substring({c}, 1, length({c}) - instr(reverse({c}), '\"')), '\"') THEN '\"' ELSE '' END, "
+    "substring({c}, length({c}) - instr(reverse({c}), '\"') + 2)) END"
+)
+
+
+def unquote(name: str) -> Column:
+    """Text of column ``name`` without its CSV quoting, read as a CSV reader reads it.
 
     A quote opens a quoted section and the next quote closes it, unless that
     quote is doubled, which stands for one literal quote. An odd number of
     quotes leaves the last one unclosed: its section runs to the end of the
-    field and the quote itself is dropped. Plain string functions only, so the
-    expression is compiled with the rest of the stage.
+    field and the quote itself is dropped. Built as one SQL expression of
+    plain string functions, so it compiles with the rest of the stage.
     """
-    quotes = _quote_count(field)
-    last = F.length(field) - F.instr(F.reverse(field), '"') + 1
-    head = F.substring(field, F.lit(1), last - 1)
-    tail = F.substring(field, last + 1, F.lit(1 << 30))
-    odd = F.concat(
-        _unquote_closed(head),
-        F.when(F.endswith(head, F.lit('"')), F.lit('"')).otherwise(F.lit("")),
-        tail,
-    )
-    return (
-        F.when(F.instr(field, '"') == 0, field)
-        .when(quotes % 2 == 0, _unquote_closed(field))
-        .otherwise(odd)
-    )
+    return F.expr(_UNQUOTE_SQL.format(c=f"`{name}`"))
 
 
 def _quote_count(text: Column) -> Column:

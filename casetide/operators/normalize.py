@@ -59,17 +59,18 @@ def barrier(df: DataFrame) -> DataFrame:
     return df.select(F.inline(F.array(F.struct(*[F.col(f"`{c}`") for c in df.columns]))))
 
 
-def _field(fields: Column, layout: Column, name: str) -> Column:
+def _field(name: str) -> Column:
+    # The raw field ``name`` of the common record, picked by layout from _fields.
     long_pos = CITY_LAYOUT_FIELDS.get(name)
     short_pos = SHORT_LAYOUT_FIELDS.get(name)
-    long_value = F.get(fields, long_pos) if long_pos is not None else F.lit(None).cast("string")
+    long_value = f"get(_fields, {long_pos})" if long_pos is not None else "CAST(NULL AS STRING)"
     if short_pos is not None:
-        short_value = F.get(fields, short_pos)
+        short_value = f"get(_fields, {short_pos})"
     elif name == "city":
-        short_value = F.lit("")
+        short_value = "''"
     else:
-        short_value = F.lit(None).cast("string")
-    return F.when(layout == 12, long_value).when(layout.isin(6, 8), short_value)
+        short_value = "CAST(NULL AS STRING)"
+    return F.expr(f"CASE WHEN layout = 12 THEN {long_value} WHEN layout IN (6, 8) THEN {short_value} END")
 
 
 def text_records(lines: DataFrame, line: str = "line") -> DataFrame:
@@ -83,9 +84,8 @@ def text_records(lines: DataFrame, line: str = "line") -> DataFrame:
     split = lines.select(*base, R.leading_fields(F.col(line)).alias("_fields"))
     widths = split.select(*base, R.width_of_fields(F.col(line), F.col("_fields")).alias("_width"), "_fields")
     shaped = widths.select(*base, R.layout_of(F.col("_width")).alias("layout"), "_fields")
-    fields, layout = F.col("_fields"), F.col("layout")
-    picked = shaped.select(*base, "layout", *[_field(fields, layout, name).alias(name) for name in TEXT_FIELDS])
-    return picked.select(*base, "layout", *[R.unquote(F.col(name)).alias(name) for name in TEXT_FIELDS])
+    picked = shaped.select(*base, "layout", *[_field(name).alias(name) for name in TEXT_FIELDS])
+    return picked.select(*base, "layout", *[R.unquote(name).alias(name) for name in TEXT_FIELDS])
 
 
 def _layout_records(lines: DataFrame, layouts: tuple[int, ...]) -> DataFrame:

@@ -70,9 +70,14 @@ def test_fields_follow_csv_quoting(spark):
     df = spark.createDataFrame([(x,) for x in lines], "line string")
     raw = df.select(R.csv_fields("line").alias("f")).collect()
     got = [[None if v is None else v for v in r.f] for r in raw]
-    unq = df.select(F.transform(R.csv_fields("line"), R.unquote).alias("f")).collect()
+    numbered = df.withColumn("row", F.monotonically_increasing_id())
+    fields = numbered.select("row", F.posexplode(R.csv_fields("line")).alias("i", "f"))
+    unq = fields.select("row", "i", R.unquote("f").alias("u")).orderBy("row", "i").collect()
+    rows: dict = {}
+    for r in unq:
+        rows.setdefault(r.row, []).append(r.u)
     assert [len(g) for g in got] == [3, 4, 2, 1, 2]
-    assert [list(r.f) for r in unq] == [
+    assert list(rows.values()) == [
         ["ab", 'c"d', "e"],
         ["x,y", "", "", "z"],
         ["pq,rs", "t"],
