@@ -95,24 +95,30 @@ def merge_partitions(
     Per key the row greatest in ``order`` wins among stored and batch rows.
     Only partitions holding batch rows are rewritten. Returns their values.
     """
-    values = touched_partitions(batch, partition_col)
-    if not values:
-        return []
-    merged = batch.select(*columns)
-    stored = read_partitions(spark, location, schema, partition_col, values)
-    if stored is not None:
-        merged = stored.select(*columns).unionByName(merged)
-    payload = [c for c in columns if c not in keys and c not in order]
-    result = latest_by(merged, keys, order, payload).select(*columns)
-    # The rebalance hint lets adaptive execution split a heavy partition value
-    # across tasks and merge light ones, instead of one task per value.
-    (
-        result.hint("rebalance", partition_col)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(location)
-    )
+    # The batch is reduced (one row per key), so it is kept for the two passes
+    # over it: the partition values and the merge itself.
+    batch = batch.select(*columns).persist()
+    try:
+        values = touched_partitions(batch, partition_col)
+        if not values:
+            return []
+        merged = batch
+        stored = read_partitions(spark, location, schema, partition_col, values)
+        if stored is not None:
+            merged = stored.select(*columns).unionByName(merged)
+        payload = [c for c in columns if c not in keys and c not in order]
+        result = latest_by(merged, keys, order, payload).select(*columns)
+        # The rebalance hint lets adaptive execution split a heavy partition value
+        # across tasks and merge light ones, instead of one task per value.
+        (
+            result.hint("rebalance", partition_col)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(partition_col)
+            .parquet(location)
+        )
+    finally:
+        batch.unpersist()
     return values
 
 
