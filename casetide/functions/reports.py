@@ -159,11 +159,6 @@ def day_of_head(head: Column | str) -> Column:
     )
 
 
-def stamp_day(last_update: Column | str) -> Column:
-    """Calendar day of a last-update stamp (see ``stamp_head`` and ``day_of_head``)."""
-    return day_of_head(stamp_head(last_update))
-
-
 def trim_space(text: Column | str) -> Column:
     """Text without surrounding white space."""
     return F.regexp_replace(_col(text), r"^\s+|\s+$", "")
@@ -181,16 +176,6 @@ def count_bad_of_trimmed(t: Column | str) -> Column:
     return F.coalesce((t != "") & (~t.rlike(_COUNT_TEXT) | t.try_cast("bigint").isNull()), F.lit(False))
 
 
-def count_value(text: Column | str) -> Column:
-    """A count as a 64-bit integer; NULL for NULL, blank or unreadable text."""
-    return count_of_trimmed(trim_space(text))
-
-
-def count_is_bad(text: Column | str) -> Column:
-    """True when non-blank count text is not a signed 64-bit integer."""
-    return count_bad_of_trimmed(trim_space(text))
-
-
 def cut_country(raw: Column | str) -> Column:
     """A country name cut at its first comma ("Ostra, Republic of" -> "Ostra")."""
     return F.substring_index(_col(raw), ",", 1)

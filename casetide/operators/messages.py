@@ -16,7 +16,6 @@ from casetide.operators.facts import latest_by
 from casetide.schemas import FACT_COLUMNS, PLACE_DAY
 
 MESSAGE_KEY = ["topic", "partition", "offset"]
-ARRIVAL = ["msg_ts", "partition", "offset"]
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:

@@ -29,12 +29,6 @@ REJECTS_DDL = "path string, line_no int, line string, reason string, file_day da
 REJECTS_COLUMNS = ["path", "line_no", "line", "reason", "file_day"]
 
 
-def facts_from_lines(raw: DataFrame) -> DataFrame:
-    """Facts of raw file lines, computed without storage (fact columns + path)."""
-    reports = N.unify_reports(N.read_report_files(raw))
-    return latest_reports(reports, ("seq", "path"))
-
-
 def upsert_lines(
     spark: SparkSession,
     raw: DataFrame,

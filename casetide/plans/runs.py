@@ -23,10 +23,6 @@ from casetide.sources.files import read_table
 from casetide.sources.topic import read_landed_messages
 from casetide.streaming import jobs as S
 
-DOC_DDL = (
-    "doc_id string, DATE string, COUNTRY string, STATE string, CITY string, "
-    "CONFIRMED bigint, DEATH bigint, RECOVERED bigint, ACTIVE bigint"
-)
 STORED_DOC_DDL = (
     "row_key string, DATE string, COUNTRY string, STATE string, CITY string, "
     "CONFIRMED bigint, DEATH bigint, RECOVERED bigint, ACTIVE bigint"

@@ -9,20 +9,11 @@ PLACE = ["country", "state", "city"]
 PLACE_DAY = PLACE + ["report_date"]
 COUNTS = ["confirmed", "deaths", "recovered", "active"]
 
-# Text record produced by the three layout normalizers.
-TEXT_RECORD_COLUMNS = [
-    "country", "state", "city", "last_update",
-    "confirmed", "deaths", "recovered", "active",
-]
-
 # Search document, as the index stores it (names upper case, DEATH singular).
 DOC_COLUMNS = [
     "DATE", "COUNTRY", "STATE", "CITY", "CONFIRMED", "DEATH", "RECOVERED", "ACTIVE",
 ]
 
-# Reasons a report line is set aside, in the order they are tested.
-REJECT_REASONS = ["bad_layout", "bad_date", "bad_count"]
-
 # Families of the stored key-value table and the document field each feeds.
 CELL_FAMILIES = {
     "Confirmed": "CONFIRMED",
