@@ -33,3 +33,18 @@ def test_replayed_topic_batch_is_harmless(spark, sf0001, scratch):
     assert rows_of(read_facts(spark, f"{scratch}/facts", S.TOPIC_FACTS_DDL)) == once
     rejects = store.read_or_empty(spark, f"{scratch}/rejects", S.TOPIC_REJECTS_DDL)
     assert rejects.count() == rejects.select("topic", "partition", "offset").distinct().count()
+
+
+def test_landing_keeps_each_message_once(spark, sf0001, scratch):
+    def run():
+        q = S.land_topic_messages(spark, topic_stream(spark, sf0001), f"{scratch}/landed", f"{scratch}/ckpt",
+                                  available_now=True)
+        q.awaitTermination()
+
+    run()
+    run()
+    S.land_messages(spark, spark.read.parquet(f"{sf0001}/topic_messages.parquet"), f"{scratch}/landed")
+    landed = store.read_or_empty(spark, f"{scratch}/landed", S.LANDED_DDL)
+    source = spark.read.parquet(f"{sf0001}/topic_messages.parquet")
+    assert landed.count() == source.select("topic", "partition", "offset").distinct().count()
+    assert landed.select("topic", "partition", "offset").distinct().count() == landed.count()
