@@ -235,3 +235,12 @@ def start_topic_ingest(spark: SparkSession, table: str | None, topic: str, serve
     store.ensure_table(spark, name, facts, TOPIC_FACTS_DDL)
     messages = read_topic(spark, servers, topic, starting_offsets="earliest")
     return ingest_topic_stream(spark, messages, facts, f"{facts}_rejects", f"{facts}_checkpoint", trigger)
+
+
+def start_topic_landing(spark: SparkSession, topic: str, servers: str, landing_location: str, checkpoint: str,
+                        trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
+    """Lands the whole topic, from its earliest offset, as a table of messages each stored once."""
+    from casetide.sources.topic import read_topic
+
+    messages = read_topic(spark, servers, topic, starting_offsets="earliest")
+    return land_topic_messages(spark, messages, landing_location, checkpoint, trigger)
