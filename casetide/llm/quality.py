@@ -39,7 +39,7 @@ def _weight(n: np.ndarray | int) -> np.ndarray | float:
     return 1 / np.log2(2 + n)
 
 
-def fit(rows: list[np.ndarray], grades: np.ndarray, n_grades: int, l2: float = 3e-5, steps: int = 250,
+def fit(rows: list[np.ndarray], grades: np.ndarray, n_grades: int, l2: float = 5e-5, steps: int = 250,
         rate: float = 0.15, least_documents: int = 5) -> tuple[np.ndarray, np.ndarray]:
     """Cumulative-link regression: shared weights and ``n_grades - 1`` ordered thresholds.
 

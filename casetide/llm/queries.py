@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casetide.llm import decontaminate, lines, packing, quality, simhash, token_files, url_rules
+from casetide.llm import decontaminate, embeddings, lines, packing, passages, quality, simhash, token_files, url_rules
 from casetide.llm.scratch import Scratch
 
 # Hosts and paths that are blocked or allowed.
@@ -63,3 +63,14 @@ def deduplicated_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Keeps one line of each group of equal or similar lines and gives every document's remaining text."""
     kept = lines.dedupe_lines(table(spark, tables, "documents"), Scratch(spark, "lines"))
     return kept.select("doc_id", "n_lines", "n_removed", "text")
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Links all embeddings with a cosine of at least 0.9 and names each one's group."""
+    return embeddings.near_duplicate_vectors(table(spark, tables, "embeddings"), Scratch(spark, "embeddings"))
+
+
+def unrepeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """Removes every passage of 35 words or more that occurs elsewhere and describes what each document keeps."""
+    kept = passages.remove_repeated_passages(table(spark, tables, "documents"), Scratch(spark, "passages"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

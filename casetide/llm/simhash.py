@@ -49,7 +49,7 @@ def _gray_rank(values: np.ndarray) -> np.ndarray:
     return rank
 
 
-def _join(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+def join_labels(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
     """Gives the groups of each pair (a, b) one label, the smallest, in place."""
     while True:
         left, right = labels[a], labels[b]
@@ -91,7 +91,7 @@ def link_within(values: np.ndarray, distance: int) -> np.ndarray:
         near = np.bitwise_count((ones[left] & zeros[right]) | (zeros[left] & ones[right])) <= distance
         left, right = left[near], right[near]
         if not depth:
-            _join(labels, left, right)
+            join_labels(labels, left, right)
             continue
         span = FANOUT**depth
         cuts = np.arange(0, len(labels), span)
