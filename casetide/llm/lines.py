@@ -15,14 +15,20 @@ BANDS, ROWS = 7, 3
 MASKS = [((k << 59) | (0x5851F42D4C957F2D * (2 * k + 1) & ((1 << 59) - 1))) - (1 << 64 if k >= 16 else 0) for k in range(BANDS * ROWS)]
 
 
-def _shingle_hash(start: Column) -> Column:
-    """The hash of the shingle that starts at a character of ``wide``, the line at four bytes a character."""
-    return F.xxhash64(F.substring("wide", start * 4 + 1, F.lit(4 * SHINGLE_CHARS)))
+def _starts(wide: Column) -> Column:
+    """The places where shingles start in a line at two bytes a character; a shorter line is one shingle."""
+    return F.sequence(F.lit(0), F.greatest(F.lit(0), (F.length(wide) / 2).cast("int") - SHINGLE_CHARS))
 
 
-def _starts() -> Column:
-    """The places where shingles start; a shorter line is one shingle."""
-    return F.sequence(F.lit(0), F.greatest(F.lit(0), (F.length("wide") / 4).cast("int") - SHINGLE_CHARS))
+def _shingle_hash(wide: Column, start: Column) -> Column:
+    return F.xxhash64(F.substring(wide, start * 2 + 1, F.lit(2 * SHINGLE_CHARS)))
+
+
+def _shingle_set(line: Column) -> Column:
+    """The hashes of all shingles of a line. The outer transform names the encoded line, so that it is made once."""
+    sets = F.transform(F.array(F.encode(line, "UTF-16BE")), lambda wide: F.array_distinct(
+        F.transform(_starts(wide), lambda start: _shingle_hash(wide, start))))
+    return sets[0]
 
 
 def _candidates(lines: DataFrame) -> DataFrame:
@@ -46,6 +52,9 @@ def dedupe_lines(docs: DataFrame, scratch: Scratch, least_similarity: float = 0.
     without a ``doc_id`` stay as they are. Rows that share a ``doc_id`` must be
     equal, and are treated alike.
 
+    Of the tables that are joined with all texts, those with at most
+    ``most_sent_rows`` entries are sent to every task, and larger ones shuffled.
+
     Returns the columns of ``docs`` with the new ``text``, and ``n_lines`` and
     ``n_removed``, which replace columns of these names. Lines are known by a
     64-bit hash.
@@ -54,8 +63,10 @@ def dedupe_lines(docs: DataFrame, scratch: Scratch, least_similarity: float = 0.
     lines = texts.where(F.length(F.trim("line")) > 0).select("doc_id", "place", "line", F.xxhash64("line").alias("line_id"))
 
     distinct = lines.groupBy("line_id").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.min("line").alias("line"))
-    shingles = distinct.select("line_id", F.encode("line", "UTF-32").alias("wide")).select("line_id", "wide", F.explode(_starts()).alias("start"))
-    hashed = shingles.select("line_id", _shingle_hash(F.col("start")).alias("h"))
+    # The condition is always true. It keeps both uses of the distinct lines alike, so that they are shuffled once.
+    shingles = (distinct.where("first is not null").select("line_id", F.encode("line", "UTF-16BE").alias("wide"))
+                .select("line_id", "wide", F.explode(_starts(F.col("wide"))).alias("start")))
+    hashed = shingles.select("line_id", _shingle_hash(F.col("wide"), F.col("start")).alias("h"))
     least = hashed.groupBy("line_id").agg(*[F.min(F.col("h").bitwiseXOR(F.lit(m))).alias(f"m{k}") for k, m in enumerate(MASKS)])
     bands = F.array(*[F.xxhash64(F.lit(b), *[f"m{b * ROWS + r}" for r in range(ROWS)]) for b in range(BANDS)])
     known = scratch.store(distinct.join(least.select("line_id", bands.alias("bands")), "line_id"), "lines")
@@ -64,8 +75,7 @@ def dedupe_lines(docs: DataFrame, scratch: Scratch, least_similarity: float = 0.
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
     if pairs.count() <= most_sent_rows:
         wanted = F.broadcast(wanted)
-    sets = (known.join(wanted, "line_id").select("line_id", F.encode("line", "UTF-32").alias("wide"))
-            .select("line_id", F.array_distinct(F.transform(_starts(), _shingle_hash)).alias("shingles")))
+    sets = known.join(wanted, "line_id").select("line_id", _shingle_set(F.col("line")).alias("shingles"))
     both = (pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
             .select("a", "b", F.size(F.array_intersect("left", "right")).alias("shared"), (F.size("left") + F.size("right")).alias("total")))
     links = both.where(F.col("shared") >= least_similarity * (F.col("total") - F.col("shared"))).select("a", "b")
@@ -79,6 +89,9 @@ def dedupe_lines(docs: DataFrame, scratch: Scratch, least_similarity: float = 0.
     # The lines between those that go are slices of the text, so a document costs time in proportion to its lines.
     gone = places.where("not keep").groupBy("doc_id").agg(F.sort_array(F.collect_set("place")).alias("__gone"))
 
+    gone = scratch.store(gone, "gone")
+    if (gone.agg(F.sum(F.size("__gone"))).first()[0] or 0) <= most_sent_rows:
+        gone = F.broadcast(gone)
     split = F.split("text", "\n")
     runs = F.zip_with(F.concat(F.array(F.lit(-1)), "__gone"), F.concat("__gone", F.array(F.size(split))),
                       lambda before, after: F.slice(split, before + 2, after - before - 1))

@@ -28,7 +28,7 @@ class Scratch:
     def store(self, df: DataFrame, name: str) -> DataFrame:
         """``df`` as a written table."""
         path = self.path(name)
-        df.write.parquet(path)
+        df.write.option("compression", "zstd").parquet(path)
         stored = self.spark.read.schema(df.schema).parquet(path)
         self._paths[id(stored)] = path
         self._paths[id(stored) ^ 1] = stored  # keeps the id from being given to another table
