@@ -43,8 +43,8 @@ def _place_window() -> Window:
     return Window.partitionBy(*PLACE).orderBy("report_date")
 
 
-def daily_new_counts(facts: DataFrame) -> DataFrame:
-    """Increase of each count since the place's previous report day (may be negative)."""
+def daily_new_counts(facts: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Increase of each count since the place's previous report day (may be negative); ``keep`` names more columns to return."""
     w = _place_window()
     prev = {c: F.lag(c).over(w) for c in ("confirmed", "deaths", "recovered")}
     prev_date = F.lag("report_date").over(w)
@@ -56,6 +56,7 @@ def daily_new_counts(facts: DataFrame) -> DataFrame:
         *[(F.col(c) - prev[c]).alias("new_" + c) for c in ("confirmed", "deaths", "recovered")],
         prev["confirmed"].alias("prev_confirmed"),
         F.col("confirmed"),
+        *keep,
     )
 
 
@@ -68,6 +69,47 @@ def downward_revisions(facts: DataFrame) -> DataFrame:
     )
 
 
+def each_day(rows: DataFrame, key: str) -> DataFrame:
+    """Repeats each row for the days from its ``day`` to the one before its key's next row, as ``each``."""
+    following = F.lead("day").over(Window.partitionBy(key).orderBy("day"))
+    return rows.withColumn("_next", following).withColumn(
+        "each", F.explode(F.sequence("day", F.coalesce(F.date_sub("_next", 1), F.col("day"))))
+    ).drop("_next")
+
+
+def country_known_totals(facts: DataFrame) -> DataFrame:
+    """Per country and calendar day, the sum of its places' latest known counts.
+
+    Each place's known count changes on a few days. The changes are summed per
+    country and day, and running sums over the calendar turn them back into
+    totals, so no place is repeated for the days on which it is silent.
+    """
+    counts = ("confirmed", "deaths", "recovered")
+    w = _place_window()
+    upto = w.rowsBetween(Window.unboundedPreceding, 0)
+    known = facts.select("*", *[F.last(c, ignorenulls=True).over(upto).alias("_" + c) for c in counts])
+    exact = "decimal(20,0)"
+    changes = known.select(
+        "country", F.col("report_date").alias("day"), F.lag("report_date").over(w).isNull().alias("first"),
+        *[(F.col("_" + c).cast(exact) - F.coalesce(F.lag("_" + c).over(w), F.lit(0)).cast(exact)).alias(c) for c in counts],
+        *[(F.col("_" + c).isNotNull() & F.lag("_" + c).over(w).isNull()).alias("first_" + c) for c in counts],
+    )
+    daily = changes.groupBy("country", "day").agg(
+        F.count("*").alias("reporting"), F.count_if("first").alias("places"),
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts],
+        *[F.count_if("first_" + c).alias("first_" + c) for c in counts],
+    )
+    running = Window.partitionBy("country").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    totals = daily.select(
+        "country", "day", F.sum("places").over(running).alias("places"), "reporting",
+        *[F.when(F.sum("first_" + c).over(running) > 0, F.sum(c).over(running)).cast("decimal(38,0)").alias(c) for c in counts],
+    )
+    return each_day(totals, "country").select(
+        "country", F.col("each").alias("day"), "places",
+        F.when(F.col("each") == F.col("day"), F.col("reporting")).otherwise(0).alias("reporting"), *counts,
+    )
+
+
 def rolling_new_confirmed_7d(facts: DataFrame) -> DataFrame:
     """Each country's new confirmed cases over the trailing seven calendar days.
 
@@ -79,15 +121,11 @@ def rolling_new_confirmed_7d(facts: DataFrame) -> DataFrame:
         .groupBy("country", F.col("report_date").alias("day"))
         .agg(F.coalesce(F.sum("new_confirmed"), F.lit(0)).cast("bigint").alias("new_sum_1d"))
     )
-    calendar = (
-        daily.groupBy("country")
-        .agg(F.min("day").alias("first"), F.max("day").alias("last"))
-        .select("country", F.explode(F.sequence("first", "last")).alias("day"))
-    )
-    w = Window.partitionBy("country").orderBy("day").rowsBetween(-6, 0)
-    filled = calendar.join(daily, ["country", "day"], "left").select(
-        "country", "day", F.coalesce("new_sum_1d", F.lit(0)).cast("bigint").alias("new_sum_1d")
-    )
+    w = Window.partitionBy("country").orderBy("day")
+    filled = each_day(daily, "country").select(
+        "country", "each", F.when(F.col("each") == F.col("day"), F.col("new_sum_1d")).otherwise(0).alias("new_sum_1d")
+    ).withColumnRenamed("each", "day")
+    w = w.rowsBetween(-6, 0)
     return filled.select(
         "country", "day", "new_sum_1d",
         F.sum("new_sum_1d").over(w).cast("bigint").alias("new_sum_7d"),
@@ -176,27 +214,14 @@ def doubling_time(facts: DataFrame) -> DataFrame:
 
 
 def log_linear_fit(df: DataFrame, group: list[str], x: F.Column, y: F.Column) -> DataFrame:
-    """Ordinary least squares of y on x per group from partial sums.
+    """Ordinary least squares of y on x per group: n, slope ``b``, intercept ``a`` and r2 (1 when all y are equal).
 
-    Returns n, slope ``b``, intercept ``a`` and r2 (1 when all y are equal).
+    Pairs with a null do not count. All but n are null for fewer than two different x.
     """
-    sums = df.select(*group, x.cast("double").alias("_x"), y.cast("double").alias("_y")).groupBy(*group).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("_x").alias("sx"), F.sum("_y").alias("sy"),
-        F.sum(F.col("_x") * F.col("_x")).alias("sxx"),
-        F.sum(F.col("_x") * F.col("_y")).alias("sxy"),
-        F.sum(F.col("_y") * F.col("_y")).alias("syy"),
+    x, y = x.cast("double"), y.cast("double")
+    return df.groupBy(*group).agg(
+        F.regr_count(y, x).alias("n"), F.regr_slope(y, x).alias("b"), F.regr_intercept(y, x).alias("a"), F.regr_r2(y, x).alias("r2"),
     )
-    n = F.col("n").cast("double")
-    sxx_c = F.col("sxx") - F.col("sx") * F.col("sx") / n
-    sxy_c = F.col("sxy") - F.col("sx") * F.col("sy") / n
-    syy_c = F.col("syy") - F.col("sy") * F.col("sy") / n
-    b = F.try_divide(sxy_c, sxx_c)
-    a = F.try_divide(F.col("sy") - b * F.col("sx"), n)
-    # Rounding can leave a tiny positive syy_c for equal values; treat as exact.
-    flat = F.abs(syy_c) <= F.lit(1e-12) * F.greatest(F.abs(F.col("syy")), F.lit(1.0))
-    r2 = F.when(flat, F.lit(1.0)).otherwise(F.try_divide(sxy_c * sxy_c, sxx_c * syy_c))
-    return sums.select(*group, F.col("n"), b.alias("b"), a.alias("a"), r2.alias("r2"))
 
 
 def growth_rate_fit(totals: DataFrame, window_days: int = 14, min_days: int = 5) -> DataFrame:
@@ -229,12 +254,9 @@ def country_rank_changes(totals: DataFrame) -> DataFrame:
     ranked = totals.where(F.col("confirmed").isNotNull()).select(
         "country", "report_date", "confirmed", F.rank().over(w).cast("int").alias("rank")
     )
-    prev = ranked.select(
-        "country",
-        F.date_add("report_date", 1).alias("report_date"),
-        F.col("rank").alias("prev_rank"),
-    )
-    return ranked.join(prev, ["country", "report_date"], "left").select(
+    days = Window.partitionBy("country").orderBy("report_date")
+    day_before = F.lag("report_date").over(days) == F.date_sub("report_date", 1)
+    return ranked.withColumn("prev_rank", F.when(day_before, F.lag("rank").over(days))).select(
         "country", "report_date", "confirmed", "rank", "prev_rank",
         (F.col("prev_rank") - F.col("rank")).cast("int").alias("moved"),
     )
@@ -318,11 +340,9 @@ def reporting_coverage(facts: DataFrame) -> DataFrame:
     (one row per day, so the window is bounded by the calendar) gives the
     places known so far.
     """
-    reporting = facts.groupBy("report_date").agg(F.count(F.lit(1)).alias("places"))
-    first_seen = facts.groupBy(*PLACE).agg(F.min("report_date").alias("report_date"))
-    new_places = first_seen.groupBy("report_date").agg(F.count(F.lit(1)).alias("new_places"))
-    days = reporting.join(new_places, "report_date", "left").select(
-        "report_date", "places", F.coalesce("new_places", F.lit(0)).alias("new_places")
+    new = F.lag("report_date").over(_place_window()).isNull()
+    days = facts.select("report_date", new.alias("new")).groupBy("report_date").agg(
+        F.count(F.lit(1)).alias("places"), F.count_if("new").alias("new_places")
     )
     running = Window.orderBy("report_date").rowsBetween(Window.unboundedPreceding, 0)
     known = F.sum("new_places").over(running)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from casetide.operators.analytics import daily_new_counts, log_linear_fit
 from casetide.schemas import PLACE
+from casetide.session import checkpoint_root
 
 # Functions of this module run inside Python tasks; pickling them by value lets
 # executors run them without this package installed.
@@ -26,63 +27,64 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def forecast_confirmed_7d(totals: DataFrame, window_days: int = 14, min_days: int = 5, horizon: int = 7) -> DataFrame:
-    """Each country's confirmed count for the next ``horizon`` days.
+    """Each country's confirmed count for the next ``horizon`` days, from ``country_known_totals``.
 
     Fits ln(confirmed) = a + b x day over the country's last ``window_days``
-    (days with confirmed above 0) and extrapolates from its last report day.
+    (days with confirmed above 0) and extrapolates from its last day. A country
+    with fewer than ``min_days`` such days has rows without a forecast.
     """
-    w = Window.partitionBy("country")
-    recent = totals.select(
-        "country", "report_date", "confirmed", F.max("report_date").over(w).alias("last_date")
-    ).where((F.col("report_date") >= F.date_sub("last_date", window_days - 1)) & (F.col("confirmed") > 0))
-    points = recent.select(
-        "country", "last_date", F.datediff("report_date", "last_date").alias("x"),
-        F.log(F.col("confirmed").cast("double")).alias("y"),
+    last = F.max("day").over(Window.partitionBy("country"))
+    recent = totals.select("country", "day", "confirmed", last.alias("last_date")).where(
+        F.col("day") >= F.date_sub("last_date", window_days - 1)
     )
-    fit = log_linear_fit(points, ["country", "last_date"], F.col("x"), F.col("y")).where(F.col("n") >= min_days)
+    y = F.when(F.col("confirmed") > 0, F.log(F.col("confirmed").cast("double")))
+    fit = log_linear_fit(recent, ["country", "last_date"], F.datediff("day", "last_date"), y)
+    enough = F.col("n") >= min_days
     ahead = fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon"))
     return ahead.select(
         "country",
         F.date_add("last_date", F.col("horizon")).alias("forecast_date"),
         F.col("horizon").cast("int").alias("horizon"),
-        F.round(F.exp(F.col("a") + F.col("b") * F.col("horizon"))).cast("bigint").alias("confirmed_forecast"),
-        F.col("b").alias("growth"),
-        F.col("r2"),
+        F.when(enough, F.round(F.exp(F.col("a") + F.col("b") * F.col("horizon")))).try_cast("bigint").alias("confirmed_forecast"),
+        F.when(enough, F.col("b")).alias("growth"),
+        F.when(enough, F.col("r2")).alias("r2"),
     )
 
 
 def sir_model_fit(totals: DataFrame, min_days: int = 5) -> DataFrame:
-    """Transmission and recovery rates of a discrete SIR model per country.
-
-    With I = confirmed - deaths - recovered and R = deaths + recovered on
-    consecutive report days, new cases ~ beta * I and new removals ~ gamma * I;
-    both rates are least-squares slopes through the origin, and r0 = beta/gamma.
+    """Transmission and recovery rates of a discrete SIR model per country, from ``country_known_totals``.
+
+    With C = confirmed, R = deaths + recovered and I = C - R, a day brings
+    beta x I x (1 - C / N) new cases and gamma x I removals. New cases per
+    infected fall linearly in C: the line's intercept is beta, and where it
+    meets zero lies N, the ``population`` that the epidemic can reach. Where the
+    line does not fall, nothing limits the epidemic yet: N is null, and beta the
+    mean of new cases per infected. r0 = beta / gamma. A country with fewer than
+    ``min_days`` usable days has null rates.
     """
-    w = Window.partitionBy("country").orderBy("report_date")
-    usable = totals.where(F.col("confirmed").isNotNull())
-    infected = F.col("confirmed") - F.coalesce("deaths", F.lit(0)) - F.coalesce("recovered", F.lit(0))
-    removed = F.coalesce("deaths", F.lit(0)) + F.coalesce("recovered", F.lit(0))
-    steps = usable.select(
-        "country", "report_date", infected.alias("i"), removed.alias("r"), F.col("confirmed").alias("c"),
-    ).select(
-        "country",
-        F.lag("i").over(w).alias("i0"),
-        (F.col("c") - F.lag("c").over(w)).alias("dc"),
-        (F.col("r") - F.lag("r").over(w)).alias("dr"),
-        F.datediff("report_date", F.lag("report_date").over(w)).alias("dt"),
-    ).where((F.col("dt") == 1) & (F.col("i0") > 0))
-    fit = steps.groupBy("country").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(F.col("i0").cast("double") ** 2).alias("sii"),
-        F.sum(F.col("i0").cast("double") * F.col("dc")).alias("sic"),
-        F.sum(F.col("i0").cast("double") * F.col("dr")).alias("sir"),
-    ).where(F.col("n") >= min_days)
-    beta = F.try_divide(F.col("sic"), F.col("sii"))
-    gamma = F.try_divide(F.col("sir"), F.col("sii"))
-    return fit.select(
-        "country", F.col("n").cast("int").alias("n_days"), beta.alias("beta"), gamma.alias("gamma"),
-        F.when(gamma > 0, F.try_divide(beta, gamma)).alias("r0"),
+    w = Window.partitionBy("country").orderBy("day")
+    removed = (F.coalesce("deaths", F.lit(0)) + F.coalesce("recovered", F.lit(0))).cast("double")
+    known = totals.select("country", "day", F.col("confirmed").cast("double").alias("c"), removed.alias("r"))
+    steps = known.select(
+        "country", F.lag("c").over(w).alias("c0"), (F.lag("c").over(w) - F.lag("r").over(w)).alias("i0"),
+        (F.col("c") - F.lag("c").over(w)).alias("dc"), (F.col("r") - F.lag("r").over(w)).alias("dr"),
     )
+    usable = [F.when((F.col("i0") > 0) & F.col("dc").isNotNull(), F.col(c)).alias(c) for c in ("c0", "i0", "dc", "dr")]
+    fit = steps.select("country", *usable).groupBy("country").agg(
+        F.count("i0").alias("n"),
+        F.regr_slope(F.col("dc") / F.col("i0"), F.col("c0")).alias("slope"),
+        F.regr_intercept(F.col("dc") / F.col("i0"), F.col("c0")).alias("intercept"),
+        F.try_divide(F.sum("dc"), F.sum("i0")).alias("mean_rate"),
+        F.try_divide(F.sum("dr"), F.sum("i0")).alias("gamma"),
+    )
+    limited = (F.col("slope") < 0) & (F.col("intercept") > 0)
+    rates = fit.select(
+        "country", F.col("n").cast("int").alias("n_days"),
+        F.when(limited, F.col("intercept")).otherwise(F.col("mean_rate")).alias("beta"), "gamma",
+        F.when(limited, -F.col("intercept") / F.col("slope")).alias("population"),
+    ).withColumn("r0", F.when(F.col("gamma") > 0, F.col("beta") / F.col("gamma")))
+    enough = F.col("n_days") >= min_days
+    return rates.select("country", "n_days", *[F.when(enough, F.col(c)).alias(c) for c in ("beta", "gamma", "r0", "population")])
 
 
 LOGISTIC_SCHEMA = (
@@ -91,34 +93,37 @@ LOGISTIC_SCHEMA = (
 )
 
 
+def _logistic_errors(t: np.ndarray, y: np.ndarray, sizes: np.ndarray, mids: np.ndarray, widths: np.ndarray) -> np.ndarray:
+    """Mean squared errors of the curves K / (1 + exp(-(t - t0) / s)) for all combinations."""
+    k, mid, s = (a[..., None] for a in np.meshgrid(sizes, mids, widths, indexing="ij"))
+    return np.mean((k / (1.0 + np.exp(np.clip((mid - t) / s, -500, 500))) - y) ** 2, axis=-1)
+
+
 def _fit_logistic(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Least-squares logistic curve K / (1 + exp(-(t - t0) / s)) of one place."""
+    """The least-squares logistic curve of one place; without parameters for fewer than five counts."""
+    row = {c: pdf[c].iloc[0] for c in PLACE}
     pdf = pdf.dropna(subset=["confirmed"]).sort_values("report_date")
-    keys = {c: pdf[c].iloc[0] if len(pdf) else None for c in PLACE}
-    if len(pdf) < 5:
-        return pd.DataFrame(columns=LOGISTIC_SCHEMA_COLUMNS)
-    t0_day = pd.Timestamp(pdf["report_date"].iloc[0])
-    t = (pd.to_datetime(pdf["report_date"]) - t0_day).dt.days.to_numpy(dtype=float)
-    y = pdf["confirmed"].to_numpy(dtype=float)
-    top = max(y.max(), 1.0)
-    # Grid search over final size, midpoint and width, evaluated at once with
-    # numpy broadcasting; a group's work is bounded by its series length.
-    sizes = top * np.array([1.0, 1.1, 1.25, 1.5, 2.0, 3.0, 5.0])
-    mids = np.linspace(t.min(), t.max() + 30.0, 24)
-    widths = np.array([1.0, 2.0, 3.0, 5.0, 8.0, 12.0, 20.0, 30.0])
-    kk, mm, ss = np.meshgrid(sizes, mids, widths, indexing="ij")
-    pred = kk[..., None] / (1.0 + np.exp(-(t[None, None, None, :] - mm[..., None]) / ss[..., None]))
-    errors = np.mean((pred - y) ** 2, axis=-1)
-    i = np.unravel_index(np.argmin(errors), errors.shape)
-    err, k, mid, s = float(errors[i]), float(kk[i]), float(mm[i]), float(ss[i])
-    return pd.DataFrame([{
-        **keys,
-        "points": int(len(y)),
-        "final_size": float(k),
-        "midpoint": (t0_day + pd.Timedelta(days=float(round(mid)))).date(),
-        "width_days": float(s),
-        "rmse": float(np.sqrt(err)),
-    }])
+    row |= {"points": len(pdf), "final_size": None, "midpoint": None, "width_days": None, "rmse": None}
+    if len(pdf) >= 5:
+        first = pd.Timestamp(pdf["report_date"].iloc[0])
+        t = (pd.to_datetime(pdf["report_date"]) - first).dt.days.to_numpy(dtype=float)
+        y = pdf["confirmed"].to_numpy(dtype=float)
+        # A coarse grid finds the region. Finer ones around the best point so far
+        # follow it, also beyond the first grid's borders.
+        grid = [max(y.max(), 1.0) * np.array([1.0, 1.25, 1.6, 2.0, 3.0, 5.0]), np.linspace(0.0, t.max() + 30.0, 24), 2.0 ** np.arange(0, 6)]
+        size_step, mid_step, width_step = 1.3, (t.max() + 30.0) / 23, 1.5
+        for _ in range(40):
+            errors = _logistic_errors(t, y, *grid)
+            at = np.unravel_index(np.argmin(errors), errors.shape)
+            size, mid, width = (g[k] for g, k in zip(grid, at, strict=True))
+            inner = all(0 < k < len(g) - 1 for g, k in zip(grid, at, strict=True))
+            if inner:
+                size_step, mid_step, width_step = size_step**0.6, mid_step * 0.6, width_step**0.6
+            around = np.arange(-2, 3)
+            grid = [size * size_step**around, mid + mid_step * around, width * width_step**around]
+        midpoint = first + pd.Timedelta(days=float(np.clip(round(mid), -36500, 36500)))
+        row |= {"final_size": float(size), "midpoint": midpoint.date(), "width_days": float(width), "rmse": float(np.sqrt(errors.min()))}
+    return pd.DataFrame([row], columns=LOGISTIC_SCHEMA_COLUMNS)
 
 
 LOGISTIC_SCHEMA_COLUMNS = [c.split()[0] for c in LOGISTIC_SCHEMA.split(", ")]
@@ -131,33 +136,38 @@ def logistic_curve_fit(facts: DataFrame) -> DataFrame:
 
 
 def curve_features(facts: DataFrame, bins: int = 10) -> DataFrame:
-    """Each place's confirmed curve scaled to its maximum, averaged over ``bins`` equal parts of its span."""
+    """Each place's confirmed curve scaled to its maximum, averaged over ``bins`` equal parts of its span.
+
+    A part without a report keeps the value of the one before. A place that
+    never reported a confirmed count has the curve null.
+    """
     w = Window.partitionBy(*PLACE)
-    first, last = F.min("report_date").over(w), F.max("report_date").over(w)
+    counted = F.when(F.col("confirmed").isNotNull(), F.col("report_date"))
+    first, last = F.min(counted).over(w), F.max(counted).over(w)
     top = F.max("confirmed").over(w)
-    usable = facts.where(F.col("confirmed").isNotNull())
-    scaled = usable.select(
+    scaled = facts.select(
         *PLACE,
-        F.least(
-            F.floor(F.datediff("report_date", first) * bins / (F.datediff(last, first) + 1)),
-            F.lit(bins - 1),
-        ).cast("int").alias("bin"),
-        F.when(top > 0, F.col("confirmed") / top).otherwise(F.lit(0.0)).alias("y"),
-        F.count(F.lit(1)).over(w).alias("points"),
-    ).where(F.col("points") >= bins)
-    wide = scaled.groupBy(*PLACE).pivot("bin", list(range(bins))).agg(F.avg("y"))
-    cols = [F.coalesce(F.col(f"`{i}`"), F.lit(0.0)) for i in range(bins)]
-    return wide.select(*PLACE, F.array(*cols).alias("curve"))
+        F.floor(F.datediff(counted, first) * bins / (F.datediff(last, first) + 1)).cast("int").alias("bin"),
+        F.when(counted.isNotNull(), F.when(top > 0, F.col("confirmed") / top).otherwise(F.lit(0.0))).alias("y"),
+    )
+    parts = scaled.groupBy(*PLACE).agg(*[F.avg(F.when(F.col("bin") == i, F.col("y"))).alias(f"y{i}") for i in range(bins)])
+    filled = [F.coalesce(*[F.col(f"y{j}") for j in range(i, -1, -1)]) for i in range(bins)]
+    return parts.select(*PLACE, F.when(F.col("y0").isNotNull(), F.array(*filled)).alias("curve"))
 
 
 def cluster_location_curves(facts: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
-    """Groups places by the shape of their normalised confirmed curves (k-means)."""
+    """Groups places by the shape of their normalised confirmed curves (k-means); places without a curve have no cluster."""
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
-    feats = curve_features(facts).withColumn("features", array_to_vector("curve"))
-    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(feats)
-    return model.transform(feats).select(*PLACE, F.col("cluster").cast("int").alias("cluster"), "curve")
+    checkpoint_root(facts.sparkSession)
+    curves = curve_features(facts).checkpoint()
+    features = curves.where("curve is not null").withColumn("features", array_to_vector("curve"))
+    if features.isEmpty():
+        return curves.select(*PLACE, F.lit(None).cast("int").alias("cluster"), "curve")
+    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(features)
+    found = model.transform(features).select(*PLACE, F.col("cluster").cast("int").alias("cluster"), "curve")
+    return found.unionByName(curves.where("curve is null").withColumn("cluster", F.lit(None).cast("int")))
 
 
 def anomalous_reports(facts: DataFrame, z_limit: float = 4.0, history: int = 7) -> DataFrame:
@@ -167,8 +177,7 @@ def anomalous_reports(facts: DataFrame, z_limit: float = 4.0, history: int = 7)
     daily increase more than ``z_limit`` standard deviations above the mean of
     the place's previous ``history`` increases (and at least 10 cases).
     """
-    new = daily_new_counts(facts).select(*PLACE, "report_date", "confirmed", "new_confirmed")
-    joined = new.join(facts.select(*PLACE, "report_date", "deaths", "recovered"), PLACE + ["report_date"])
+    joined = daily_new_counts(facts, keep=("deaths", "recovered"))
     w = Window.partitionBy(*PLACE).orderBy("report_date").rowsBetween(-history, -1)
     mean, std = F.avg("new_confirmed").over(w), F.stddev_samp("new_confirmed").over(w)
     scored = joined.select("*", mean.alias("mean_new"), std.alias("std_new"))

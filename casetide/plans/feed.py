@@ -23,7 +23,7 @@ PIVOT_DAYS = ["2025-03-01", "2025-04-01", "2025-05-01", "2025-06-01", "2025-07-0
 
 
 def raw_lines(spark: SparkSession, tables: str) -> DataFrame:
-    """Raw file lines (path, line_no, line), spread over the task slots."""
+    """Raw file lines (path, line_no, line)."""
     return spread(read_table(spark, tables, "report_lines"))
 
 
@@ -190,12 +190,17 @@ def approx_country_confirmed_quantiles(spark: SparkSession, tables: str) -> Data
     return A.approx_country_confirmed_quantiles(location_first_last_seen(spark, tables))
 
 
+def country_known_totals(spark: SparkSession, tables: str) -> DataFrame:
+    """Each country's epidemic curve, in which silent places keep their latest known counts."""
+    return A.country_known_totals(facts(spark, tables))
+
+
 def forecast_confirmed_7d(spark: SparkSession, tables: str) -> DataFrame:
-    return M.forecast_confirmed_7d(country_daily_totals(spark, tables))
+    return M.forecast_confirmed_7d(country_known_totals(spark, tables))
 
 
 def sir_model_fit(spark: SparkSession, tables: str) -> DataFrame:
-    return M.sir_model_fit(country_daily_totals(spark, tables))
+    return M.sir_model_fit(country_known_totals(spark, tables))
 
 
 def logistic_curve_fit(spark: SparkSession, tables: str) -> DataFrame:

@@ -37,26 +37,24 @@ def upsert_lines(
 ) -> list:
     """Parses a batch of raw file lines and merges it into facts and rejects.
 
-    The parsed batch feeds both tables, so it is persisted once, compacted to
-    typed values (line text is kept only for rejected lines); it is recomputed
-    from its source if an executor holding it is lost. Returns the report days
-    rewritten.
+    Each table parses the lines for itself, so nothing as large as the feed is
+    kept. A line that comes again replaces what was stored for it: its facts on
+    equal order, and its reject also when it is accepted now. Files without a
+    date in their name have their rejects in a partition of their own. Returns
+    the report days rewritten.
     """
-    parsed = N.compact(N.parse_reports(N.read_report_files(raw)), "path", "line_no", "seq").persist()
-    try:
-        reports = N.accepted(parsed, "path", "line_no", "seq")
-        batch_facts = latest_reports(reports, ("seq", "path"))
-        days = store.merge_partitions(
-            spark, batch_facts, facts_location, FACTS_TABLE_DDL, "report_date",
-            PLACE_DAY, ["seq", "path"], FACTS_TABLE_COLUMNS,
-        )
-        rejects = N.rejected(parsed, "path", "line_no").withColumn("file_day", R.file_day("path"))
-        store.merge_partitions(
-            spark, rejects, rejects_location, REJECTS_DDL, "file_day",
-            ["path", "line_no"], [], REJECTS_COLUMNS,
-        )
-    finally:
-        parsed.unpersist()
+    lines = N.read_report_files(raw)
+    parsed = N.compact(N.parse_reports(lines), "path", "line_no", "seq")
+    batch_facts = latest_reports(N.accepted(parsed, "path", "line_no", "seq"), ("seq", "path"))
+    days = store.merge_partitions(
+        spark, batch_facts, facts_location, FACTS_TABLE_DDL, "report_date",
+        PLACE_DAY, ["seq", "path"], FACTS_TABLE_COLUMNS,
+    )
+    rejects = N.rejected(parsed, "path", "line_no").withColumn("file_day", R.file_day("path"))
+    store.merge_partitions(
+        spark, rejects, rejects_location, REJECTS_DDL, "file_day", ["path", "line_no"], [], REJECTS_COLUMNS,
+        replaced=lines.select("path", "line_no", R.file_day("path").alias("file_day")),
+    )
     return days
 
 
@@ -75,10 +73,7 @@ def ingest_report_files(
     """
     store.ensure_table(spark, table, facts_location, FACTS_TABLE_DDL)
     upsert_lines(spark, raw, facts_location, rejects_location)
-    name = store.table_name(table)
-    spark.catalog.recoverPartitions(name)
-    spark.catalog.refreshTable(name)
-    return spark.table(name)
+    return store.ensure_table(spark, table, facts_location, FACTS_TABLE_DDL)
 
 
 def insert_line(
@@ -160,7 +155,7 @@ def export_day_documents(
     document's id is derived from place and day.
     """
     d = day if isinstance(day, dt.date) else dt.date.fromisoformat(day)
-    facts = spark.table(store.table_name(table))
+    facts = store.stored_table(spark, table)
     docs = day_documents(facts, d).withColumn("doc_id", document_id("DATE", "COUNTRY", "STATE", "CITY"))
     if fmt == "json":
         store.overwrite_partition(spark, docs, index_location, DOC_TABLE_DDL, "DATE", d.isoformat(),

@@ -61,7 +61,7 @@ def export_stored_day(spark: SparkSession, tables: str, day: str = "2025-06-01")
     """Exports one stored day as documents into a day folder; returns the folder's documents."""
     work = work_dir(spark, "export-stored")
     docs = C.stored_documents(C.stored_day_view(read_table(spark, tables, "stored_cells"), day), day)
-    store.write_documents(docs, f"{work}/index")
+    store.overwrite_partition(spark, docs, f"{work}/index", STORED_DOC_DDL, "DATE", day, "json", I.JSON_OPTIONS)
     return store.read_or_empty(spark, f"{work}/index", STORED_DOC_DDL, "json").where(F.col("DATE") == day).select(
         "row_key", *DOC_COLUMNS
     )

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from casetide.operators import messages as M
+from casetide.plans import feed
 from casetide.plans.feed_sql import parse_chain
-from casetide.schemas import FACT_COLUMNS
+from casetide.schemas import FACT_COLUMNS, PLACE_DAY
 from casetide.sources.files import read_table, spread
 
 
@@ -32,6 +37,16 @@ def topic_facts(spark: SparkSession, tables: str) -> DataFrame:
     return M.topic_facts(topic_reports(spark, tables)).select(*FACT_COLUMNS)
 
 
+def topic_vs_file_facts_drift(spark: SparkSession, tables: str) -> DataFrame:
+    """Place-days that both feeds cover and on which a count known to both differs."""
+    counts = ("confirmed", "deaths", "recovered", "active")
+    sides = [rows.select(*PLACE_DAY, *[F.col(c).alias(f"{side}_{c}") for c in counts])
+             for side, rows in (("topic", topic_facts(spark, tables)), ("file", feed.facts(spark, tables)))]
+    differs = reduce(or_, [F.coalesce(F.col(f"topic_{c}") != F.col(f"file_{c}"), F.lit(False)) for c in counts])
+    both = sides[0].join(sides[1], PLACE_DAY).where(differs)
+    return both.select(*PLACE_DAY, *[f"{side}_{c}" for c in counts for side in ("topic", "file")])
+
+
 def redelivered_messages(spark: SparkSession, tables: str) -> DataFrame:
     return M.redelivered_messages(read_table(spark, tables, "topic_messages"))
 

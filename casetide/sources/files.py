@@ -61,15 +61,12 @@ def read_report_text_files(
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spreads a scan that arrived in fewer splits than there are task slots.
+    """Deals the rows of a scan out to ``casetide.input.partitions`` tasks, if the session sets it.
 
-    Parsing report lines is CPU-bound; a small table stored as one row group
-    would otherwise parse in a single task. Large inputs already have at least
-    one split per slot and pass through unchanged, so no shuffle is added there.
-    Rows are hashed on all their columns: unlike round-robin, that placement is
-    deterministic on retry without first sorting the input in one task.
+    The setting is off by default, and belongs to inputs that are too small to
+    be read in more than a few splits: parsing takes more time than reading.
+    It shuffles the raw text. Rows are hashed on all their columns, so a retried
+    task gets the same rows.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
-        return df
-    return df.repartition(slots, *[F.col(f"`{c}`") for c in df.columns])
+    partitions = df.sparkSession.conf.get("casetide.input.partitions", None)
+    return df.repartition(int(partitions), *[F.col(f"`{c}`") for c in df.columns]) if partitions else df

@@ -10,9 +10,10 @@ same merge, so every write here is idempotent.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from casetide.operators.facts import latest_by
 from casetide.schemas import DEFAULT_TABLE, FACTS_DDL
@@ -37,6 +38,13 @@ def table_name(name: str | None) -> str:
     return name if name else DEFAULT_TABLE
 
 
+def stored_table(spark: SparkSession, name: str | None) -> DataFrame:
+    """The stored table of that name in the current database, also where a temporary view has the name too."""
+    full_name = f"`{spark.catalog.currentDatabase()}`.`{table_name(name)}`"
+    spark.catalog.refreshTable(full_name)
+    return spark.table(full_name)
+
+
 def ensure_table(spark: SparkSession, name: str | None, location: str, ddl: str = FACTS_DDL,
                  partition_col: str = "report_date") -> DataFrame:
     """Creates the table partitioned by ``partition_col`` if absent; never touches rows.
@@ -45,19 +53,21 @@ def ensure_table(spark: SparkSession, name: str | None, location: str, ddl: str
     the catalog entry is (re)registered under the name and its partitions
     discovered from the folder.
     """
-    name = table_name(name)
+    full_name = f"`{spark.catalog.currentDatabase()}`.`{table_name(name)}`"
     if not _exists(spark, location):
         _mkdirs(spark, location)
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS `{name}` ({ddl}) USING parquet "
+        f"CREATE TABLE IF NOT EXISTS {full_name} ({ddl}) USING parquet "
         f"PARTITIONED BY ({partition_col}) LOCATION '{location}'"
     )
-    try:
-        spark.catalog.recoverPartitions(name)
-    except AnalysisException:
-        pass
-    spark.catalog.refreshTable(name)
-    return spark.table(name)
+    spark.catalog.recoverPartitions(full_name)
+    return stored_table(spark, name)
+
+
+def _in_partitions(partition_col: str, values: list) -> Column:
+    """Whether a row is in one of the partitions; None is the partition of rows without a value."""
+    named = F.col(partition_col).isin([v for v in values if v is not None])
+    return named | F.col(partition_col).isNull() if None in values else named
 
 
 def read_partitions(spark: SparkSession, location: str, schema: str, partition_col: str,
@@ -65,7 +75,7 @@ def read_partitions(spark: SparkSession, location: str, schema: str, partition_c
     """Rows of the given partitions (partition-pruned), or None for a new table."""
     if not values or not _exists(spark, location):
         return None
-    return spark.read.schema(schema).parquet(location).where(F.col(partition_col).isin(values))
+    return spark.read.schema(schema).parquet(location).where(_in_partitions(partition_col, values))
 
 
 def read_or_empty(spark: SparkSession, location: str, schema: str, fmt: str = "parquet") -> DataFrame:
@@ -76,8 +86,8 @@ def read_or_empty(spark: SparkSession, location: str, schema: str, fmt: str = "p
 
 
 def touched_partitions(batch: DataFrame, partition_col: str) -> list:
-    """Distinct partition values of a batch; bounded by the calendar, not the data."""
-    return [r[0] for r in batch.select(partition_col).distinct().collect() if r[0] is not None]
+    """Distinct partition values of a batch, None among them; bounded by the calendar, not the data."""
+    return [r[0] for r in batch.select(partition_col).distinct().collect()]
 
 
 def merge_partitions(
@@ -89,25 +99,36 @@ def merge_partitions(
     keys: list[str],
     order: list[str],
     columns: list[str],
+    replaced: DataFrame | None = None,
 ) -> list:
     """Upserts ``batch`` into the table at ``location``, one row per ``keys``.
 
-    Per key the row greatest in ``order`` wins among stored and batch rows.
-    Only partitions holding batch rows are rewritten. Returns their values.
+    Per key the row greatest in ``order`` wins among stored and batch rows; of
+    equal ones, the batch's. Stored rows whose ``keys`` are in ``replaced(keys,
+    partition_col)`` go, also where the batch has no row for them. Only the
+    partitions of these two tables are rewritten. Returns their values.
     """
     # The batch is reduced (one row per key), so it is kept for the two passes
     # over it: the partition values and the merge itself.
     batch = batch.select(*columns).persist()
     try:
-        values = touched_partitions(batch, partition_col)
+        values = touched_partitions(batch if replaced is None else replaced, partition_col)
         if not values:
             return []
-        merged = batch
+        merged = batch.withColumn("_in_batch", F.lit(True))
         stored = read_partitions(spark, location, schema, partition_col, values)
+        before = []
         if stored is not None:
-            merged = stored.select(*columns).unionByName(merged)
+            if replaced is not None:
+                before = touched_partitions(stored, partition_col)
+                stored = stored.join(replaced.select(*keys).distinct(), keys, "left_anti")
+            merged = stored.select(*columns).withColumn("_in_batch", F.lit(False)).unionByName(merged)
         payload = [c for c in columns if c not in keys and c not in order]
-        result = latest_by(merged, keys, order, payload).select(*columns)
+        result = latest_by(merged, keys, [*order, "_in_batch"], payload).select(*columns)
+        if before:
+            left = touched_partitions(result, partition_col)
+            for value in [v for v in before if v not in left]:
+                overwrite_partition(spark, batch.limit(0), location, schema, partition_col, value)
         # The rebalance hint lets adaptive execution split a heavy partition value
         # across tasks and merge light ones, instead of one task per value.
         (
@@ -145,7 +166,7 @@ def append_new(spark: SparkSession, batch: DataFrame, location: str, schema: str
 
 
 def overwrite_partition(spark: SparkSession, rows: DataFrame, location: str, ddl: str, partition_col: str,
-                        value: str, fmt: str = "parquet", options: dict[str, str] | None = None) -> None:
+                        value: str | dt.date | None, fmt: str = "parquet", options: dict[str, str] | None = None) -> None:
     """Replaces exactly one partition with ``rows``, even when ``rows`` is empty.
 
     A static partition spec in ``INSERT OVERWRITE`` clears that partition and
@@ -154,8 +175,10 @@ def overwrite_partition(spark: SparkSession, rows: DataFrame, location: str, ddl
     """
     import uuid
 
+    spark = rows.sparkSession  # a stream's batch has a session of its own, and with it its own views
     name = f"_partition_target_{uuid.uuid4().hex[:12]}"
     view = f"_partition_rows_{uuid.uuid4().hex[:12]}"
+    spec = "NULL" if value is None else f"'{value}'"
     opts = ", ".join(f"'{k}' '{v}'" for k, v in (options or {}).items())
     spark.sql(
         f"CREATE TABLE `{name}` ({ddl}) USING {fmt} "
@@ -166,7 +189,7 @@ def overwrite_partition(spark: SparkSession, rows: DataFrame, location: str, ddl
         cols = [c for c in spark.table(name).columns if c != partition_col]
         rows.select(*cols).createOrReplaceTempView(view)
         spark.sql(
-            f"INSERT OVERWRITE TABLE `{name}` PARTITION ({partition_col} = '{value}') "
+            f"INSERT OVERWRITE TABLE `{name}` PARTITION ({partition_col} = {spec}) "
             f"SELECT {', '.join('`' + c + '`' for c in cols)} FROM `{view}`"
         )
     finally:

@@ -12,12 +12,16 @@ from casetide.schemas import DEFAULT_TOPIC, MESSAGE_SCHEMA
 
 
 def topic_options(servers: str, topic: str = DEFAULT_TOPIC, starting_offsets: str = "latest") -> dict[str, str]:
-    """Kafka source options: one subscribed topic, offsets tracked by the checkpoint."""
+    """Kafka source options: one subscribed topic, offsets tracked by the checkpoint.
+
+    Offsets that expired before they were read end the job with an error; they
+    are not skipped.
+    """
     return {
         "kafka.bootstrap.servers": servers,
         "subscribe": topic,
         "startingOffsets": starting_offsets,
-        "failOnDataLoss": "false",
+        "failOnDataLoss": "true",
     }
 
 

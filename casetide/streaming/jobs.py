@@ -67,20 +67,16 @@ def upsert_topic_batch(spark: SparkSession, batch: DataFrame, facts_location: st
     rejects are keyed by (topic, partition, offset), so a redelivered or
     replayed message is stored once. Returns the report days rewritten.
     """
-    parsed = N.compact(M.parse_messages(M.message_lines(batch)), "topic", "partition", "offset", "msg_ts").persist()
-    try:
-        reports = M.topic_reports(parsed)
-        days = store.merge_partitions(
-            spark, M.topic_facts(reports), facts_location, TOPIC_FACTS_DDL, "report_date",
-            PLACE_DAY, ["msg_ts", "partition", "seq"], TOPIC_FACTS_COLUMNS,
-        )
-        rejects = _with_day(N.rejected(parsed, "topic", "partition", "offset", "msg_ts"), "msg_ts")
-        store.merge_partitions(
-            spark, rejects, rejects_location, TOPIC_REJECTS_DDL, "msg_day",
-            M.MESSAGE_KEY, [], TOPIC_REJECTS_COLUMNS,
-        )
-    finally:
-        parsed.unpersist()
+    parsed = N.compact(M.parse_messages(M.message_lines(batch)), "topic", "partition", "offset", "msg_ts")
+    days = store.merge_partitions(
+        spark, M.topic_facts(M.topic_reports(parsed)), facts_location, TOPIC_FACTS_DDL, "report_date",
+        PLACE_DAY, ["msg_ts", "partition", "seq"], TOPIC_FACTS_COLUMNS,
+    )
+    rejects = _with_day(N.rejected(parsed, "topic", "partition", "offset", "msg_ts"), "msg_ts")
+    store.merge_partitions(
+        spark, rejects, rejects_location, TOPIC_REJECTS_DDL, "msg_day",
+        M.MESSAGE_KEY, [], TOPIC_REJECTS_COLUMNS,
+    )
     return days
 
 
@@ -160,8 +156,10 @@ def stream_hourly_message_counts(spark: SparkSession, messages: DataFrame, landi
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = land_messages(spark, batch, landing_location)
-        days = store.touched_partitions(fresh, "msg_day")
+        # The batch's own days, not those of newly landed rows: if a crash came
+        # between landing and counting, the replayed batch lands nothing new.
+        land_messages(spark, batch, landing_location)
+        days = store.touched_partitions(_with_day(batch, "timestamp"), "msg_day")
         if days:
             _recount_days(
                 spark, landing_location, days, counts_location,
@@ -177,8 +175,10 @@ def stream_reject_counts_hourly(spark: SparkSession, messages: DataFrame, landin
     """Counts rejected messages per UTC hour and reason, with all messages of the hour."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = land_messages(spark, batch, landing_location)
-        days = store.touched_partitions(fresh, "msg_day")
+        # The batch's own days, not those of newly landed rows: if a crash came
+        # between landing and counting, the replayed batch lands nothing new.
+        land_messages(spark, batch, landing_location)
+        days = store.touched_partitions(_with_day(batch, "timestamp"), "msg_day")
         if days:
             _recount_days(
                 spark, landing_location, days, counts_location,

@@ -61,7 +61,7 @@ def test_growth_fit_recovers_an_exponential(spark):
     assert r.n_days == 14
     assert r.growth == pytest.approx(0.2, abs=1e-3)
     assert r.r2 == pytest.approx(1.0, abs=1e-6)
-    fc = M.forecast_confirmed_7d(totals).orderBy("horizon").collect()
+    fc = M.forecast_confirmed_7d(totals.withColumnRenamed("report_date", "day")).orderBy("horizon").collect()
     assert len(fc) == 7 and fc[0].confirmed_forecast == pytest.approx(100 * math.exp(0.2 * 20), rel=0.01)
 
 

@@ -13,7 +13,7 @@ from casetide.schemas import FACT_COLUMNS
 from casetide.sources import store
 from casetide.sources.files import read_report_text_files
 from casetide.streaming import jobs as S
-from conftest import rows_of
+from table_rows import rows_of
 
 
 def _rejects(spark, location):

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from casetide.plans import feed, feed_sql, runs, stored, topic
-from conftest import duck, rows_of, sql_rows
+from table_rows import duck, rows_of, sql_rows
 
 MODULES = [feed, topic, stored, runs]
 

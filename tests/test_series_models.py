@@ -11,7 +11,7 @@ from casetide.operators import analytics as A
 from casetide.operators import cells as C
 from casetide.operators import models as M
 from casetide.plans import feed, stored
-from conftest import rows_of
+from table_rows import rows_of
 
 START = dt.date(2025, 1, 1)
 
@@ -60,7 +60,7 @@ def test_sir_rates_recovered_from_planted_series(spark):
         rows.append(("Land", START + dt.timedelta(days=t), 1, int(round(c)), 0, int(round(r)), None))
         new, rec = beta * i, gamma * i
         i, r, c = i + new - rec, r + rec, c + new
-    out = M.sir_model_fit(_totals(spark, rows)).first()
+    out = M.sir_model_fit(_totals(spark, rows).withColumnRenamed("report_date", "day")).first()
     assert out.beta == pytest.approx(beta, rel=0.02)
     assert out.gamma == pytest.approx(gamma, rel=0.02)
     assert out.r0 == pytest.approx(3.0, rel=0.05)

@@ -6,7 +6,7 @@ from casetide.plans import runs, topic
 from casetide.plans.runs import read_facts, topic_stream
 from casetide.sources import store
 from casetide.streaming import jobs as S
-from conftest import rows_of
+from table_rows import rows_of
 
 
 def test_topic_stream_equals_batch_facts(spark, sf0001):
