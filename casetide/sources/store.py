@@ -125,10 +125,7 @@ def merge_partitions(
             merged = stored.select(*columns).withColumn("_in_batch", F.lit(False)).unionByName(merged)
         payload = [c for c in columns if c not in keys and c not in order]
         result = latest_by(merged, keys, [*order, "_in_batch"], payload).select(*columns)
-        if before:
-            left = touched_partitions(result, partition_col)
-            for value in [v for v in before if v not in left]:
-                overwrite_partition(spark, batch.limit(0), location, schema, partition_col, value)
+        left = touched_partitions(result, partition_col) if before else []
         # The rebalance hint lets adaptive execution split a heavy partition value
         # across tasks and merge light ones, instead of one task per value.
         (
@@ -138,6 +135,10 @@ def merge_partitions(
             .partitionBy(partition_col)
             .parquet(location)
         )
+        # Overwriting leaves partitions alone that have no rows any more.
+        for value in before:
+            if value not in left:
+                overwrite_partition(spark, batch.limit(0), location, schema, partition_col, value)
     finally:
         batch.unpersist()
     return values
