@@ -9,11 +9,15 @@ from casetide.llm.components import connected_components
 from casetide.llm.scratch import Scratch
 
 SHINGLE_CHARS = 10
-BANDS, ROWS = 7, 3
+BANDS, ROWS = 9, 3
 
 # Each mask gives the hashes another order; their leading bits are spread evenly.
 MASKS = [((k << 59) | (0x5851F42D4C957F2D * (2 * k + 1) & ((1 << 59) - 1))) - (1 << 64 if k >= 16 else 0) for k in range(BANDS * ROWS)]
 
+# The shingles that take part in minimum hashes start a line or follow any character but the common letters and
+# digits: about one for each word, and every one in scripts without spaces.
+SIGNED_SHINGLES = f"(?s)(?<![a-ik-pr-wyA-IK-PR-WY1-9])(?=(.{{1,{SHINGLE_CHARS}}}))"
+
 
 def _starts(wide: Column) -> Column:
     """The places where shingles start in a line at two bytes a character; a shorter line is one shingle."""
@@ -32,10 +36,13 @@ def _shingle_set(line: Column) -> Column:
 
 
 def _candidates(lines: DataFrame) -> DataFrame:
-    """Pairs of lines that agree in all minimum hashes of a band: each with the first and the next one under its key."""
-    band = F.explode("bands").alias("band")
-    members = Window.partitionBy("band").orderBy("line_id")
-    beside = lines.select("line_id", band).select(
+    """Pairs of lines that agree in all minimum hashes of a band: each with the first and the next one under its key.
+
+    Under a key, lines are in the order of their next band, so that those which agree in both are neighbours.
+    """
+    following = F.concat(F.slice("bands", 2, BANDS - 1), F.slice("bands", 1, 1))
+    members = Window.partitionBy("band").orderBy("following", "line_id")
+    beside = lines.select("line_id", F.inline(F.arrays_zip(F.col("bands").alias("band"), following.alias("following")))).select(
         "line_id", F.array(F.lag("line_id").over(members), F.first("line_id").over(members)).alias("others"))
     near = beside.select("line_id", F.explode("others").alias("other"))
     return near.where("other <> line_id").select(F.col("line_id").alias("a"), F.col("other").alias("b")).distinct()
@@ -45,9 +52,9 @@ def dedupe_lines(docs: DataFrame, scratch: Scratch, least_similarity: float = 0.
     """Keeps one line of each group of equal or similar lines, the first by ``doc_id`` and place.
 
     Two lines are similar from a Jaccard similarity of ``least_similarity`` of
-    their sets of ten-character shingles; groups join whatever is linked. Seven
-    bands of three minimum hashes find 99 % of the pairs at 0.8 and more above
-    it; the exact similarity decides. Lines are what line breaks divide. Blank
+    their sets of ten-character shingles; groups join whatever is linked. Nine
+    bands of three minimum hashes, taken from about one shingle a word, find
+    candidates; the exact similarity of all shingles decides. Lines are what line breaks divide. Blank
     lines stay. A text whose lines all go becomes empty; null texts and rows
     without a ``doc_id`` stay as they are. Rows that share a ``doc_id`` must be
     equal, and are treated alike.
@@ -64,9 +71,8 @@ def dedupe_lines(docs: DataFrame, scratch: Scratch, least_similarity: float = 0.
 
     distinct = lines.groupBy("line_id").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.min("line").alias("line"))
     # The condition is always true. It keeps both uses of the distinct lines alike, so that they are shuffled once.
-    shingles = (distinct.where("first is not null").select("line_id", F.encode("line", "UTF-16BE").alias("wide"))
-                .select("line_id", "wide", F.explode(_starts(F.col("wide"))).alias("start")))
-    hashed = shingles.select("line_id", _shingle_hash(F.col("wide"), F.col("start")).alias("h"))
+    shingles = distinct.where("first is not null").select("line_id", F.explode(F.regexp_extract_all("line", F.lit(SIGNED_SHINGLES), 1)).alias("shingle"))
+    hashed = shingles.select("line_id", F.xxhash64("shingle").alias("h"))
     least = hashed.groupBy("line_id").agg(*[F.min(F.col("h").bitwiseXOR(F.lit(m))).alias(f"m{k}") for k, m in enumerate(MASKS)])
     bands = F.array(*[F.xxhash64(F.lit(b), *[f"m{b * ROWS + r}" for r in range(ROWS)]) for b in range(BANDS)])
     known = scratch.store(distinct.join(least.select("line_id", bands.alias("bands")), "line_id"), "lines")
