@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casetide.functions import reports as R
@@ -126,3 +126,28 @@ def snapshot_sql(facts: DataFrame, day: str | dt.date, view: str, sql: str | Non
     """Registers one day's snapshot view under ``view`` and runs ``sql`` on it (default: all of it)."""
     snapshot_view(facts, day).createOrReplaceTempView(view)
     return facts.sparkSession.sql(sql or f"SELECT * FROM `{view}`")
+
+
+def identified_documents(facts: DataFrame) -> DataFrame:
+    """Search documents with an id from the exact place and day, so that names differing in a space stay apart."""
+    return facts.dropDuplicates(PLACE_DAY).select(document_id(*PLACE_DAY).alias("doc_id"), *_document_columns())
+
+
+def report_revision_history(reports: DataFrame) -> DataFrame:
+    """Every version of each place's counts for a day, with the file days between which it stood.
+
+    Reports are taken in arrival order. One whose four counts equal those just
+    before it starts no version; counts that return to an older value do. The
+    last version has no ``known_until``.
+    """
+    arrival = Window.partitionBy(*PLACE_DAY).orderBy("seq", "path")
+    counts = F.struct(*COUNTS)
+    starts = reports.withColumn("_same", counts.eqNullSafe(F.lag(counts).over(arrival))).where("not _same")
+    known_from = R.file_day("path")
+    return starts.select(
+        *PLACE_DAY,
+        F.row_number().over(arrival).alias("version"),
+        known_from.alias("known_from"),
+        F.lead(known_from).over(arrival).alias("known_until"),
+        *COUNTS, "seq",
+    )

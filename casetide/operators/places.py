@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from casetide.functions import reports as R
-from casetide.schemas import PLACE
+from casetide.schemas import FACT_COLUMNS, PLACE
 
 # Functions of this module run inside Python tasks; pickling them by value lets
 # executors run them without this package installed.
@@ -122,3 +122,24 @@ def similar_place_names(places: DataFrame) -> DataFrame:
         F.least("x", "y").alias("state_a"),
         F.greatest("x", "y").alias("state_b"),
     ).where(F.levenshtein("state_a", "state_b") == 1).distinct()
+
+
+def map_place_aliases(facts: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Gives listed name variants their canonical place and rebuilds the location key.
+
+    Names are compared exactly and mapped once, also where the canonical place is
+    itself listed as a variant. Other rows keep their names.
+    """
+    variant = [f"variant_{c}" for c in PLACE]
+    listed = aliases.groupBy(*variant).agg(F.min(F.struct(*PLACE)).alias("_canonical"))
+    mapped = facts.join(listed.withColumnsRenamed(dict(zip(variant, PLACE, strict=True))), PLACE, "left")
+    names = {c: F.coalesce(F.col("_canonical")[c], F.col(c)) for c in PLACE}
+    others = [c for c in facts.columns if c not in FACT_COLUMNS]
+    return mapped.withColumns(names).withColumn("location_key", R.location_key(*PLACE)).select(*FACT_COLUMNS, *others)
+
+
+def places_by_key(reports: DataFrame) -> DataFrame:
+    """The place of each location key that stands for just one."""
+    place = F.struct(*PLACE)
+    keys = reports.groupBy("location_key").agg(F.min(place).alias("place"), F.max(place).alias("_last"))
+    return keys.where(F.col("place") == F.col("_last")).drop("_last")

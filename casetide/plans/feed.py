@@ -221,3 +221,17 @@ def country_confirmed_series(spark: SparkSession, tables: str) -> DataFrame:
 
 def reporting_coverage(spark: SparkSession, tables: str) -> DataFrame:
     return A.reporting_coverage(facts(spark, tables))
+
+
+def report_revision_history(spark: SparkSession, tables: str) -> DataFrame:
+    return FX.report_revision_history(N.unify_reports(report_lines(spark, tables)))
+
+
+def place_alias_map(spark: SparkSession, tables: str) -> DataFrame:
+    """Facts with each place's listed name variants under one canonical place.
+
+    Reports are reduced to the latest per place and day first, so the alias list
+    meets few rows; places that become one are then reduced again.
+    """
+    latest = FX.latest_reports(N.unify_reports(report_lines(spark, tables)))
+    return FX.latest_reports(P.map_place_aliases(latest, read_table(spark, tables, "place_aliases"))).select(*FACT_COLUMNS)

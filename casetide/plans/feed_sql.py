@@ -368,3 +368,23 @@ REPORTING_COVERAGE_SQL = _with(
     "p.places / sum(coalesce(n.n, 0)) OVER (ORDER BY p.report_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS coverage "
     "FROM per_day p LEFT JOIN news_per_day n USING (report_date)"
 )
+
+_LATEST = (
+    "SELECT location_key, country, state, city, report_date, confirmed, deaths, recovered, active, seq FROM (SELECT *, row_number() OVER (PARTITION BY country, state, city, report_date "
+    "ORDER BY seq DESC, path DESC) AS rn FROM ({rows})) WHERE rn = 1"
+)
+WITHDRAW_REPORT_FILE_SQL = _LATEST.format(
+    rows=f"SELECT * FROM ({UNIFY_REPORTS_SQL}) WHERE path <> 'daily_reports/source_000/04-02-2025.csv'")
+PLACE_ALIAS_MAP_SQL = _LATEST.format(rows=(
+    "SELECT * REPLACE (replace(country || '.' || state || '.' || city, ' ', '_') AS location_key) FROM ("
+    "SELECT u.* REPLACE (coalesce(a.country, u.country) AS country, coalesce(a.state, u.state) AS state, "
+    f"coalesce(a.city, u.city) AS city) FROM ({UNIFY_REPORTS_SQL}) u LEFT JOIN place_aliases a ON "
+    "u.country = a.variant_country AND u.state = a.variant_state AND u.city = a.variant_city)"))
+REPORT_REVISION_HISTORY_SQL = (
+    "SELECT country, state, city, report_date, CAST(row_number() OVER w AS INT) AS version, known_from, "
+    "lead(known_from) OVER w AS known_until, confirmed, deaths, recovered, active, seq FROM ("
+    "SELECT *, CAST(strptime(right(path, 14)[1:10], '%m-%d-%Y') AS DATE) AS known_from, row_number() OVER v AS n, "
+    + " AND ".join(f"{c} IS NOT DISTINCT FROM lag({c}) OVER v" for c in ("confirmed", "deaths", "recovered", "active"))
+    + f" AS same FROM ({UNIFY_REPORTS_SQL}) WINDOW v AS (PARTITION BY country, state, city, report_date ORDER BY seq, path)) "
+    "WHERE n = 1 OR NOT same WINDOW w AS (PARTITION BY country, state, city, report_date ORDER BY seq, path)"
+)

@@ -15,9 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetide.functions import reports as R
+from casetide.operators import cells as C
 from casetide.operators import normalize as N
 from casetide.operators.facts import day_documents, document_id, latest_reports
 from casetide.operators.index import DOC_KEY, dedupe_index_documents, replace_day
+from casetide.operators.places import places_by_key
 from casetide.schemas import DOC_COLUMNS, FACT_COLUMNS, FACTS_DDL, PLACE_DAY
 from casetide.session import checkpoint_root
 from casetide.sources import store
@@ -134,6 +136,49 @@ def rebuild_report_day(
     return rebuilt
 
 
+
+def withdraw_report_file(spark: SparkSession, raw: DataFrame, path: str, facts_location: str, rejects_location: str) -> list:
+    """Takes a faulty report file back out of facts and rejects.
+
+    Where a line of the file had won, its place and day falls back to the winner
+    among the other files of ``raw``, or goes if there is none. Only report days on
+    which the file had won are rewritten; they are returned.
+    """
+    checkpoint_root(spark)
+    of_file = F.col("path").eqNullSafe(F.lit(path))
+    won = store.read_or_empty(spark, facts_location, FACTS_TABLE_DDL).where(of_file).select(*PLACE_DAY).checkpoint()
+    others = N.unify_reports(N.read_report_files(raw.where(~of_file))).join(won, PLACE_DAY, "left_semi")
+    days = store.merge_partitions(
+        spark, latest_reports(others, ("seq", "path")), facts_location, FACTS_TABLE_DDL, "report_date",
+        PLACE_DAY, ["seq", "path"], FACTS_TABLE_COLUMNS, replaced=won,
+    )
+    rejects = store.read_or_empty(spark, rejects_location, REJECTS_DDL).where(of_file).checkpoint()
+    store.merge_partitions(
+        spark, rejects.limit(0), rejects_location, REJECTS_DDL, "file_day", ["path", "line_no"], [], REJECTS_COLUMNS,
+        replaced=rejects.select("path", "line_no", "file_day"),
+    )
+    return days
+
+
+SET_ASIDE_DDL = "row_key string, family string, qualifier string, value string, version timestamp, cell_id bigint"
+
+
+def migrate_stored_table(spark: SparkSession, cells: DataFrame, reports: DataFrame, facts_location: str, set_aside_location: str) -> None:
+    """Moves the whole key-value table into the facts table; running it again changes nothing.
+
+    ``reports`` tells the real names behind the keys. Cells without a usable place
+    or day are set aside in a table of their own.
+    """
+    facts = C.facts_from_cells(cells, places_by_key(reports))
+    store.merge_partitions(
+        spark, facts.withColumn("path", F.lit(None).cast("string")), facts_location, FACTS_TABLE_DDL, "report_date",
+        ["location_key", *PLACE_DAY], ["seq", "path"], FACTS_TABLE_COLUMNS,
+    )
+    columns = ["row_key", "family", "qualifier", "value", "version"]
+    left = C.cells_without_facts(cells.select(*columns), facts).withColumn("cell_id", F.xxhash64(*columns))
+    store.append_new(spark, left, set_aside_location, SET_ASIDE_DDL, "family", ["cell_id"])
+
+
 DOC_TABLE_DDL = (
     "doc_id string, DATE string, COUNTRY string, STATE string, CITY string, "
     "CONFIRMED bigint, DEATH bigint, RECOVERED bigint, ACTIVE bigint"
@@ -182,7 +227,17 @@ def reindex_day_documents(
     return replace_day(index_docs, fresh, day)
 
 
+
+def index_stored_day(spark: SparkSession, table: str | None, day: str, index: str, indexes_location: str) -> None:
+    """Puts one day of the stored key-value table into the named search index, replacing that day's documents."""
+    cells = store.stored_table(spark, table)
+    docs = C.stored_documents(C.stored_day_view(cells, day), day).withColumn("doc_id", document_id("DATE", "row_key"))
+    store.overwrite_partition(spark, docs, f"{indexes_location.rstrip('/')}/{index}", DOC_TABLE_DDL, "DATE", day, "json", JSON_OPTIONS)
+
+
 INDEX_DDL = DOC_TABLE_DDL + ", indexed_at timestamp"
+# Indexing times decide which document stays, so they are written to the microsecond.
+INDEX_OPTIONS = JSON_OPTIONS | {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
 def dedupe_index(spark: SparkSession, index_location: str) -> DataFrame:
@@ -192,7 +247,7 @@ def dedupe_index(spark: SparkSession, index_location: str) -> DataFrame:
     days holding a repeat are rewritten; the kept rows are checkpointed first,
     so the rewrite does not read the files it replaces.
     """
-    docs = spark.read.schema(INDEX_DDL).json(index_location)
+    docs = spark.read.schema(INDEX_DDL).options(**INDEX_OPTIONS).json(index_location)
     kept = dedupe_index_documents(docs)
     repeated_days = docs.groupBy(*DOC_KEY).count().where(F.col("count") > 1).select("DATE").distinct()
     checkpoint_root(spark)
@@ -202,7 +257,7 @@ def dedupe_index(spark: SparkSession, index_location: str) -> DataFrame:
         .hint("rebalance", "DATE")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .option("ignoreNullFields", "false")
+        .options(**INDEX_OPTIONS)
         .partitionBy("DATE")
         .json(index_location)
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from casetide.operators import cells as C
 from casetide.plans import ingest as I
-from casetide.plans.feed import raw_lines
+from casetide.plans.feed import raw_lines, unify_reports
 from casetide.schemas import DOC_COLUMNS, FACT_COLUMNS
 from casetide.session import work_dir
 from casetide.sources import store
@@ -117,3 +117,30 @@ def stream_late_reports(spark: SparkSession, tables: str) -> DataFrame:
     return store.read_or_empty(spark, f"{work}/alerts", S.LATE_DDL).select(
         "partition", "offset", "msg_ts", "country", "state", "city", "report_date", "lag_days"
     )
+
+
+WITHDRAWN_FILE = "daily_reports/source_000/04-02-2025.csv"
+
+
+def withdraw_report_file(spark: SparkSession, tables: str, path: str = WITHDRAWN_FILE) -> DataFrame:
+    """Ingests all report lines, then takes one file back out; returns the facts."""
+    work = work_dir(spark, "withdraw")
+    raw = raw_lines(spark, tables)
+    I.upsert_lines(spark, raw, f"{work}/facts", f"{work}/rejects")
+    I.withdraw_report_file(spark, raw, path, f"{work}/facts", f"{work}/rejects")
+    return read_facts(spark, f"{work}/facts")
+
+
+def migrate_stored_table(spark: SparkSession, tables: str) -> DataFrame:
+    """Moves the stored key-value table into a new facts table; returns its rows."""
+    work = work_dir(spark, "migrate")
+    I.migrate_stored_table(spark, read_table(spark, tables, "stored_cells"), unify_reports(spark, tables),
+                           f"{work}/facts", f"{work}/set_aside")
+    return read_facts(spark, f"{work}/facts")
+
+
+def index_topic_stream(spark: SparkSession, tables: str) -> DataFrame:
+    work = work_dir(spark, "topic-index")
+    _run(S.index_topic_stream(spark, topic_stream(spark, tables), f"{work}/facts", f"{work}/rejects", f"{work}/index",
+                              f"{work}/checkpoint", available_now=True))
+    return store.read_or_empty(spark, f"{work}/index", I.DOC_TABLE_DDL, "json").select(*DOC_COLUMNS)

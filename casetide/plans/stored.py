@@ -9,6 +9,7 @@ from casetide.operators import cells as C
 from casetide.operators import facts as FX
 from casetide.operators import index as IX
 from casetide.operators import places as P
+from casetide.plans.feed_sql import UNIFY_REPORTS_SQL
 from casetide.sources.files import read_table
 
 STORED_DAY = "2025-06-01"
@@ -158,3 +159,25 @@ INDEX_VS_FACTS_DRIFT_SQL = (
     "OR i.\"DEATH\" IS DISTINCT FROM fd.\"DEATH\" OR i.\"RECOVERED\" IS DISTINCT FROM fd.\"RECOVERED\" "
     "OR i.\"ACTIVE\" IS DISTINCT FROM fd.\"ACTIVE\""
 )
+MIGRATE_STORED_TABLE_SQL = (
+    "WITH places AS (SELECT location_key, min(country) AS country, min(state) AS state, min(city) AS city FROM "
+    f"(SELECT DISTINCT location_key, country, state, city FROM ({UNIFY_REPORTS_SQL})) GROUP BY location_key HAVING count(*) = 1), "
+    "current AS (SELECT *, row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY version DESC) AS rn FROM stored_cells "
+    "WHERE family IN ('Confirmed', 'Death', 'Recovered', 'Active')), "
+    "days AS (SELECT row_key, string_split(row_key, '.') AS p, try_strptime(qualifier, '%Y-%m-%d') AS day, "
+    "try_cast(CASE WHEN regexp_full_match(trim(max(value) FILTER (WHERE family = 'Confirmed')), '[+-]?[0-9]+') "
+    "THEN trim(max(value) FILTER (WHERE family = 'Confirmed')) END AS BIGINT) AS confirmed, "
+    "try_cast(CASE WHEN regexp_full_match(trim(max(value) FILTER (WHERE family = 'Death')), '[+-]?[0-9]+') "
+    "THEN trim(max(value) FILTER (WHERE family = 'Death')) END AS BIGINT) AS deaths, "
+    "try_cast(CASE WHEN regexp_full_match(trim(max(value) FILTER (WHERE family = 'Recovered')), '[+-]?[0-9]+') "
+    "THEN trim(max(value) FILTER (WHERE family = 'Recovered')) END AS BIGINT) AS recovered, "
+    "try_cast(CASE WHEN regexp_full_match(trim(max(value) FILTER (WHERE family = 'Active')), '[+-]?[0-9]+') "
+    "THEN trim(max(value) FILTER (WHERE family = 'Active')) END AS BIGINT) AS active, "
+    "max(version) AS version FROM current WHERE rn = 1 AND regexp_full_match(qualifier, '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
+    "GROUP BY row_key, qualifier) "
+    "SELECT row_key AS location_key, coalesce(l.country, replace(p[1], '_', ' ')) AS country, "
+    "coalesce(l.state, replace(p[2], '_', ' ')) AS state, coalesce(l.city, replace(p[3], '_', ' ')) AS city, "
+    "CAST(day AS DATE) AS report_date, confirmed, deaths, recovered, active, "
+    "CAST(floor(epoch(version) / 86400) AS BIGINT) * 4294967296 AS seq "
+    "FROM days LEFT JOIN places l ON l.location_key = row_key WHERE day IS NOT NULL AND (l.location_key IS NOT NULL OR len(p) = 3)"
+)

@@ -132,3 +132,8 @@ LAND_TOPIC_MESSAGES_SQL = (
     'SELECT key, value, topic, "partition", "offset", timezone(\'UTC\', "timestamp") AS "timestamp", timestampType '
     f"FROM ({_MESSAGES})"
 )
+INDEX_TOPIC_STREAM_SQL = (
+    "SELECT strftime(report_date, '%Y-%m-%d') AS \"DATE\", replace(country, ' ', '_') AS \"COUNTRY\", "
+    "replace(state, ' ', '_') AS \"STATE\", replace(city, ' ', '_') AS \"CITY\", confirmed AS \"CONFIRMED\", "
+    f"deaths AS \"DEATH\", recovered AS \"RECOVERED\", active AS \"ACTIVE\" FROM ({INGEST_TOPIC_STREAM_SQL})"
+)

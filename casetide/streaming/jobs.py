@@ -19,6 +19,7 @@ from casetide.functions import reports as R
 from casetide.operators import analytics as A
 from casetide.operators import messages as M
 from casetide.operators import normalize as N
+from casetide.operators.facts import identified_documents
 from casetide.plans.ingest import upsert_lines
 from casetide.schemas import FACT_COLUMNS, FACTS_DDL, MESSAGE_SCHEMA, PLACE_DAY
 from casetide.sources import store
@@ -115,6 +116,25 @@ def stream_country_totals(spark: SparkSession, messages: DataFrame, facts_locati
     return _start(messages, handle, checkpoint, trigger, available_now, None)
 
 
+
+def index_topic_stream(spark: SparkSession, messages: DataFrame, facts_location: str, rejects_location: str,
+                       index_location: str, checkpoint: str, trigger: str | None = DEFAULT_TRIGGER,
+                       available_now: bool = False) -> StreamingQuery:
+    """Keeps the search index current from the topic, one document per place and day.
+
+    After each batch's facts merge, the documents of the touched report days are
+    written anew, so a correction replaces its document and a replay changes nothing.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        days = upsert_topic_batch(spark, batch, facts_location, rejects_location)
+        if days:
+            facts = store.read_partitions(spark, facts_location, TOPIC_FACTS_DDL, "report_date", days)
+            store.write_documents(identified_documents(facts), index_location)
+
+    return _start(messages, handle, checkpoint, trigger, available_now, None)
+
+
 def land_messages(spark: SparkSession, batch: DataFrame, landing_location: str) -> DataFrame:
     """Appends messages not yet landed (by topic, partition, offset); returns them."""
     return store.append_new(

@@ -7,7 +7,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ["report_lines", "topic_messages", "stored_cells", "daily_facts", "index_documents", "events"]
+TABLES = ["report_lines", "topic_messages", "stored_cells", "daily_facts", "index_documents", "place_aliases", "events"]
 
 
 def duck(tables: str) -> duckdb.DuckDBPyConnection:
