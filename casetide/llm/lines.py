@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ def _starts(wide: Column) -> Column:
 
 
 def _shingle_hash(wide: Column, start: Column) -> Column:
-    return F.xxhash64(F.substring(wide, start * 2 + 1, F.lit(2 * SHINGLE_CHARS)))
+    return F.hash(F.substring(wide, start * 2 + 1, F.lit(2 * SHINGLE_CHARS)))
 
 
 def _shingle_set(line: Column) -> Column:
@@ -35,12 +37,18 @@ def _shingle_set(line: Column) -> Column:
     return sets[0]
 
 
+def _following(band: int) -> Column:
+    """The first 16 bits of each of the next four bands, as one number."""
+    bits = [F.shiftleft(F.shiftrightunsigned(F.col("bands")[(band + k) % BANDS], 48), 64 - 16 * k) for k in range(1, 5)]
+    return reduce(Column.bitwiseOR, bits)
+
+
 def _candidates(lines: DataFrame) -> DataFrame:
     """Pairs of lines that agree in all minimum hashes of a band: each with the first and the next one under its key.
 
-    Under a key, lines are in the order of their next band, so that those which agree in both are neighbours.
+    Under a key, lines are in the order of their next bands, so that those which agree in more bands are neighbours.
     """
-    following = F.concat(F.slice("bands", 2, BANDS - 1), F.slice("bands", 1, 1))
+    following = F.array(*[_following(b) for b in range(BANDS)])
     members = Window.partitionBy("band").orderBy("following", "line_id")
     beside = lines.select("line_id", F.inline(F.arrays_zip(F.col("bands").alias("band"), following.alias("following")))).select(
         "line_id", F.array(F.lag("line_id").over(members), F.first("line_id").over(members)).alias("others"))
@@ -64,7 +72,7 @@ def dedupe_lines(docs: DataFrame, scratch: Scratch, least_similarity: float = 0.
 
     Returns the columns of ``docs`` with the new ``text``, and ``n_lines`` and
     ``n_removed``, which replace columns of these names. Lines are known by a
-    64-bit hash.
+    64-bit hash, and the shingles of two lines are compared by 32-bit ones.
     """
     texts = docs.where("doc_id is not null and text is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line"))
     lines = texts.where(F.length(F.trim("line")) > 0).select("doc_id", "place", "line", F.xxhash64("line").alias("line_id"))
