@@ -4,44 +4,48 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casetide.llm.scratch import Scratch
+from casetide.llm.word_hashes import word_hashes
 
 ANCHOR_WORDS = 8
 MULTIPLIERS = np.array([pow(0x9E3779B97F4A7C15, k, 1 << 64) for k in range(1, ANCHOR_WORDS + 1)], np.uint64)
 FILTER_BITS = 26
 
 
-@lru_cache(maxsize=300_000)
-def _word(word: bytes) -> int:
-    return xxhash.xxh64_intdigest(word)
+def _first_least(values: np.ndarray, width: int) -> np.ndarray:
+    """Where the smallest of each ``width`` values in a row is, the first one if there are several."""
+    least, places, size = values, np.arange(len(values)), 1
+    while size < width:
+        step = min(size, width - size)
+        places = np.where(least[:-step] <= least[step:], places[:-step], places[step:])
+        least = np.minimum(least[:-step], least[step:])
+        size += step
+    return places
 
 
-def runs(words: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def runs(text: bytes, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Cuts the windows of a text into runs that share an anchor.
 
     A window's anchor is the eight words in it with the smallest hash, so equal
     windows have equal anchors wherever they stand. Returns each run's first
     window, the end of its last one in words, and its anchor's hash.
     """
-    if len(words) < window:
+    hashes = word_hashes(text)
+    if len(hashes) < window:
         return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64)
-    hashes = np.fromiter(map(_word, words), np.uint64, len(words))
-    last = len(words) - ANCHOR_WORDS + 1
+    last = len(hashes) - ANCHOR_WORDS + 1
     grams = sum((hashes[k:k + last] * MULTIPLIERS[k] for k in range(ANCHOR_WORDS)), np.zeros(last, np.uint64))
     grams ^= grams >> np.uint64(29)
-    inside = np.lib.stride_tricks.sliding_window_view(grams, window - ANCHOR_WORDS + 1)
-    anchors = inside.argmin(1) + np.arange(len(inside))
+    anchors = _first_least(grams, window - ANCHOR_WORDS + 1)
     starts = np.append(0, np.flatnonzero(np.diff(anchors)) + 1)
-    return starts, np.append(starts[1:], len(inside)) - 1 + window, grams[anchors[starts]]
+    return starts, np.append(starts[1:], len(anchors)) - 1 + window, grams[anchors[starts]]
 
 
 def repeated_words(texts: list[str], counts: list[int], window: int) -> np.ndarray:
@@ -101,7 +105,7 @@ def remove_repeated_passages(docs: DataFrame, scratch: Scratch, window: int = 35
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [runs((t.as_py() or "").encode().split(), window)[2] for t in batch.column(0)]
+            found = [runs((t.as_py() or "").encode(), window)[2] for t in batch.column(0)]
             values, counts = np.unique(np.concatenate(found) if found else np.empty(0, np.uint64), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts)], names=["anchor", "n"])
 
@@ -117,10 +121,11 @@ def remove_repeated_passages(docs: DataFrame, scratch: Scratch, window: int = 35
         for batch in batches:
             rows: list[tuple] = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                words = (text.as_py() or "").encode().split()
-                starts, ends, hashes = runs(words, window)
+                encoded = (text.as_py() or "").encode()
+                starts, ends, hashes = runs(encoded, window)
                 cell = hashes & size
                 maybe = (known.value[cell >> np.uint64(6)] >> (cell & np.uint64(63)) & np.uint64(1)).astype(bool)
+                words = encoded.split() if maybe.any() else []
                 rows += [(doc_id, a, h, b" ".join(words[a:b]).decode()) for a, b, h in
                          zip(starts[maybe].tolist(), ends[maybe].tolist(), hashes[maybe].view(np.int64).tolist(), strict=True)]
             columns = zip(*rows, strict=True) if rows else [[]] * 4
