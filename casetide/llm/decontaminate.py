@@ -3,30 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casetide.llm.scratch import Scratch
+from casetide.llm.word_hashes import word_hashes
 
 # Odd multipliers that give each word of an n-gram its own weight.
 MIX = np.array([pow(0x9E3779B97F4A7C15, k, 1 << 64) for k in range(1, 33)], np.uint64)
 
 
-@lru_cache(maxsize=300_000)
-def _word(word: str) -> int:
-    """A word's hash without the punctuation around it."""
-    return xxhash.xxh64_intdigest(word.strip(".,;:!?\"'()[]{}*-").encode())
-
-
 def words_of(text: str | None) -> np.ndarray:
-    """The hashes of a text's words, in lower case."""
-    words = (text or "").lower().split()
-    return np.fromiter(map(_word, words), np.uint64, len(words))
+    """The hashes of a text's words, in lower case and without punctuation; what is only punctuation is no word."""
+    words = " ".join((text or "").lower().split())
+    return word_hashes(words.encode().translate(None, b".,;:!?\"'()[]{}*-"))
 
 
 def _grams(words: np.ndarray, size: int) -> np.ndarray:
