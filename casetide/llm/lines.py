@@ -13,12 +13,8 @@ from casetide.llm.scratch import Scratch
 SHINGLE_CHARS = 10
 BANDS, ROWS = 9, 3
 
-# Each mask gives the hashes another order; their leading bits are spread evenly.
-MASKS = [((k << 59) | (0x5851F42D4C957F2D * (2 * k + 1) & ((1 << 59) - 1))) - (1 << 64 if k >= 16 else 0) for k in range(BANDS * ROWS)]
-
-# The shingles that take part in minimum hashes start a line or follow any character but the common letters and
-# digits: about one for each word, and every one in scripts without spaces.
-SIGNED_SHINGLES = f"(?s)(?<![a-ik-pr-wyA-IK-PR-WY1-9])(?=(.{{1,{SHINGLE_CHARS}}}))"
+# Each mask gives the 32-bit hashes another order; their leading bits are spread evenly.
+MASKS = [((k << 27) | (0x2C957F2D * (2 * k + 1) & ((1 << 27) - 1))) - (1 << 32 if k >= 16 else 0) for k in range(BANDS * ROWS)]
 
 
 def _starts(wide: Column) -> Column:
@@ -61,8 +57,8 @@ def dedupe_lines(docs: DataFrame, scratch: Scratch, least_similarity: float = 0.
 
     Two lines are similar from a Jaccard similarity of ``least_similarity`` of
     their sets of ten-character shingles; groups join whatever is linked. Nine
-    bands of three minimum hashes, taken from about one shingle a word, find
-    candidates; the exact similarity of all shingles decides. Lines are what line breaks divide. Blank
+    bands of three minimum hashes over all shingles find candidates; the exact
+    similarity decides. Lines are what line breaks divide. Blank
     lines stay. A text whose lines all go becomes empty; null texts and rows
     without a ``doc_id`` stay as they are. Rows that share a ``doc_id`` must be
     equal, and are treated alike.
@@ -79,8 +75,7 @@ def dedupe_lines(docs: DataFrame, scratch: Scratch, least_similarity: float = 0.
 
     distinct = lines.groupBy("line_id").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.min("line").alias("line"))
     # The condition is always true. It keeps both uses of the distinct lines alike, so that they are shuffled once.
-    shingles = distinct.where("first is not null").select("line_id", F.explode(F.regexp_extract_all("line", F.lit(SIGNED_SHINGLES), 1)).alias("shingle"))
-    hashed = shingles.select("line_id", F.xxhash64("shingle").alias("h"))
+    hashed = distinct.where("first is not null").select("line_id", F.explode(_shingle_set(F.col("line"))).alias("h"))
     least = hashed.groupBy("line_id").agg(*[F.min(F.col("h").bitwiseXOR(F.lit(m))).alias(f"m{k}") for k, m in enumerate(MASKS)])
     bands = F.array(*[F.xxhash64(F.lit(b), *[f"m{b * ROWS + r}" for r in range(ROWS)]) for b in range(BANDS)])
     known = scratch.store(distinct.join(least.select("line_id", bands.alias("bands")), "line_id"), "lines")

@@ -136,6 +136,14 @@ def test_lines_keep_one_of_each_group(spark, files):
     assert [got[k].n_removed for k in range(7)] == [0, 2, 1, 0, 0, 0, 2]
 
 
+def test_short_lines_that_differ_at_the_end_are_compared(spark, files):
+    rng = random.Random(12)
+    made = [f"{' '.join(''.join(rng.choices('abcdefghij', k=6)) for _ in range(4))} 2023" for _ in range(100)]
+    made += [t[:-1] + "4" for t in made]
+    got = {r.doc_id: r.n_removed for r in lines.dedupe_lines(docs_table(spark, made), files).collect()}
+    assert [got[k] for k in range(200)] == [0] * 100 + [1] * 100
+
+
 def test_leaks_are_found_exact_and_edited(spark, files):
     rng = random.Random(8)
     items = [words(rng, 40, 5000) for _ in range(5)]
