@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +11,9 @@ from casetide.llm.scratch import Scratch
 SHINGLE_CHARS = 10
 BANDS, ROWS = 9, 3
 
+# Up to this many lines under a band's key are compared each with all others.
+MOST_COMPARED = 16
+
 # Each mask gives the 32-bit hashes another order; their leading bits are spread evenly.
 MASKS = [((k << 27) | (0x2C957F2D * (2 * k + 1) & ((1 << 27) - 1))) - (1 << 32 if k >= 16 else 0) for k in range(BANDS * ROWS)]
 
@@ -33,23 +34,63 @@ def _shingle_set(line: Column) -> Column:
     return sets[0]
 
 
-def _following(band: int) -> Column:
-    """The first 16 bits of each of the next four bands, as one number."""
-    bits = [F.shiftleft(F.shiftrightunsigned(F.col("bands")[(band + k) % BANDS], 48), 64 - 16 * k) for k in range(1, 5)]
-    return reduce(Column.bitwiseOR, bits)
+def _candidates(lines: DataFrame) -> DataFrame:
+    """Pairs of lines that agree in all minimum hashes of a band: under crowded keys each with the first line, else all."""
+    key = Window.partitionBy("band")
+    members = key.orderBy("line_id")
+    before = F.collect_list("line_id").over(members.rowsBetween(1 - MOST_COMPARED, -1))
+    beside = lines.select("line_id", F.explode("bands").alias("band")).select(
+        "line_id", F.first("line_id").over(members).alias("first"), before.alias("before"), F.count("*").over(key).alias("n"))
+    near = beside.select("line_id", F.explode(F.when(F.col("n") <= MOST_COMPARED, F.col("before")).otherwise(F.array("first"))).alias("other"))
+    return near.where("other <> line_id").select(F.col("line_id").alias("a"), F.col("other").alias("b")).distinct()
 
 
-def _candidates(lines: DataFrame) -> DataFrame:
-    """Pairs of lines that agree in all minimum hashes of a band: each with the first and the next one under its key.
+def _unsettled(lines: DataFrame) -> DataFrame:
+    """The lines under crowded keys whose lines are not all in one component yet."""
+    entries = lines.select("line_id", "component", F.explode("bands").alias("band"))
+    mixed = (entries.groupBy("band").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+             .where((F.col("n") > MOST_COMPARED) & (F.col("low") < F.col("high"))).select("band"))
+    return lines.join(entries.join(mixed, "band").select("line_id").distinct(), "line_id").select("line_id", "component", "line")
 
-    Under a key, lines are in the order of their next bands, so that those which agree in more bands are neighbours.
+
+def _across_components(lines: DataFrame, scratch: Scratch, least_similarity: float) -> DataFrame:
+    """Pairs of lines from different components, among them every pair that is similar.
+
+    With the shingles of each line in one order, the rarest first, two similar
+    lines share one of their first few. The shorter line needs fewer of them than
+    the longer one, so what a template gives to all its lines seldom counts.
     """
-    following = F.array(*[_following(b) for b in range(BANDS)])
-    members = Window.partitionBy("band").orderBy("following", "line_id")
-    beside = lines.select("line_id", F.inline(F.arrays_zip(F.col("bands").alias("band"), following.alias("following")))).select(
-        "line_id", F.array(F.lag("line_id").over(members), F.first("line_id").over(members)).alias("others"))
-    near = beside.select("line_id", F.explode("others").alias("other"))
-    return near.where("other <> line_id").select(F.col("line_id").alias("a"), F.col("other").alias("b")).distinct()
+    shingles = lines.select("line_id", "component", F.explode(_shingle_set(F.col("line"))).alias("shingle"))
+    ordered = (shingles.join(shingles.groupBy("shingle").agg(F.count("*").alias("n")), "shingle")
+               .groupBy("line_id", "component").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("ordered"))
+               .withColumn("size", F.size("ordered")))
+
+    def first_ones(share: float) -> Column:
+        return F.col("size") - F.ceil(F.col("size") * share - 1e-6).cast("int") + 1
+
+    longer = (ordered.select("line_id", "component", "size", first_ones(2 * least_similarity / (1 + least_similarity)).alias("few"),
+                             F.posexplode(F.slice("ordered", F.lit(1), first_ones(least_similarity))).alias("at", "entry"))
+              .select("line_id", "component", "size", (F.col("at") < F.col("few")).alias("early"), F.col("entry.shingle").alias("shingle")))
+    # Lines of a shingle's largest component are only compared with those outside it.
+    counts = longer.groupBy("shingle", "component").agg(F.count("*").alias("n"))
+    largest = counts.groupBy("shingle").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("n")).where("n > 1")
+    longer = scratch.store(longer.join(largest.drop("n"), "shingle").withColumn("inside", F.col("component") == F.col("largest")).drop("largest"), "rarest")
+    shorter = longer.where("early").select("shingle", F.col("line_id").alias("a"), F.col("component").alias("own"), F.col("size").alias("length"), F.col("inside").alias("within"))
+    fits = (F.col("own") != F.col("component")) & (F.col("length") <= F.col("size")) & (F.col("length") >= F.col("size") * least_similarity - 1e-6)
+    pairs = shorter.where("not within").join(longer, "shingle").where(fits).select("a", F.col("line_id").alias("b"))
+    others = shorter.where("within").join(longer.where("not inside"), "shingle").where(fits).select("a", F.col("line_id").alias("b"))
+    return pairs.union(others).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+
+
+def _similar(pairs: DataFrame, lines: DataFrame, least_similarity: float, most_sent_rows: int) -> DataFrame:
+    """Those of the pairs whose sets of shingles are similar enough."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
+    if pairs.count() <= most_sent_rows:
+        wanted = F.broadcast(wanted)
+    sets = lines.join(wanted, "line_id").select("line_id", _shingle_set(F.col("line")).alias("shingles"))
+    both = (pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
+            .select("a", "b", F.size(F.array_intersect("left", "right")).alias("shared"), (F.size("left") + F.size("right")).alias("total")))
+    return both.where(F.col("shared") >= least_similarity * (F.col("total") - F.col("shared"))).select("a", "b")
 
 
 def dedupe_lines(docs: DataFrame, scratch: Scratch, least_similarity: float = 0.8, most_sent_rows: int = 2_000_000) -> DataFrame:
@@ -58,8 +99,9 @@ def dedupe_lines(docs: DataFrame, scratch: Scratch, least_similarity: float = 0.
     Two lines are similar from a Jaccard similarity of ``least_similarity`` of
     their sets of ten-character shingles; groups join whatever is linked. Nine
     bands of three minimum hashes over all shingles find candidates; the exact
-    similarity decides. Lines are what line breaks divide. Blank
-    lines stay. A text whose lines all go becomes empty; null texts and rows
+    similarity decides. Where many lines share a band's key, those that their
+    first line does not join are compared by their rarest shingles, which misses
+    none. Lines are what line breaks divide. Blank lines stay. A text whose lines all go becomes empty; null texts and rows
     without a ``doc_id`` stay as they are. Rows that share a ``doc_id`` must be
     equal, and are treated alike.
 
@@ -81,15 +123,15 @@ def dedupe_lines(docs: DataFrame, scratch: Scratch, least_similarity: float = 0.
     known = scratch.store(distinct.join(least.select("line_id", bands.alias("bands")), "line_id"), "lines")
 
     pairs = scratch.store(_candidates(known), "pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
-    if pairs.count() <= most_sent_rows:
-        wanted = F.broadcast(wanted)
-    sets = known.join(wanted, "line_id").select("line_id", _shingle_set(F.col("line")).alias("shingles"))
-    both = (pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
-            .select("a", "b", F.size(F.array_intersect("left", "right")).alias("shared"), (F.size("left") + F.size("right")).alias("total")))
-    links = both.where(F.col("shared") >= least_similarity * (F.col("total") - F.col("shared"))).select("a", "b")
-
-    groups = connected_components(links, scratch).withColumnRenamed("node", "line_id")
+    groups = connected_components(_similar(pairs, known, least_similarity, most_sent_rows), scratch)
+    labelled = known.join(groups.withColumnRenamed("node", "line_id"), "line_id", "left").withColumn("component", F.coalesce("component", "line_id"))
+    unsettled = scratch.store(_unsettled(labelled), "unsettled")
+    if not unsettled.isEmpty():
+        across = scratch.store(_across_components(unsettled, scratch, least_similarity), "across")
+        links = _similar(across, unsettled, least_similarity, most_sent_rows)
+        groups = connected_components(links.union(groups.select("node", "component")), scratch)
+
+    groups = groups.withColumnRenamed("node", "line_id")
     grouped = known.select("line_id", "first").join(groups, "line_id", "left").withColumn("component", F.coalesce("component", "line_id"))
     keepers = grouped.groupBy("component").agg(F.min("first").alias("kept"))
     kept = grouped.join(keepers, "component").where("first = kept").select("line_id", "first")

@@ -136,6 +136,12 @@ def test_lines_keep_one_of_each_group(spark, files):
     assert [got[k].n_removed for k in range(7)] == [0, 2, 1, 0, 0, 0, 2]
 
 
+def line_groups(made):
+    """Each line's group, by comparing all pairs."""
+    sets = [{t[k:k + 10] for k in range(max(1, len(t) - 9))} for t in made]
+    return components(len(made), lambda a, b: len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]))
+
+
 def test_short_lines_that_differ_at_the_end_are_compared(spark, files):
     rng = random.Random(12)
     made = [f"{' '.join(''.join(rng.choices('abcdefghij', k=6)) for _ in range(4))} 2023" for _ in range(100)]
@@ -144,6 +150,17 @@ def test_short_lines_that_differ_at_the_end_are_compared(spark, files):
     assert [got[k] for k in range(200)] == [0] * 100 + [1] * 100
 
 
+def test_lines_of_one_template_equal_brute_force(spark, files):
+    rng = random.Random(13)
+    start = "This page was last changed by a member of the team on the day that is given here: "
+    made = [start + "".join(rng.choices("abcdefghijklmnop", k=30)) for _ in range(300)]
+    made += [t[:-n] + "".join(rng.choices("qrstuvw", k=n)) for t, n in zip(made, [*range(3, 13)] * 30, strict=True)]
+    want = line_groups(made)
+    got = {r.doc_id: r.n_removed for r in lines.dedupe_lines(docs_table(spark, made), files).collect()}
+    assert 100 < len(set(want)) < 500
+    assert [got[k] for k in range(600)] == [int(want[k] != k) for k in range(600)]
+
+
 def test_leaks_are_found_exact_and_edited(spark, files):
     rng = random.Random(8)
     items = [words(rng, 40, 5000) for _ in range(5)]
