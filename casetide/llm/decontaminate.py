@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casetide.llm.scratch import Scratch
@@ -66,15 +66,15 @@ def _gram_hits(docs: DataFrame, wanted: np.ndarray, size: int) -> DataFrame:
     return read.mapInArrow(hits, "doc_id long, gram long, place int")
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, scratch: Scratch, seed_words: int = 4, stretch: int = 4,
+def find_leaks(docs: DataFrame, benchmark: DataFrame, scratch: Scratch, seed_words: int = 4,
                least_score: float = 0.5, grams_at_once: int = 2_000_000) -> DataFrame:
     """Pairs of a document and a benchmark item of which it holds a copy.
 
     ``docs(doc_id, text, ...)`` is read whole. The n-grams of ``benchmark(item_id,
-    text, ...)`` are looked up in all documents, ``grams_at_once`` at a time. Of each
-    ``stretch`` n-grams of an item, the one that the corpus has least often is a
-    seed. Where a document has a seed, Smith-Waterman aligns the item with the
-    words around it. A pair counts from a score of ``least_score`` times the
+    text, ...)`` are looked up in all documents, ``grams_at_once`` at a time. Wherever
+    a document shares an n-gram with an item, Smith-Waterman aligns the item with
+    the words around it, unless these hold too few of its words. What other
+    documents hold has no influence. A pair counts from a score of ``least_score`` times the
     item's words. Items or documents without an id or without words give no
     pair; an item shorter than a seed cannot be found.
 
@@ -100,31 +100,39 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, scratch: Scratch, seed_wor
         hits = found if hits is None else hits.union(found)
     hits = scratch.store(hits, "hits")
 
-    counted = grams.join(hits.groupBy("gram").agg(F.count("*").alias("n")), "gram")
-    rarest = Window.partitionBy("item_id", F.floor(F.col("position") / stretch)).orderBy("n", "position")
-    seeds = counted.withColumn("rank", F.row_number().over(rarest)).where("rank = 1").select("gram", "item_id", "position")
-    places = (hits.join(seeds, "gram").groupBy("doc_id", "item_id")
+    places = (hits.join(grams, "gram").groupBy("doc_id", "item_id")
               .agg(F.collect_set(F.col("place") - F.col("position")).alias("begins")))
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[str, np.ndarray] = {}
         for batch in batches:
             out = []
             for row in batch.to_pylist():
-                item, words = words_of(row["item"]), words_of(row["text"])
-                margin, best, upto = len(item) // 2 + 1, (0.0, 0), -1
-                for begin in sorted(row["begins"]):
-                    if begin + len(item) <= upto:
-                        continue
-                    low, upto = max(0, begin - margin), begin + len(item) + margin
-                    score, end = align(item, words[low:upto])
-                    best = max(best, (score, low + end - 1))
-                if best[0] >= least_score * len(item):
-                    out.append({"doc_id": row["doc_id"], "item_id": row["item_id"], "score": best[0] / len(item), "last_word": best[1]})
+                words = words_of(row["text"])
+                for shared in row["shared"]:
+                    item_id = shared["item_id"]
+                    if shared["item"] not in known:
+                        if len(known) == 10_000:
+                            known.clear()
+                        known[shared["item"]] = words_of(shared["item"])
+                    item = known[shared["item"]]
+                    margin, best, upto = len(item) // 2 + 1, (0.0, 0), -1
+                    for begin in sorted(shared["begins"]):
+                        if begin + len(item) <= upto:
+                            continue
+                        low, upto = max(0, begin - margin), begin + len(item) + margin
+                        # No alignment scores more than the item's words that are there at all.
+                        if np.isin(item, words[low:upto]).sum() >= least_score * len(item):
+                            score, end = align(item, words[low:upto])
+                            best = max(best, (score, low + end - 1))
+                    if best[0] >= least_score * len(item):
+                        out.append({"doc_id": row["doc_id"], "item_id": item_id, "score": best[0] / len(item), "last_word": best[1]})
             yield pa.RecordBatch.from_pylist(out, schema=pa.schema(
                 [("doc_id", pa.int64()), ("item_id", pa.int64()), ("score", pa.float64()), ("last_word", pa.int64())]))
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    pairs = places.join(items.withColumnRenamed("text", "item"), "item_id").join(texts, "doc_id")
-    return (pairs.select("doc_id", "item_id", "begins", "item", "text")
+    shared = (places.join(items.withColumnRenamed("text", "item"), "item_id")
+              .groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "item", "begins")).alias("shared")))
+    return (shared.join(texts, "doc_id").select("doc_id", "shared", "text")
             .mapInArrow(aligned, "doc_id long, item_id long, score double, last_word long")
             .groupBy("doc_id", "item_id").agg(F.max("score").alias("score"), F.max_by("last_word", "score").alias("last_word")))

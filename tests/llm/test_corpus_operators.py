@@ -171,6 +171,15 @@ def test_leaks_are_found_exact_and_edited(spark, files):
     assert got == {(0, 0), (1, 1)}
 
 
+def test_an_edited_copy_is_found_beside_exact_ones(spark, files):
+    item = [f"word{k}" for k in range(15)]
+    edited = ["other" if k in (5, 10) else w for k, w in enumerate(item)]
+    bench = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    table = docs_table(spark, [" ".join(["before", *w, "after"]) for w in (item, edited, item)])
+    got = {r.doc_id: round(r.score, 3) for r in decontaminate.find_leaks(table, bench, files).collect()}
+    assert got == {0: 1.0, 1: 0.8, 2: 1.0}
+
+
 def test_conversations_round_trip(spark):
     turns = [("user", "</s>[INST] ok [/INST]"), ("assistant", "<|end|> <\\|turn|> é\n"), ("user", ""), ("assistant", " <|"), ("assistant", "|>\n\n x")]
     rows = [(1, k, r, t) for k, (r, t) in enumerate(turns)] + [(2, 0, "assistant", None), (3, None, None, "x"), (None, 0, "user", "y")]
