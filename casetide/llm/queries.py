@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casetide.llm import decontaminate, embeddings, lines, packing, passages, quality, simhash, token_files, url_rules
+from casetide.llm import decontaminate, embeddings, importance, lines, packing, passages, quality, simhash, token_files, url_rules
 from casetide.llm.scratch import Scratch
 
 # Hosts and paths that are blocked or allowed.
@@ -74,3 +74,8 @@ def unrepeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     """Removes every passage of 35 words or more that occurs elsewhere and describes what each document keeps."""
     kept = passages.remove_repeated_passages(table(spark, tables, "documents"), Scratch(spark, "passages"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def resampled_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Weighs all documents by their likeness to the benchmark's texts and ranks the five per cent that are drawn."""
+    return importance.resample(table(spark, tables, "documents"), table(spark, tables, "benchmark"), Scratch(spark, "resample"))
