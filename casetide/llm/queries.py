@@ -7,7 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casetide.llm import decontaminate, embeddings, importance, lines, packing, passages, quality, simhash, token_files, url_rules
+from casetide.llm import (
+    byte_repeats,
+    decontaminate,
+    embeddings,
+    importance,
+    lines,
+    packing,
+    passages,
+    quality,
+    simhash,
+    token_files,
+    url_rules,
+)
 from casetide.llm.scratch import Scratch
 
 # Hosts and paths that are blocked or allowed.
@@ -79,3 +91,9 @@ def unrepeated_passages(spark: SparkSession, tables: str) -> DataFrame:
 def resampled_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Weighs all documents by their likeness to the benchmark's texts and ranks the five per cent that are drawn."""
     return importance.resample(table(spark, tables, "documents"), table(spark, tables, "benchmark"), Scratch(spark, "resample"))
+
+
+def unrepeated_bytes(spark: SparkSession, tables: str) -> DataFrame:
+    """Removes every string of 100 bytes that an earlier place already had and describes what each document keeps."""
+    kept = byte_repeats.remove_repeats(table(spark, tables, "documents"), Scratch(spark, "bytes"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
