@@ -19,6 +19,9 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 STEP = np.uint64(0xC2B2AE3D27D4EB4F)
 LAST_ID = (1 << 63) - 1
 
+# Texts are hashed in parts of at most so many bytes.
+PLACES = 1 << 24
+
 # Keeps places of neighbouring documents apart; times a place in a text it fits a long.
 SPREAD = 0x9E3779B1
 
@@ -28,48 +31,56 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ x >> np.uint64(29)
 
 
-def _first_least(values: np.ndarray, width: int) -> np.ndarray:
-    """Where the smallest of each ``width`` values in a row is, the first one if there are several."""
-    least, places, size = values, np.arange(len(values)), 1
+def _least_of_each(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of each ``width`` values in a row."""
+    size = 1
     while size < width:
         step = min(size, width - size)
-        places = np.where(least[:-step] <= least[step:], places[:-step], places[step:])
-        least = np.minimum(least[:-step], least[step:])
+        values = np.minimum(values[:-step], values[step:])
         size += step
-    return places
+    return values
 
 
-def runs(text: bytes, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def runs(text: bytes, window: int, name_runs: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Cuts the windows of a text into runs that share an anchor.
 
     A window's anchor is the piece of a quarter to half its length in it that has the smallest hash,
     so equal windows have equal anchors wherever they stand. Returns each run's
-    first window, its number of windows, its anchor's hash and a hash of all its bytes.
+    first window, its number of windows, its anchor's hash and, if ``name_runs``, a hash of all its bytes.
     """
     if len(text) < window:
         return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.uint64)
+    if len(text) > PLACES:
+        half = len(text) // 2
+        left, right = runs(text[:half + window - 1], window, name_runs), runs(text[half:], window, name_runs)
+        return np.append(left[0], right[0] + half), *(np.append(a, b) for a, b in zip(left[1:], right[1:], strict=True))
     size, hashes = 1, np.frombuffer(text, np.uint8).astype(np.uint64) + np.uint64(1)
-    while size <= window // 2:
-        pieces, gram, hashes = hashes, size, _mixed(hashes[:-size] * STEP + hashes[size:])
+    while 2 * size <= window // 2:
+        hashes = _mixed(hashes[:-size] * STEP + hashes[size:])
         size *= 2
-    anchors = _first_least(pieces, window - gram + 1)
-    starts = np.append(0, np.flatnonzero(np.diff(anchors)) + 1)
-    counts = np.diff(np.append(starts, len(anchors)))
-    # Four pieces of twice the anchor's length cover the longest run.
-    room = counts + window - 1 - size
+    # A hash's leading bits and its place in one number: the least one tells both.
+    placed = hashes & ~np.uint64(PLACES - 1) | np.arange(len(hashes), dtype=np.uint64)
+    least = _least_of_each(placed, window - size + 1)
+    starts = np.append(0, np.flatnonzero(least[1:] != least[:-1]) + 1)
+    counts = np.diff(np.append(starts, len(least)))
+    anchors = hashes[least[starts] & np.uint64(PLACES - 1)]
     whole = counts.astype(np.uint64)
-    for k in range(4):
-        whole = _mixed(whole * STEP + hashes[starts + room * k // 3])
-    return starts, counts, pieces[anchors[starts]], whole
+    if name_runs:
+        # Four pieces of twice the anchor's length cover the longest run.
+        pieces = _mixed(hashes[:-size] * STEP + hashes[size:])
+        room = counts + window - 1 - 2 * size
+        for k in range(4):
+            whole = _mixed(whole * STEP + pieces[starts + room * k // 3])
+    return starts, counts, anchors, whole
 
 
-def _over_texts(texts: DataFrame, window: int, rows: Callable[..., list[np.ndarray]], schema: str) -> DataFrame:
+def _over_texts(texts: DataFrame, window: int, rows: Callable[..., list[np.ndarray]], schema: str, name_runs: bool = False) -> DataFrame:
     """What ``rows(doc, text, *runs)`` gives for all texts, as a table."""
     names = [c.split()[0] for c in schema.split(", ")]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [rows(doc, data, *runs(data, window)) for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True)
+            found = [rows(doc, data, *runs(data, window, name_runs)) for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True)
                      if len(data := (text.as_py() or "").encode()) >= window]
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found, strict=True)], names=names)
@@ -129,7 +140,7 @@ def remove_repeats(docs: DataFrame, scratch: Scratch, window: int = 100, shard_r
         at = repeated.may_have(anchor)
         return [np.full(at.sum(), doc), starts[at].astype(np.int32), counts[at].astype(np.int32), anchor[at].view(np.int64), run[at].view(np.int64)]
 
-    found = scratch.store(_over_texts(texts.select("doc", "text"), window, candidates, "doc long, start int, n int, anchor long, run long"), "runs")
+    found = scratch.store(_over_texts(texts.select("doc", "text"), window, candidates, "doc long, start int, n int, anchor long, run long", name_runs=True), "runs")
     firsts = scratch.store(found.groupBy("anchor", "run").agg(F.min(F.struct("doc", "start", "n")).alias("first"), F.count("*").alias("times"))
                            .select("anchor", "run", "first.*", "times"), "firsts")
     mixed = firsts.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
