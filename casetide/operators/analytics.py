@@ -18,9 +18,18 @@ from casetide.operators.facts import latest_by
 from casetide.schemas import COUNTS, PLACE, PLACE_DAY
 
 
-def _sum_or_null(c: str) -> F.Column:
+# Counts may be any 64-bit numbers, so their sums are taken as decimals.
+EXACT = "decimal(20,0)"
+
+
+def _exact_sum(c: str) -> F.Column:
     # sum() skips NULLs and is NULL only when every value is NULL.
-    return F.sum(c).alias(c)
+    return F.sum(F.col(c).cast(EXACT))
+
+
+def _sum_or_null(c: str) -> F.Column:
+    # A sum that no 64-bit number can hold is NULL.
+    return _exact_sum(c).try_cast("bigint").alias(c)
 
 
 def country_daily_totals(facts: DataFrame) -> DataFrame:
@@ -39,12 +48,29 @@ def global_daily_totals(facts: DataFrame) -> DataFrame:
     )
 
 
+def totals_by_level(facts: DataFrame) -> DataFrame:
+    """Each day's totals of the world, every country, every state and every place, from one pass over the facts.
+
+    ``country``, ``state`` and ``city`` name the group and are NULL on the levels that do
+    not use them; '' is a name like any other. Sums are exact, whatever their size.
+    """
+    groups = [["report_date", *PLACE[:n]] for n in range(4)]
+    level = F.grouping_id("report_date", *PLACE)
+    names = F.when(level == 0, "place").when(level == 1, "state").when(level == 3, "country").otherwise("world")
+    summed = facts.groupingSets(groups, "report_date", *PLACE).agg(
+        names.alias("level"), F.count("*").alias("places"), *[_exact_sum(c).cast("decimal(38,0)").alias(c) for c in COUNTS])
+    return summed.select("report_date", "level", *PLACE, "places", *COUNTS)
+
+
 def _place_window() -> Window:
     return Window.partitionBy(*PLACE).orderBy("report_date")
 
 
 def daily_new_counts(facts: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Increase of each count since the place's previous report day (may be negative); ``keep`` names more columns to return."""
+    """Increase of each count since the place's previous report day; ``keep`` names more columns to return.
+
+    It may be negative, and is NULL where no 64-bit number can hold it.
+    """
     w = _place_window()
     prev = {c: F.lag(c).over(w) for c in ("confirmed", "deaths", "recovered")}
     prev_date = F.lag("report_date").over(w)
@@ -53,7 +79,7 @@ def daily_new_counts(facts: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         "report_date",
         prev_date.alias("prev_date"),
         F.datediff("report_date", prev_date).alias("gap_days"),
-        *[(F.col(c) - prev[c]).alias("new_" + c) for c in ("confirmed", "deaths", "recovered")],
+        *[F.try_subtract(F.col(c), prev[c]).alias("new_" + c) for c in ("confirmed", "deaths", "recovered")],
         prev["confirmed"].alias("prev_confirmed"),
         F.col("confirmed"),
         *keep,
@@ -63,9 +89,9 @@ def daily_new_counts(facts: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 def downward_revisions(facts: DataFrame) -> DataFrame:
     """Place-days whose confirmed count fell below the previous report day's."""
     new = daily_new_counts(facts)
-    return new.where(F.col("new_confirmed") < 0).select(
+    return new.where(F.col("confirmed") < F.col("prev_confirmed")).select(
         *PLACE, "report_date", "prev_date", "prev_confirmed", "confirmed",
-        (-F.col("new_confirmed")).alias("drop"),
+        F.try_subtract("prev_confirmed", "confirmed").alias("drop"),
     )
 
 
@@ -88,10 +114,9 @@ def country_known_totals(facts: DataFrame) -> DataFrame:
     w = _place_window()
     upto = w.rowsBetween(Window.unboundedPreceding, 0)
     known = facts.select("*", *[F.last(c, ignorenulls=True).over(upto).alias("_" + c) for c in counts])
-    exact = "decimal(20,0)"
     changes = known.select(
         "country", F.col("report_date").alias("day"), F.lag("report_date").over(w).isNull().alias("first"),
-        *[(F.col("_" + c).cast(exact) - F.coalesce(F.lag("_" + c).over(w), F.lit(0)).cast(exact)).alias(c) for c in counts],
+        *[(F.col("_" + c).cast(EXACT) - F.coalesce(F.lag("_" + c).over(w), F.lit(0)).cast(EXACT)).alias(c) for c in counts],
         *[(F.col("_" + c).isNotNull() & F.lag("_" + c).over(w).isNull()).alias("first_" + c) for c in counts],
     )
     daily = changes.groupBy("country", "day").agg(
@@ -119,7 +144,7 @@ def rolling_new_confirmed_7d(facts: DataFrame) -> DataFrame:
     daily = (
         daily_new_counts(facts)
         .groupBy("country", F.col("report_date").alias("day"))
-        .agg(F.coalesce(F.sum("new_confirmed"), F.lit(0)).cast("bigint").alias("new_sum_1d"))
+        .agg(F.coalesce(_exact_sum("new_confirmed"), F.lit(0)).alias("new_sum_1d"))
     )
     w = Window.partitionBy("country").orderBy("day")
     filled = each_day(daily, "country").select(
@@ -127,8 +152,8 @@ def rolling_new_confirmed_7d(facts: DataFrame) -> DataFrame:
     ).withColumnRenamed("each", "day")
     w = w.rowsBetween(-6, 0)
     return filled.select(
-        "country", "day", "new_sum_1d",
-        F.sum("new_sum_1d").over(w).cast("bigint").alias("new_sum_7d"),
+        "country", "day", F.col("new_sum_1d").try_cast("bigint").alias("new_sum_1d"),
+        F.sum("new_sum_1d").over(w).try_cast("bigint").alias("new_sum_7d"),
     ).withColumn("avg_7d", F.col("new_sum_7d") / F.lit(7.0))
 
 
@@ -199,7 +224,7 @@ def doubling_time(facts: DataFrame) -> DataFrame:
             F.col("_last").isNotNull()
             & (F.col("report_date") < F.col("_last.report_date"))
             & F.col("confirmed").isNotNull()
-            & (F.col("confirmed") * 2 <= F.col("_last.confirmed"))
+            & (F.col("confirmed") <= F.expr("_last.confirmed div 2"))
         )
         .groupBy(*PLACE, "_last")
         .agg(F.max("report_date").alias("ref_date"))
@@ -264,11 +289,12 @@ def country_rank_changes(totals: DataFrame) -> DataFrame:
 
 def active_mismatch(facts: DataFrame) -> DataFrame:
     """Facts whose active differs from confirmed - deaths - recovered (NULL as 0)."""
-    expected = F.col("confirmed") - F.coalesce("deaths", F.lit(0)) - F.coalesce("recovered", F.lit(0))
+    confirmed, deaths, recovered, active = (F.col(c).cast(EXACT) for c in COUNTS)
+    expected = confirmed - F.coalesce(deaths, F.lit(0)) - F.coalesce(recovered, F.lit(0))
     return facts.where(
-        F.col("active").isNotNull() & F.col("confirmed").isNotNull() & (F.col("active") != expected)
+        F.col("active").isNotNull() & F.col("confirmed").isNotNull() & (active != expected)
     ).select(
-        *PLACE_DAY, "active", expected.alias("expected"), (F.col("active") - expected).alias("diff")
+        *PLACE_DAY, "active", expected.try_cast("bigint").alias("expected"), (active - expected).try_cast("bigint").alias("diff")
     )
 
 

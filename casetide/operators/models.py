@@ -195,3 +195,55 @@ def anomalous_reports(facts: DataFrame, z_limit: float = 4.0, history: int = 7)
     return scored.select(*PLACE, "report_date", "confirmed", "new_confirmed", rule.alias("rule")).where(
         F.col("rule").isNotNull()
     )
+
+
+def cheapest_cut(x: np.ndarray, y: np.ndarray, least_points: int = 7, segment_cost: float = 1.0) -> tuple[float, list[int]]:
+    """Cuts a series into segments with a straight line each, and returns the cost and where the segments start.
+
+    The cost is the squared distance of all points from their lines plus ``segment_cost``
+    for each segment. Segments have ``least_points`` points; a series too short for two is one.
+    """
+    n = len(x)
+    x, y = x - x.mean(), y - y.mean()
+    sums = np.concatenate([np.zeros((5, 1)), np.cumsum([x, y, x * x, x * y, y * y], axis=1)], axis=1)
+
+    def distances(starts: np.ndarray, end: int) -> np.ndarray:
+        sx, sy, sxx, sxy, syy = sums[:, [end]] - sums[:, starts]
+        m = end - starts
+        across, along = sxy - sx * sy / m, sxx - sx * sx / m
+        return np.maximum(syy - sy * sy / m - across**2 / along, 0)
+
+    best, last = np.full(n + 1, np.inf), np.zeros(n + 1, np.int64)
+    best[0] = 0
+    for end in range(min(n, least_points), n + 1):
+        starts = np.append(0, np.arange(least_points, end - least_points + 1))
+        costs = best[starts] + distances(starts, end) + segment_cost
+        last[end], best[end] = starts[costs.argmin()], costs.min()
+    cut = [int(last[n])]
+    while cut[0]:
+        cut.insert(0, int(last[cut[0]]))
+    return float(best[n]), cut
+
+
+def growth_breaks(facts: DataFrame, least_points: int = 7) -> DataFrame:
+    """The days on which the growth of each place's confirmed count changed pace.
+
+    The logarithm of the count is cut into straight segments at the least cost
+    (``cheapest_cut``). ``rates`` are their slopes per day; each segment but the first starts on one of the
+    ``breaks``. Days without a count above 0 are left out, and so are places with fewer than two others.
+    A group is one place's days, bounded by the calendar.
+    """
+    def cut(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("x")
+        x, y = group["x"].to_numpy(np.float64), group["y"].to_numpy()
+        if len(x) < 2:
+            return pd.DataFrame(columns=[*PLACE, "points", "cost", "breaks", "rates"], dtype=object)
+        cost, starts = cheapest_cut(x, y, least_points)
+        rates = [float(np.polyfit(x[a:b] - x[a], y[a:b], 1)[0]) for a, b in zip(starts, [*starts[1:], len(x)], strict=True)]
+        days = [int(x[a]) for a in starts[1:]]
+        return pd.DataFrame([[*group[PLACE].iloc[0], len(x), cost, days, rates]], columns=[*PLACE, "points", "cost", "breaks", "rates"])
+
+    points = facts.where("confirmed > 0").select(*PLACE, F.unix_date("report_date").alias("x"), F.log(F.col("confirmed").cast("double")).alias("y"))
+    found = points.groupBy(*PLACE).applyInPandas(
+        cut, "country string, state string, city string, points int, cost double, breaks array<int>, rates array<double>")
+    return found.withColumn("breaks", F.transform("breaks", F.date_from_unix_date))

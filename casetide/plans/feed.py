@@ -195,6 +195,16 @@ def country_known_totals(spark: SparkSession, tables: str) -> DataFrame:
     return A.country_known_totals(facts(spark, tables))
 
 
+def totals_by_level(spark: SparkSession, tables: str) -> DataFrame:
+    """Each day's totals of the world, every country, every state and every place."""
+    return A.totals_by_level(facts(spark, tables))
+
+
+def growth_breaks(spark: SparkSession, tables: str) -> DataFrame:
+    """The days on which the growth of each place's confirmed count changed pace."""
+    return M.growth_breaks(facts(spark, tables))
+
+
 def forecast_confirmed_7d(spark: SparkSession, tables: str) -> DataFrame:
     return M.forecast_confirmed_7d(country_known_totals(spark, tables))
 

@@ -388,3 +388,9 @@ REPORT_REVISION_HISTORY_SQL = (
     + f" AS same FROM ({UNIFY_REPORTS_SQL}) WINDOW v AS (PARTITION BY country, state, city, report_date ORDER BY seq, path)) "
     "WHERE n = 1 OR NOT same WINDOW w AS (PARTITION BY country, state, city, report_date ORDER BY seq, path)"
 )
+
+TOTALS_BY_LEVEL_SQL = _with(
+    "SELECT report_date, CASE GROUPING(country, state, city) WHEN 0 THEN 'place' WHEN 1 THEN 'state' WHEN 3 THEN 'country' ELSE 'world' END AS level, "
+    "country, state, city, count(*) AS places, sum(confirmed) AS confirmed, sum(deaths) AS deaths, sum(recovered) AS recovered, sum(active) AS active "
+    "FROM facts GROUP BY GROUPING SETS ((report_date), (report_date, country), (report_date, country, state), (report_date, country, state, city))"
+)

@@ -39,24 +39,24 @@ def upsert_lines(
 ) -> list:
     """Parses a batch of raw file lines and merges it into facts and rejects.
 
-    Each table parses the lines for itself, so nothing as large as the feed is
-    kept. A line that comes again replaces what was stored for it: its facts on
+    The batch is parsed once and written to the working folder, where both merges read
+    it. A line that comes again replaces what was stored for it: its facts on
     equal order, and its reject also when it is accepted now. Files without a
     date in their name have their rejects in a partition of their own. Returns
     the report days rewritten.
     """
-    lines = N.read_report_files(raw)
-    parsed = N.compact(N.parse_reports(lines), "path", "line_no", "seq")
-    batch_facts = latest_reports(N.accepted(parsed, "path", "line_no", "seq"), ("seq", "path"))
-    days = store.merge_partitions(
-        spark, batch_facts, facts_location, FACTS_TABLE_DDL, "report_date",
-        PLACE_DAY, ["seq", "path"], FACTS_TABLE_COLUMNS,
-    )
-    rejects = N.rejected(parsed, "path", "line_no").withColumn("file_day", R.file_day("path"))
-    store.merge_partitions(
-        spark, rejects, rejects_location, REJECTS_DDL, "file_day", ["path", "line_no"], [], REJECTS_COLUMNS,
-        replaced=lines.select("path", "line_no", R.file_day("path").alias("file_day")),
-    )
+    parse = N.compact(N.parse_reports(N.read_report_files(raw)), "path", "line_no", "seq")
+    with store.written(parse, "parsed") as parsed:
+        batch_facts = latest_reports(N.accepted(parsed, "path", "line_no", "seq"), ("seq", "path"))
+        days = store.merge_partitions(
+            spark, batch_facts, facts_location, FACTS_TABLE_DDL, "report_date",
+            PLACE_DAY, ["seq", "path"], FACTS_TABLE_COLUMNS,
+        )
+        rejects = N.rejected(parsed, "path", "line_no").withColumn("file_day", R.file_day("path"))
+        store.merge_partitions(
+            spark, rejects, rejects_location, REJECTS_DDL, "file_day", ["path", "line_no"], [], REJECTS_COLUMNS,
+            replaced=parsed.select("path", "line_no", R.file_day("path").alias("file_day")),
+        )
     return days
 
 

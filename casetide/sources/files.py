@@ -1,13 +1,13 @@
 """Report files: raw lines from daily CSV files or from a landed line table.
 
 Both forms give (path, line_no, line), zero-based line numbers with the
-header at 0. Whole files are read with ``wholetext`` so line numbers are exact
-in batch and streaming reads; files spread over tasks, one file per task.
+header at 0. Batch reads take files in splits, so a file may have any size.
+Streaming reads take each new file whole.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -16,21 +16,24 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def _relative_path(base: str | None) -> Column:
+    """A file's path, below ``base`` if it lies there."""
+    path = F.col("_metadata.file_path")
+    if not base:
+        return path
+    prefix = base.rstrip("/") + "/"
+    at = F.instr(path, prefix)
+    return F.when(at > 0, F.substring(path, at + len(prefix), F.length(path))).otherwise(path)
+
+
 def split_file_lines(files: DataFrame, base: str | None = None) -> DataFrame:
     """(path, line_no, line) from whole files with ``value`` and ``_metadata``.
 
     A line break is \\n or \\r\\n; the empty piece after a final line break is
     not a line. With ``base``, paths are made relative to it.
     """
-    path = F.col("_metadata.file_path")
-    if base:
-        prefix = base.rstrip("/") + "/"
-        path = F.when(
-            F.instr(path, prefix) > 0,
-            F.expr(f"substring(_metadata.file_path, instr(_metadata.file_path, '{prefix}') + {len(prefix)})"),
-        ).otherwise(path)
     pieces = files.select(
-        path.alias("path"),
+        _relative_path(base).alias("path"),
         F.posexplode(F.split(F.col("value"), r"\r?\n", -1)).alias("line_no", "line"),
         F.size(F.split(F.col("value"), r"\r?\n", -1)).alias("_n"),
     )
@@ -38,6 +41,26 @@ def split_file_lines(files: DataFrame, base: str | None = None) -> DataFrame:
     return pieces.where(~last_empty).select("path", F.col("line_no").cast("int"), "line")
 
 
+def number_file_lines(lines: DataFrame, base: str | None = None, most_sent_splits: int = 1_000_000) -> DataFrame:
+    """(path, line_no, line) from lines read in splits, with ``value`` and ``_metadata``.
+
+    A first pass counts the lines of every split. The lines of a file's earlier
+    splits, plus a line's place in its own one, give its number. A carriage return at a line's
+    end belongs to the break. The counts, one row for each split, go to all tasks
+    up to ``most_sent_splits``; more of them are joined as Spark sees fit.
+    """
+    # Rows of a split come in order, so their ids follow each other in both passes.
+    placed = lines.select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"),
+                          _relative_path(base).alias("path"), "value", F.monotonically_increasing_id().alias("id"))
+    splits = placed.groupBy("file", "split").agg(F.min("id").alias("first"), F.count("*").alias("n"))
+    earlier = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    starts = splits.select("file", "split", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first")).alias("shift")).persist()
+    if starts.count() <= most_sent_splits:
+        starts = F.broadcast(starts)
+    return placed.join(starts, ["file", "split"]).select(
+        "path", (F.col("id") + F.col("shift")).cast("int").alias("line_no"), F.regexp_replace("value", r"\r$", "").alias("line"))
+
+
 def read_report_text_files(
     spark: SparkSession,
     pattern: str,
@@ -54,10 +77,8 @@ def read_report_text_files(
         reader = spark.readStream.format("text").option("wholetext", "true")
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-        files = reader.load(pattern).select("value", "_metadata")
-    else:
-        files = spark.read.format("text").option("wholetext", "true").load(pattern).select("value", "_metadata")
-    return split_file_lines(files, base)
+        return split_file_lines(reader.load(pattern).select("value", "_metadata"), base)
+    return number_file_lines(spark.read.text(pattern, lineSep="\n").select("value", "_metadata"), base)
 
 
 def spread(df: DataFrame) -> DataFrame:

@@ -3,34 +3,59 @@
 Upserts rewrite only the partitions a batch touches. The batch's partition
 values (report days, hours) are the only thing collected to the driver; they
 are bounded by the calendar, not by the data. Old rows of those partitions are
-read with a partition filter, merged with the batch by a grouped struct max
-and written back with dynamic partition overwrite. A replayed batch yields the
-same merge, so every write here is idempotent.
+read with a partition filter and merged with the batch by a grouped struct max.
+The merged rows are written beside the table first, in a folder that readers
+do not see, and replace the old partitions from there. Replacing a partition
+removes its old files before the new ones are in place; a job that ends in
+between loses nothing, because the next upsert replaces the partitions again
+from that folder. A replayed batch yields the same merge, so every write here is
+idempotent. One writer per table is assumed.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetide.operators.facts import latest_by
 from casetide.schemas import DEFAULT_TABLE, FACTS_DDL
-from casetide.session import checkpoint_root
+from casetide.session import checkpoint_root, work_dir
+
+# Merged rows wait here, below a table's folder, until they have replaced their partitions.
+PENDING, FINISHED = "_pending", "_finished"
 
 
 def _exists(spark: SparkSession, location: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(location)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, path = _filesystem(spark, location)
     return fs.exists(path)
 
 
+def _filesystem(spark: SparkSession, location: str) -> tuple:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
+
+
+@contextmanager
+def written(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """``df`` as a written table in the shared working folder, for as long as the block runs."""
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.write.parquet(path)
+    try:
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        fs, folder = _filesystem(spark, path)
+        fs.delete(folder, True)
+
+
 def _mkdirs(spark: SparkSession, location: str) -> None:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(location)
-    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(path)
+    fs, path = _filesystem(spark, location)
+    fs.mkdirs(path)
 
 
 def table_name(name: str | None) -> str:
@@ -90,6 +115,35 @@ def touched_partitions(batch: DataFrame, partition_col: str) -> list:
     return [r[0] for r in batch.select(partition_col).distinct().collect()]
 
 
+def _replace_partitions(rows: DataFrame, location: str, partition_col: str) -> None:
+    # The rebalance hint lets adaptive execution split a heavy partition value
+    # across tasks and merge light ones, instead of one task per value.
+    (
+        rows.hint("rebalance", partition_col)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_col)
+        .parquet(location)
+    )
+
+
+def finish_upsert(spark: SparkSession, location: str, schema: str, partition_col: str) -> int:
+    """Replaces partitions again whose replacement a job did not live to finish; returns how many upserts that were.
+
+    A finished one is only marked: removing what another job wrote is left to the table's owner.
+    """
+    pending = f"{location.rstrip('/')}/{PENDING}"
+    if not _exists(spark, pending):
+        return 0
+    fs, folder = _filesystem(spark, pending)
+    left = [str(s.getPath()) for s in fs.listStatus(folder)]
+    left = [p for p in left if _exists(spark, f"{p}/_SUCCESS") and not _exists(spark, f"{p}/{FINISHED}")]
+    for path in left:
+        _replace_partitions(spark.read.schema(schema).parquet(path), location, partition_col)
+        _mkdirs(spark, f"{path}/{FINISHED}")
+    return len(left)
+
+
 def merge_partitions(
     spark: SparkSession,
     batch: DataFrame,
@@ -108,6 +162,7 @@ def merge_partitions(
     partition_col)`` go, also where the batch has no row for them. Only the
     partitions of these two tables are rewritten. Returns their values.
     """
+    finish_upsert(spark, location, schema, partition_col)
     # The batch is reduced (one row per key), so it is kept for the two passes
     # over it: the partition values and the merge itself.
     batch = batch.select(*columns).persist()
@@ -125,16 +180,13 @@ def merge_partitions(
             merged = stored.select(*columns).withColumn("_in_batch", F.lit(False)).unionByName(merged)
         payload = [c for c in columns if c not in keys and c not in order]
         result = latest_by(merged, keys, [*order, "_in_batch"], payload).select(*columns)
-        left = touched_partitions(result, partition_col) if before else []
-        # The rebalance hint lets adaptive execution split a heavy partition value
-        # across tasks and merge light ones, instead of one task per value.
-        (
-            result.hint("rebalance", partition_col)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(partition_col)
-            .parquet(location)
-        )
+        pending = f"{location.rstrip('/')}/{PENDING}/{uuid.uuid4().hex}"
+        result.write.parquet(pending)
+        merged = spark.read.schema(result.schema).parquet(pending)
+        left = touched_partitions(merged, partition_col) if before else []
+        _replace_partitions(merged, location, partition_col)
+        fs, folder = _filesystem(spark, pending)
+        fs.delete(folder, True)
         # Overwriting leaves partitions alone that have no rows any more.
         for value in before:
             if value not in left:
@@ -174,8 +226,6 @@ def overwrite_partition(spark: SparkSession, rows: DataFrame, location: str, ddl
     nothing else; the table entry used for it is external, so dropping the
     entry afterwards leaves the files in place.
     """
-    import uuid
-
     spark = rows.sparkSession  # a stream's batch has a session of its own, and with it its own views
     name = f"_partition_target_{uuid.uuid4().hex[:12]}"
     view = f"_partition_rows_{uuid.uuid4().hex[:12]}"
