@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from casetide.functions import reports as R
 from casetide.operators import normalize as N
 from casetide.operators.facts import latest_by
-from casetide.schemas import FACT_COLUMNS, PLACE_DAY
+from casetide.schemas import FACT_COLUMNS, PLACE, PLACE_DAY
 
 MESSAGE_KEY = ["topic", "partition", "offset"]
 
@@ -145,3 +145,39 @@ def hourly_reject_counts(parsed: DataFrame) -> DataFrame:
     return counted.select("hour", "reason", F.col("n").alias("rejects"), total.alias("messages")).where(
         F.col("reason").isNotNull()
     )
+
+
+def day_bursts(messages: DataFrame, pause: str = "10 minutes") -> DataFrame:
+    """Each partition's messages of single days, joined where less than ``pause`` lies between two; lone ones too."""
+    # Session windows also join what lies exactly their gap apart.
+    by_day = [*MESSAGE_KEY[:2], R.utc_day("timestamp").alias("msg_day"), F.session_window("timestamp", f"{pause} -1 microseconds")]
+    return messages.groupBy(*by_day).agg(F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts"), F.count("*").alias("messages")).drop("session_window")
+
+
+def bursts(pieces: DataFrame, pause: str = "10 minutes") -> DataFrame:
+    """Bursts of two or more messages from ``day_bursts``, which may end one day and go on the next."""
+    own = Window.partitionBy("topic", "partition").orderBy("first_ts")
+    begins = F.coalesce(F.col("first_ts") >= F.lag("last_ts").over(own) + F.expr(f"INTERVAL {pause}"), F.lit(True))
+    numbered = pieces.withColumn("begins", begins).withColumn("burst", F.count_if("begins").over(own))
+    return (numbered.groupBy("topic", "partition", "burst")
+            .agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.sum("messages").alias("messages"))
+            .where("messages > 1").drop("burst"))
+
+
+def places_heard(parsed: DataFrame) -> DataFrame:
+    """The first and last time each place reported on a day of message time; rejected messages count for no place."""
+    accepted = F.col("reason").isNull()
+    return parsed.groupBy(accepted.alias("accepted"), *[F.when(accepted, F.col(c)).alias(c) for c in PLACE], R.utc_day("msg_ts").alias("msg_day")).agg(
+        F.min("msg_ts").alias("first_ts"), F.max("msg_ts").alias("last_ts"))
+
+
+def silences(heard: DataFrame, span_days: int = 14) -> DataFrame:
+    """Every stretch of more than ``span_days`` times 24 hours, one at least, in which a place did not report again.
+
+    ``heard`` comes from ``places_heard``. The last message of all tells the present.
+    """
+    present = F.lit(heard.agg(F.max("last_ts")).first()[0]).cast("timestamp")
+    resumed = F.lead("first_ts").over(Window.partitionBy(*PLACE).orderBy("first_ts"))
+    ends = heard.where("accepted").select(*PLACE, "last_ts", resumed.alias("resumed"))
+    alarm = F.col("last_ts") + F.expr(f"INTERVAL {24 * span_days} HOURS")
+    return ends.withColumn("alarm_ts", alarm).where(F.coalesce("resumed", present) > F.col("alarm_ts")).select(*PLACE, "last_ts", "alarm_ts")

@@ -13,7 +13,7 @@ import unicodedata
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -143,3 +143,24 @@ def places_by_key(reports: DataFrame) -> DataFrame:
     place = F.struct(*PLACE)
     keys = reports.groupBy("location_key").agg(F.min(place).alias("place"), F.max(place).alias("_last"))
     return keys.where(F.col("place") == F.col("_last")).drop("_last")
+
+
+def places_by_day(reports: DataFrame, size_bits: int = 14) -> DataFrame:
+    """A summary of the places that report on each day: a sketch of at most about 2^size_bits hashes."""
+    place = F.concat_ws("\x1f", *[F.coalesce(c, F.lit("")) for c in PLACE])
+    return reports.groupBy("report_date").agg(F.theta_sketch_agg(place, size_bits).alias("places"))
+
+
+def shared_places(summaries: DataFrame, period: Column, size_bits: int = 14) -> DataFrame:
+    """For every two periods, how many places report in either and how many in both, from ``places_by_day`` alone.
+
+    ``period`` names the period of a ``report_date``. Periods are bounded by the calendar, so all of them fit
+    one row. With 14 bits, both estimates are within about 2 % of the places that report in either period.
+    """
+    periods = summaries.groupBy(period.alias("period")).agg(F.theta_union_agg("places", size_bits).alias("places"))
+    every = periods.agg(F.sort_array(F.collect_list(F.struct("period", "places"))).alias("every"))
+    pairs = (every.select("every", F.posexplode("every").alias("at", "a"))
+             .select("a", F.explode(F.expr("slice(every, at + 2, size(every))")).alias("b")))
+    return pairs.select(F.col("a.period").alias("period_a"), F.col("b.period").alias("period_b"),
+                        F.theta_sketch_estimate(F.theta_union("a.places", "b.places", size_bits)).alias("either_est"),
+                        F.theta_sketch_estimate(F.theta_intersection("a.places", "b.places")).alias("shared_est"))

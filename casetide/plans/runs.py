@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetide.operators import cells as C
+from casetide.operators import messages as M
+from casetide.operators import places as P
 from casetide.plans import ingest as I
 from casetide.plans.feed import raw_lines, unify_reports
 from casetide.schemas import DOC_COLUMNS, FACT_COLUMNS
@@ -144,3 +146,33 @@ def index_topic_stream(spark: SparkSession, tables: str) -> DataFrame:
     _run(S.index_topic_stream(spark, topic_stream(spark, tables), f"{work}/facts", f"{work}/rejects", f"{work}/index",
                               f"{work}/checkpoint", available_now=True))
     return store.read_or_empty(spark, f"{work}/index", I.DOC_TABLE_DDL, "json").select(*DOC_COLUMNS)
+
+
+def topic_bursts(spark: SparkSession, tables: str) -> DataFrame:
+    work = work_dir(spark, "bursts")
+    _run(S.stream_topic_bursts(spark, topic_stream(spark, tables), f"{work}/landed", f"{work}/bursts", f"{work}/checkpoint", available_now=True))
+    return M.bursts(store.read_or_empty(spark, f"{work}/bursts", S.BURSTS_DDL))
+
+
+def silent_place_alarms(spark: SparkSession, tables: str) -> DataFrame:
+    work = work_dir(spark, "silence")
+    _run(S.stream_silence_alarms(spark, topic_stream(spark, tables), f"{work}/landed", f"{work}/heard", f"{work}/alarms",
+                                 f"{work}/checkpoint", available_now=True))
+    return store.read_or_empty(spark, f"{work}/alarms", S.ALARMS_DDL).drop("alarm_day")
+
+
+def messages_confirmed_by_file(spark: SparkSession, tables: str) -> DataFrame:
+    work = work_dir(spark, "confirmations")
+    files = spark.readStream.schema("path string, line_no int, line string").parquet(f"{tables.rstrip('/')}/{{report_lines.parquet}}")
+    _run(S.stream_file_confirmations(spark, topic_stream(spark, tables), files, f"{work}/sent", f"{work}/filed", f"{work}/confirmed",
+                                     f"{work}/checkpoint", available_now=True))
+    return store.read_or_empty(spark, f"{work}/confirmed", S.CONFIRMED_DDL).drop("msg_day")
+
+
+def shared_places_estimate(spark: SparkSession, tables: str) -> DataFrame:
+    """Stores a summary of each report day's places, and compares all months by these summaries."""
+    work = work_dir(spark, "places")
+    P.places_by_day(unify_reports(spark, tables)).write.parquet(f"{work}/summaries")
+    month = F.trunc("report_date", "month")
+    shared = P.shared_places(store.read_or_empty(spark, f"{work}/summaries", "report_date date, places binary"), month)
+    return shared.withColumnsRenamed({"period_a": "month_a", "period_b": "month_b"})

@@ -9,7 +9,8 @@ from casetide.operators import cells as C
 from casetide.operators import facts as FX
 from casetide.operators import index as IX
 from casetide.operators import places as P
-from casetide.plans.feed_sql import UNIFY_REPORTS_SQL
+from casetide.plans import feed
+from casetide.plans.feed_sql import REPORT_REVISION_HISTORY_SQL, UNIFY_REPORTS_SQL
 from casetide.sources.files import read_table
 
 STORED_DAY = "2025-06-01"
@@ -71,6 +72,11 @@ def index_vs_facts_drift(spark: SparkSession, tables: str) -> DataFrame:
     return IX.index_vs_facts_drift(index_documents(spark, tables), FX.snapshot_documents(daily_facts(spark, tables)))
 
 
+def index_documents_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether each document in the search index was right when it was indexed, and whether it still is."""
+    return IX.audit_documents(index_documents(spark, tables), feed.report_revision_history(spark, tables))
+
+
 # DuckDB statements stating what these queries return (tests compare them).
 _FACT_COLS = "location_key, country, state, city, report_date, confirmed, deaths, recovered, active, seq"
 _DISTINCT_FACTS = f"SELECT DISTINCT {_FACT_COLS} FROM daily_facts"
@@ -181,3 +187,17 @@ MIGRATE_STORED_TABLE_SQL = (
     "CAST(floor(epoch(version) / 86400) AS BIGINT) * 4294967296 AS seq "
     "FROM days LEFT JOIN places l ON l.location_key = row_key WHERE day IS NOT NULL AND (l.location_key IS NOT NULL OR len(p) = 3)"
 )
+_DIFFERS = " OR ".join(f'coalesce(d."{f}" <> {{v}}.{c}, false)' for f, c in (("CONFIRMED", "confirmed"), ("DEATH", "deaths"), ("RECOVERED", "recovered"), ("ACTIVE", "active")))
+_JUDGED = "CASE WHEN {v}.version IS NULL THEN 'unknown' WHEN " + _DIFFERS + " THEN 'wrong' ELSE 'right' END"
+_SAME_PLACE = " AND ".join(f"d.place_{c} = {{v}}.{c}" for c in ("country", "state", "city")) + " AND d.report_date = {v}.report_date"
+INDEX_DOCUMENTS_AUDIT_SQL = (
+    f"WITH history AS ({REPORT_REVISION_HISTORY_SQL}), latest AS (SELECT * FROM history QUALIFY row_number() OVER "
+    "(PARTITION BY country, state, city, report_date ORDER BY version DESC) = 1), places AS ("
+    "SELECT doc_id, indexed_at, d.\"CONFIRMED\", \"DEATH\", d.\"RECOVERED\", d.\"ACTIVE\", n.country AS place_country, n.state AS place_state, "
+    "n.city AS place_city, n.report_date FROM index_documents d LEFT JOIN latest n ON d.\"COUNTRY\" = replace(n.country, ' ', '_') "
+    "AND d.\"STATE\" = replace(n.state, ' ', '_') AND d.\"CITY\" = replace(n.city, ' ', '_') AND d.\"DATE\" = strftime(n.report_date, '%Y-%m-%d')) "
+    f"SELECT doc_id, place_country AS country, place_state AS state, place_city AS city, h.version, {_JUDGED.format(v='h')} AS when_indexed, "
+    f"{_JUDGED.format(v='n')} AS today FROM places d LEFT JOIN latest n ON {_SAME_PLACE.format(v='n')} "
+    f"LEFT JOIN history h ON {_SAME_PLACE.format(v='h')} AND h.known_from <= CAST(timezone('UTC', d.indexed_at) AS DATE) "
+    "QUALIFY row_number() OVER (PARTITION BY doc_id, place_country, place_state, place_city ORDER BY h.version DESC NULLS LAST) = 1"
+)

@@ -8,9 +8,10 @@ from operator import or_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casetide.operators import feeds as FE
 from casetide.operators import messages as M
 from casetide.plans import feed
-from casetide.plans.feed_sql import parse_chain
+from casetide.plans.feed_sql import UNIFY_REPORTS_SQL, parse_chain
 from casetide.schemas import FACT_COLUMNS, PLACE_DAY
 from casetide.sources.files import read_table, spread
 
@@ -63,6 +64,11 @@ def approx_latency_percentiles(spark: SparkSession, tables: str) -> DataFrame:
     return M.approx_latency_percentiles(topic_reports(spark, tables))
 
 
+def known_when_sent(spark: SparkSession, tables: str) -> DataFrame:
+    """What the report files had said about each message's place by the day it was sent."""
+    return FE.known_when_sent(topic_reports(spark, tables), feed.unify_reports(spark, tables))
+
+
 # DuckDB statements stating what the topic queries return (tests compare them).
 _MESSAGES = (
     'SELECT DISTINCT ON (topic, "partition", "offset") * FROM topic_messages'
@@ -137,3 +143,29 @@ INDEX_TOPIC_STREAM_SQL = (
     "replace(state, ' ', '_') AS \"STATE\", replace(city, ' ', '_') AS \"CITY\", confirmed AS \"CONFIRMED\", "
     f"deaths AS \"DEATH\", recovered AS \"RECOVERED\", active AS \"ACTIVE\" FROM ({INGEST_TOPIC_STREAM_SQL})"
 )
+
+TOPIC_BURSTS_SQL = (
+    'SELECT topic, "partition", min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS messages FROM ('
+    'SELECT *, sum(fresh) OVER (PARTITION BY topic, "partition" ORDER BY ts, "offset") AS burst FROM ('
+    'SELECT *, CASE WHEN ts - lag(ts) OVER (PARTITION BY topic, "partition" ORDER BY ts, "offset") < INTERVAL 10 MINUTES THEN 0 ELSE 1 END AS fresh '
+    f"FROM (SELECT *, timezone('UTC', \"timestamp\") AS ts FROM ({_MESSAGES})))) GROUP BY topic, \"partition\", burst HAVING count(*) > 1"
+)
+SILENT_PLACE_ALARMS_SQL = (
+    f"WITH {_TOPIC_CTES} SELECT country, state, city, msg_ts AS last_ts, msg_ts + INTERVAL 14 DAYS AS alarm_ts FROM ("
+    "SELECT *, lead(msg_ts) OVER (PARTITION BY country, state, city ORDER BY msg_ts) AS resumed FROM reports) "
+    "WHERE coalesce(resumed, (SELECT max(msg_ts) FROM lines)) > msg_ts + INTERVAL 14 DAYS"
+)
+_FILED = f"SELECT *, CAST(strptime(right(path, 14)[1:10], '%m-%d-%Y') AS DATE) AS file_day FROM ({UNIFY_REPORTS_SQL})"
+_SENT = 'r.topic, r."partition", r."offset", r.msg_ts, r.country, r.state, r.city, r.report_date, r.confirmed'
+MESSAGES_CONFIRMED_BY_FILE_SQL = (
+    f"WITH {_TOPIC_CTES} SELECT {_SENT}, min(f.file_day) AS file_day FROM reports r LEFT JOIN ({_FILED}) f ON r.country = f.country AND r.state = f.state "
+    "AND r.city = f.city AND r.report_date = f.report_date AND r.confirmed = f.confirmed AND coalesce(r.deaths = f.deaths, true) "
+    "AND coalesce(r.recovered = f.recovered, true) AND coalesce(r.active = f.active, true) "
+    "AND abs(date_diff('day', CAST(r.msg_ts AS DATE), f.file_day)) <= 3 GROUP BY ALL"
+)
+KNOWN_WHEN_SENT_SQL = (
+    f"WITH {_TOPIC_CTES} SELECT {_SENT}, f.report_date AS known_date, f.confirmed AS known_confirmed, f.deaths AS known_deaths, "
+    f"f.recovered AS known_recovered, f.active AS known_active FROM reports r LEFT JOIN ({_FILED}) f ON r.country = f.country AND r.state = f.state "
+    "AND r.city = f.city AND f.file_day <= CAST(r.msg_ts AS DATE) QUALIFY row_number() OVER "
+    '(PARTITION BY r.topic, r."partition", r."offset" ORDER BY f.report_date DESC NULLS LAST, f.seq DESC, f.path DESC) = 1'
+)

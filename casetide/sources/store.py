@@ -115,7 +115,8 @@ def touched_partitions(batch: DataFrame, partition_col: str) -> list:
     return [r[0] for r in batch.select(partition_col).distinct().collect()]
 
 
-def _replace_partitions(rows: DataFrame, location: str, partition_col: str) -> None:
+def replace_partitions(rows: DataFrame, location: str, partition_col: str) -> None:
+    """Replaces the partitions that ``rows`` touch, and no others."""
     # The rebalance hint lets adaptive execution split a heavy partition value
     # across tasks and merge light ones, instead of one task per value.
     (
@@ -139,7 +140,7 @@ def finish_upsert(spark: SparkSession, location: str, schema: str, partition_col
     left = [str(s.getPath()) for s in fs.listStatus(folder)]
     left = [p for p in left if _exists(spark, f"{p}/_SUCCESS") and not _exists(spark, f"{p}/{FINISHED}")]
     for path in left:
-        _replace_partitions(spark.read.schema(schema).parquet(path), location, partition_col)
+        replace_partitions(spark.read.schema(schema).parquet(path), location, partition_col)
         _mkdirs(spark, f"{path}/{FINISHED}")
     return len(left)
 
@@ -184,7 +185,7 @@ def merge_partitions(
         result.write.parquet(pending)
         merged = spark.read.schema(result.schema).parquet(pending)
         left = touched_partitions(merged, partition_col) if before else []
-        _replace_partitions(merged, location, partition_col)
+        replace_partitions(merged, location, partition_col)
         fs, folder = _filesystem(spark, pending)
         fs.delete(folder, True)
         # Overwriting leaves partitions alone that have no rows any more.

@@ -10,21 +10,25 @@ an old day still replaces that day, as the facts require.
 
 from __future__ import annotations
 
+import datetime as dt
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from casetide.functions import reports as R
 from casetide.operators import analytics as A
+from casetide.operators import feeds as FE
 from casetide.operators import messages as M
 from casetide.operators import normalize as N
 from casetide.operators.facts import identified_documents
 from casetide.plans.ingest import upsert_lines
-from casetide.schemas import FACT_COLUMNS, FACTS_DDL, MESSAGE_SCHEMA, PLACE_DAY
+from casetide.schemas import COUNTS, FACT_COLUMNS, FACTS_DDL, MESSAGE_SCHEMA, PLACE, PLACE_DAY
 from casetide.sources import store
 
 DEFAULT_TRIGGER = "2 seconds"
+RAW_LINE = "struct<path:string,line_no:int,line:string>"
 
 TOPIC_FACTS_DDL = FACTS_DDL + ", msg_ts timestamp, partition int"
 TOPIC_FACTS_COLUMNS = FACT_COLUMNS + ["msg_ts", "partition"]
@@ -39,6 +43,21 @@ TOTALS_DDL = (
 )
 HOURLY_DDL = "hour timestamp, messages bigint, keyed bigint, keyless bigint, msg_day date"
 REJECT_HOURLY_DDL = "hour timestamp, reason string, rejects bigint, messages bigint, msg_day date"
+BURSTS_DDL = "topic string, partition int, first_ts timestamp, last_ts timestamp, messages bigint, msg_day date"
+HEARD_DDL = "accepted boolean, country string, state string, city string, first_ts timestamp, last_ts timestamp, msg_day date"
+ALARMS_DDL = "country string, state string, city string, last_ts timestamp, alarm_ts timestamp, alarm_day date"
+SENT_DDL = (
+    "topic string, partition int, offset bigint, msg_ts timestamp, country string, state string, city string, report_date date, "
+    "confirmed bigint, deaths bigint, recovered bigint, active bigint, msg_day date"
+)
+FILED_DDL = (
+    "country string, state string, city string, report_date date, confirmed bigint, deaths bigint, recovered bigint, active bigint, "
+    "line_id bigint, file_day date"
+)
+CONFIRMED_DDL = (
+    "topic string, partition int, offset bigint, msg_ts timestamp, country string, state string, city string, report_date date, "
+    "confirmed bigint, file_day date, msg_day date"
+)
 LATE_DDL = (
     "partition int, offset bigint, msg_ts timestamp, country string, state string, city string, "
     "report_date date, lag_days int"
@@ -154,13 +173,13 @@ def land_topic_messages(spark: SparkSession, messages: DataFrame, landing_locati
 
 
 def _recount_days(spark: SparkSession, landing_location: str, days: list, out_location: str,
-                  count: Callable[[DataFrame], DataFrame]) -> None:
+                  count: Callable[[DataFrame], DataFrame], ts: str = "hour") -> None:
     landed = store.read_partitions(spark, landing_location, LANDED_DDL, "msg_day", days)
     if landed is None:
         return
     counts = count(landed)
     (
-        counts.withColumn("msg_day", R.utc_day("hour")).hint("rebalance", "msg_day").write.mode("overwrite")
+        counts.withColumn("msg_day", R.utc_day(ts)).hint("rebalance", "msg_day").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").partitionBy("msg_day").parquet(out_location)
     )
 
@@ -208,6 +227,87 @@ def stream_reject_counts_hourly(spark: SparkSession, messages: DataFrame, landin
     return _start(messages, handle, checkpoint, trigger, available_now, None)
 
 
+def stream_topic_bursts(spark: SparkSession, messages: DataFrame, landing_location: str, bursts_location: str, checkpoint: str,
+                        trigger: str | None = DEFAULT_TRIGGER, available_now: bool = False, pause: str = "10 minutes") -> StreamingQuery:
+    """Finds bursts of messages on each topic partition; ``messages.bursts`` joins the stored ones across days.
+
+    A late message only has its own day's bursts found again, from the landed messages.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        land_messages(spark, batch, landing_location)
+        days = store.touched_partitions(_with_day(batch, "timestamp"), "msg_day")
+        if days:
+            _recount_days(spark, landing_location, days, bursts_location, lambda landed: M.day_bursts(landed, pause), "first_ts")
+
+    return _start(messages, handle, checkpoint, trigger, available_now, None)
+
+
+def _update_alarms(spark: SparkSession, alarms: DataFrame, location: str) -> None:
+    """Stores new alarms and takes back those that are none any more; the others stay untouched."""
+    keys = [*PLACE, "last_ts", "alarm_ts", "alarm_day"]
+    now = alarms.withColumn("alarm_day", R.utc_day("alarm_ts")).persist()
+    before = store.read_or_empty(spark, location, ALARMS_DDL).select(*keys)
+    fresh, disproved = now.select(*keys).exceptAll(before), before.exceptAll(now.select(*keys))
+    changed = fresh.union(disproved).persist()
+    if not changed.isEmpty():
+        current = changed.join(now.select(*keys), keys, "left_semi")
+        store.merge_partitions(spark, current, location, ALARMS_DDL, "alarm_day", keys, [], keys, replaced=changed)
+    changed.unpersist()
+    now.unpersist()
+
+
+def stream_silence_alarms(spark: SparkSession, messages: DataFrame, landing_location: str, heard_location: str, alarms_location: str,
+                          checkpoint: str, trigger: str | None = DEFAULT_TRIGGER, available_now: bool = False, span_days: int = 14) -> StreamingQuery:
+    """Raises an alarm when a place that has been reporting falls silent for more than ``span_days``.
+
+    Timers with a watermark would drop a late message that disproves an alarm. So
+    the job keeps the first and last time of each place and day, and takes such an alarm back.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        land_messages(spark, batch, landing_location)
+        days = store.touched_partitions(_with_day(batch, "timestamp"), "msg_day")
+        if days:
+            _recount_days(spark, landing_location, days, heard_location,
+                          lambda landed: M.places_heard(M.parse_messages(M.message_lines(landed))), "first_ts")
+            _update_alarms(spark, M.silences(store.read_or_empty(spark, heard_location, HEARD_DDL), span_days), alarms_location)
+
+    return _start(messages, handle, checkpoint, trigger, available_now, None)
+
+
+def stream_file_confirmations(spark: SparkSession, messages: DataFrame, files: DataFrame, sent_location: str, filed_location: str,
+                              confirmed_location: str, checkpoint: str, trigger: str | None = DEFAULT_TRIGGER,
+                              available_now: bool = False, within_days: int = 3) -> StreamingQuery:
+    """Tells which messages a report file confirmed within some days, whichever of the two streams runs ahead.
+
+    ``files`` is a stream of raw file lines. Both feeds go through one query, so
+    there is one checkpoint and one writer. A batch's reports are stored by their
+    day; then the messages within reach of the touched days are compared again.
+    """
+    sent = messages.select(F.struct(*[c.split()[0] for c in MESSAGE_SCHEMA.split(", ")]).alias("message"), F.lit(None).cast(RAW_LINE).alias("line"))
+    filed = files.select(F.lit(None).cast(f"struct<{MESSAGE_SCHEMA.replace(' ', ':').replace(',:', ',')}>").alias("message"),
+                         F.struct("path", "line_no", "line").cast(RAW_LINE).alias("line"))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        reports = M.topic_reports(M.parse_messages(M.message_lines(batch.where("message is not null").select("message.*"))))
+        new_messages = _with_day(reports, "msg_ts").select(*[c.split()[0] for c in SENT_DDL.split(", ")])
+        lines = N.unify_reports(N.read_report_files(batch.where("line is not null").select("line.*"))).withColumn("file_day", R.file_day("path"))
+        new_lines = lines.where("file_day is not null").withColumn("line_id", F.xxhash64(*COUNTS)).select(*[c.split()[0] for c in FILED_DDL.split(", ")])
+        with store.written(new_messages, "sent") as new_messages, store.written(new_lines, "filed") as new_lines:
+            store.append_new(spark, new_messages, sent_location, SENT_DDL, "msg_day", M.MESSAGE_KEY)
+            store.append_new(spark, new_lines, filed_location, FILED_DDL, "file_day", [*PLACE_DAY, "line_id", "file_day"])
+            near = range(-within_days, within_days + 1)
+            file_days = store.touched_partitions(new_lines, "file_day")
+            days = {*store.touched_partitions(new_messages, "msg_day"), *(d + dt.timedelta(days=k) for d in file_days for k in near)}
+        if days:
+            kept = store.read_or_empty(spark, sent_location, SENT_DDL).where(F.col("msg_day").isin(sorted(days)))
+            given = store.read_or_empty(spark, filed_location, FILED_DDL).where(F.col("file_day").isin(sorted({d + dt.timedelta(days=k) for d in days for k in near})))
+            store.replace_partitions(_with_day(FE.confirmed_by_file(kept, given, within_days), "msg_ts"), confirmed_location, "msg_day")
+
+    return _start(sent.unionByName(filed), handle, checkpoint, trigger, available_now, None)
+
+
 def stream_late_reports(spark: SparkSession, messages: DataFrame, alerts_location: str, checkpoint: str,
                         trigger: str | None = DEFAULT_TRIGGER, available_now: bool = False) -> StreamingQuery:
     """Writes accepted messages sent two or more days after their report day to an alert table.

@@ -30,7 +30,7 @@ def test_a_crash_before_partitions_are_replaced_loses_nothing(spark, scratch, mo
     table = f"{scratch}/facts"
     merge(spark, table, ("L", FIRST, 1, 1), ("L", SECOND, 1, 1))
     with monkeypatch.context() as patched:
-        patched.setattr(store, "_replace_partitions", lambda *_: (_ for _ in ()).throw(RuntimeError("ended")))
+        patched.setattr(store, "replace_partitions", lambda *_: (_ for _ in ()).throw(RuntimeError("ended")))
         with pytest.raises(RuntimeError):
             merge(spark, table, ("M", FIRST, 5, 1))
     assert stored(spark, table) == [("L", FIRST, 1), ("L", SECOND, 1)]
@@ -48,7 +48,7 @@ def test_a_crash_while_partitions_are_replaced_loses_nothing(spark, scratch, mon
         raise RuntimeError("ended")
 
     with monkeypatch.context() as patched:
-        patched.setattr(store, "_replace_partitions", ends_after_removal)
+        patched.setattr(store, "replace_partitions", ends_after_removal)
         with pytest.raises(RuntimeError):
             merge(spark, table, ("M", FIRST, 5, 1))
     assert stored(spark, table) == [("L", SECOND, 1)]
