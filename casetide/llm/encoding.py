@@ -10,6 +10,8 @@ from itertools import chain
 
 import numpy as np
 
+from casetide.llm.worker_tables import keep_only
+
 # White space as the vocabulary's split pattern knows it (Unicode White_Space).
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
@@ -141,7 +143,10 @@ class WordEncoder:
             yield from self._encode_group(group)
 
 
-@lru_cache(maxsize=1)
+_encoder = lru_cache(maxsize=1)(WordEncoder)
+
+
 def word_encoder(tokenizer_path: str) -> WordEncoder:
     """This process's encoder: a Python worker keeps its table of words from task to task."""
-    return WordEncoder(tokenizer_path)
+    keep_only("words", _encoder.cache_clear)
+    return _encoder(tokenizer_path)

@@ -13,6 +13,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casetide.llm.worker_tables import keep_only
+
 HASH_BITS = 18
 SYMBOLS = re.compile(rb"[^\x80-\xffA-Za-z0-9]+")
 
@@ -26,6 +28,7 @@ def _features(word: bytes) -> tuple[int, ...]:
 
 def features(text: str | None) -> np.ndarray:
     """The distinct places of all words of a text; none for null."""
+    keep_only("features", _features.cache_clear)
     found = set(chain.from_iterable(map(_features, set((text or "").lower().encode().split()))))
     return np.fromiter(found, np.uint32, len(found))
 

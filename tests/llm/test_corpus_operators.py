@@ -235,3 +235,22 @@ def test_empty_tables_give_empty_results(spark, files):
                decontaminate.find_leaks(none, none.select(none.doc_id.alias("item_id"), "text"), files),
                embeddings.near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>"), files)]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_dense_groups_just_within_reach_keep_their_links(spark, files):
+    rng = np.random.default_rng(8)
+    centre = rng.normal(size=64)
+    centre /= np.linalg.norm(centre)
+    groups = []
+    for _ in range(4):
+        other = rng.normal(size=64)
+        other -= other @ centre * centre
+        groups.append(centre + 0.3 * other / np.linalg.norm(other) + rng.normal(size=(100, 64)) * 0.004)
+    rows = np.concatenate([*groups, rng.normal(size=(300, 64))])
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    near = (unit @ unit.T >= 0.9).sum(1) - 1
+    assert near[:400].mean() > 300
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(rows)], "vec_id long, embedding array<double>")
+    for most in (20_000, 100):
+        got = {r.vec_id: r.n_links for r in embeddings.near_duplicate_vectors(table, files, shard_rows=200, most_searched=most).collect()}
+        assert sum(got.values()) >= 0.95 * near.sum() and all(got[k] <= near[k] for k in got)
