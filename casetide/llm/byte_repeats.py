@@ -11,13 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casetide.llm.hash_filter import HashFilter
-from casetide.llm.ranking import exact_ranks
+from casetide.llm.ranking import numbered_texts
 from casetide.llm.run_index import RunIndex
 from casetide.llm.scratch import Scratch
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
 STEP = np.uint64(0xC2B2AE3D27D4EB4F)
-LAST_ID = (1 << 63) - 1
 
 # Texts are hashed in parts of at most so many bytes.
 PLACES = 1 << 24
@@ -88,15 +87,6 @@ def _over_texts(texts: DataFrame, window: int, rows: Callable[..., list[np.ndarr
     return texts.mapInArrow(read, schema)
 
 
-def _numbered(docs: DataFrame, scratch: Scratch) -> DataFrame:
-    """The texts with a number that is unique and ascends with ``doc_id``; nulls come last."""
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    if texts.where("doc_id is null").isEmpty() and texts.groupBy("doc_id").count().where("count > 1").isEmpty():
-        return texts.withColumn("doc", F.col("doc_id"))
-    keyed = texts.withColumn("__id", F.coalesce("doc_id", F.lit(LAST_ID)))
-    return scratch.store(exact_ranks(keyed, ["__id"], scratch).withColumnRenamed("position", "doc"), "numbered")
-
-
 def _crowded_repeats(pieces: DataFrame, window: int) -> DataFrame:
     """The repeated windows of runs whose anchor has too many different runs for one task: all windows are compared."""
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,7 +118,7 @@ def remove_repeats(docs: DataFrame, scratch: Scratch, window: int = 100, shard_r
     run-length index gives the strings that they share. Anchors with more
     different runs than that have all their windows compared by Spark.
     """
-    texts = _numbered(docs, scratch)
+    texts = numbered_texts(docs, scratch)
 
     def anchors(doc: int, text: bytes, starts, counts, anchor, run) -> list[np.ndarray]:
         return [np.sort(anchor).view(np.int64)]

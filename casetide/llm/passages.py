@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casetide.llm.ranking import numbered_texts
 from casetide.llm.scratch import Scratch
 from casetide.llm.word_hashes import word_hashes
 
@@ -84,23 +85,44 @@ def repeated_words(texts: list[str], counts: list[int], window: int) -> np.ndarr
     return covered.view(np.int64)
 
 
-def remove_repeated_passages(docs: DataFrame, scratch: Scratch, window: int = 35, shard_runs: int = 20_000) -> DataFrame:
+def _crowded_windows(distinct: DataFrame, window: int) -> DataFrame:
+    """What ``repeated_words`` gives, for runs whose anchor is too frequent for one task: Spark counts all their windows."""
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for id1, id2, n, run in zip(*(batch[c].to_pylist() for c in ("id1", "id2", "n", "run")), strict=True):
+                words = run.split(" ")
+                places = range(len(words) - window + 1)
+                yield pa.RecordBatch.from_arrays([pa.array([x] * len(places), pa.int64()) for x in (id1, id2, n)]
+                                                 + [pa.array(places, pa.int32()), pa.array([" ".join(words[k:k + window]) for k in places], pa.string())],
+                                                 names=["id1", "id2", "n", "place", "words"])
+
+    every = distinct.mapInArrow(windows, "id1 long, id2 long, n long, place int, words string")
+    every = every.select("id1", "id2", "n", "place", F.xxhash64("words").alias("w1"), F.xxhash64(F.lit(1), "words").alias("w2"))
+    repeated = every.groupBy("w1", "w2").agg(F.sum("n").alias("times")).where("times > 1").select("w1", "w2")
+    covered = F.bit_or(F.expr(f"shiftleft({(1 << window) - 1}L, place)")).alias("covered")
+    return every.join(repeated, ["w1", "w2"]).groupBy("id1", "id2").agg(covered)
+
+
+def remove_repeated_passages(docs: DataFrame, scratch: Scratch, window: int = 35, shard_runs: int = 8_000) -> DataFrame:
     """Removes each word that lies in a window of ``window`` words which also starts anywhere else.
 
     Words are what ASCII white space divides, unchanged. Windows are judged on the
     texts as they come, within one document and across all. ``docs(doc_id, text,
     ...)`` gives one row per row: ``doc_id``, ``n_words``, ``n_removed`` and ``text``,
     the kept words with one space between. A null or empty text has no words.
-    ``doc_id`` must not be null or repeated. ``window`` is 8 to 36, so that the
+    Rows with a null ``doc_id``, or with one that others have too, are documents of their own. ``window`` is 8 to 36, so that the
     words of a run fit the bits of an integer.
 
     A first pass counts the anchors of all windows. A filter of fixed size
     remembers those that occur twice; a full filter only lets more runs through.
     A second pass takes the runs with such anchors. Equal runs become one with a
     count, and those with the same anchor meet in one of many shards, each with
-    an automaton of its own. What it finds goes back to every document.
+    an automaton of its own. Anchors with more than ``shard_runs`` runs, such as a
+    phrase that everyone uses, have all their windows counted by Spark instead.
+    What is found goes back to every document.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    numbered = numbered_texts(docs, scratch)
+    texts = numbered.select("doc", "text")
     size = np.uint64((1 << FILTER_BITS) - 1)
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,15 +156,22 @@ def remove_repeated_passages(docs: DataFrame, scratch: Scratch, window: int = 35
 
     found = scratch.store(texts.mapInArrow(candidates, "doc_id long, start long, anchor long, run string"), "runs")
     run_id = [F.xxhash64("run").alias("id1"), F.xxhash64(F.lit(1), "run").alias("id2")]
+    crowded = found.groupBy("anchor").count().where(F.col("count") > shard_runs).select("anchor")
     shards = max(1, found.count() // shard_runs)
 
     def locate(shard: pd.DataFrame) -> pd.DataFrame:
         shard["covered"] = repeated_words(shard["run"].tolist(), shard["n"].tolist(), window)
         return shard.loc[shard["covered"] != 0, ["id1", "id2", "covered"]]
 
-    distinct = found.groupBy("anchor", "run").agg(F.count("*").alias("n"))
-    covered = (distinct.select(F.pmod("anchor", F.lit(shards)).alias("shard"), *run_id, "run", "n")
+    distinct = found.groupBy("anchor", "run").agg(F.count("*").alias("n")).select("anchor", *run_id, "run", "n")
+    others = None
+    if not crowded.isEmpty():
+        crowded = scratch.store(crowded, "crowded")
+        others = _crowded_windows(distinct.join(crowded, "anchor").drop("anchor"), window)
+        distinct = distinct.join(crowded, "anchor", "left_anti")
+    covered = (distinct.select(F.pmod("anchor", F.lit(shards)).alias("shard"), "id1", "id2", "run", "n")
                .groupBy("shard").applyInPandas(locate, "id1 long, id2 long, covered long"))
+    covered = covered if others is None else covered.union(others)
     places = (found.select("doc_id", "start", *run_id).join(covered, ["id1", "id2"])
               .groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("covered").alias("covered")))
 
@@ -163,4 +192,5 @@ def remove_repeated_passages(docs: DataFrame, scratch: Scratch, window: int = 35
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.string()), strict=True)],
                                              names=["doc_id", "n_words", "n_removed", "text"])
 
-    return texts.join(places, "doc_id", "left").mapInArrow(cut, "doc_id long, n_words long, n_removed long, text string")
+    marked = numbered.join(places.withColumnRenamed("doc_id", "doc"), "doc", "left").select("doc_id", "text", "starts", "covered")
+    return marked.mapInArrow(cut, "doc_id long, n_words long, n_removed long, text string")

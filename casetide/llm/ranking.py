@@ -48,3 +48,12 @@ def exact_ranks(rows: DataFrame, keys: list[str], scratch: Scratch, segment_rows
     place = F.row_number().over(Window.partitionBy("__segment").orderBy(*order))
     return (dealt.withColumn("__place", place).join(F.broadcast(before), "__segment")
             .select(*rows.columns, (F.col("__before") + F.col("__place")).alias("position")))
+
+
+def numbered_texts(docs: DataFrame, scratch: Scratch) -> DataFrame:
+    """The texts with a number that is unique and ascends with ``doc_id``; nulls come last."""
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    if texts.where("doc_id is null").isEmpty() and texts.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return texts.withColumn("doc", F.col("doc_id"))
+    keyed = texts.withColumn("__id", F.coalesce("doc_id", F.lit((1 << 63) - 1)))
+    return scratch.store(exact_ranks(keyed, ["__id"], scratch).withColumnRenamed("position", "doc"), "numbered")

@@ -97,6 +97,16 @@ def test_repeated_passages_equal_brute_force(spark, files, texts):
         assert got[doc].text.encode() == b" ".join(x for k, x in enumerate(w) if k not in gone)
 
 
+def test_a_phrase_in_many_contexts_and_shared_ids(spark, files):
+    phrase, rng = " ".join(f"all{k}" for k in range(30)), random.Random(5)
+    made = [f"{' '.join(words(rng, 10, 10**9))} {phrase} {' '.join(words(rng, 10, 10**9))}" for _ in range(300)]
+    made += [made[0], " ".join(made[1].split()[6:44]), None]
+    docs = docs_table(spark, made, [None if k % 3 == 0 else k // 2 for k in range(len(made))])
+    got = Counter((r.doc_id, r.n_words, r.n_removed) for r in passages.remove_repeated_passages(docs, files, shard_runs=50).collect())
+    ids = [None if k % 3 == 0 else k // 2 for k in range(len(made))]
+    assert got == Counter((i, len((t or "").split()), {0: 50, 300: 50, 1: 38, 301: 38}.get(k, 0)) for k, (i, t) in enumerate(zip(ids, made, strict=True)))
+
+
 def components(n, linked):
     group = list(range(n))
     for a in range(n):
