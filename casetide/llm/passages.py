@@ -156,7 +156,8 @@ def remove_repeated_passages(docs: DataFrame, scratch: Scratch, window: int = 35
 
     found = scratch.store(texts.mapInArrow(candidates, "doc_id long, start long, anchor long, run string"), "runs")
     run_id = [F.xxhash64("run").alias("id1"), F.xxhash64(F.lit(1), "run").alias("id2")]
-    crowded = found.groupBy("anchor").count().where(F.col("count") > shard_runs).select("anchor")
+    kinds = found.select("anchor", F.xxhash64("run").alias("run")).distinct().groupBy("anchor").count()
+    crowded = scratch.store(kinds.where(F.col("count") > shard_runs).select("anchor"), "crowded")
     shards = max(1, found.count() // shard_runs)
 
     def locate(shard: pd.DataFrame) -> pd.DataFrame:
@@ -166,7 +167,6 @@ def remove_repeated_passages(docs: DataFrame, scratch: Scratch, window: int = 35
     distinct = found.groupBy("anchor", "run").agg(F.count("*").alias("n")).select("anchor", *run_id, "run", "n")
     others = None
     if not crowded.isEmpty():
-        crowded = scratch.store(crowded, "crowded")
         others = _crowded_windows(distinct.join(crowded, "anchor").drop("anchor"), window)
         distinct = distinct.join(crowded, "anchor", "left_anti")
     covered = (distinct.select(F.pmod("anchor", F.lit(shards)).alias("shard"), "id1", "id2", "run", "n")
