@@ -14,6 +14,12 @@ BANDS, ROWS = 9, 3
 # Up to this many lines under a band's key are compared each with all others.
 MOST_COMPARED = 16
 
+# Under larger keys, each line is compared with so many beside it before the rarest shingles decide.
+BESIDE = 4
+
+# Longs in the bitmap of a line's shingles.
+WORDS = 8
+
 # Each mask gives the 32-bit hashes another order; their leading bits are spread evenly.
 MASKS = [((k << 27) | (0x2C957F2D * (2 * k + 1) & ((1 << 27) - 1))) - (1 << 32 if k >= 16 else 0) for k in range(BANDS * ROWS)]
 
@@ -23,15 +29,37 @@ def _starts(wide: Column) -> Column:
     return F.sequence(F.lit(0), F.greatest(F.lit(0), (F.length(wide) / 2).cast("int") - SHINGLE_CHARS))
 
 
-def _shingle_hash(wide: Column, start: Column) -> Column:
-    return F.hash(F.substring(wide, start * 2 + 1, F.lit(2 * SHINGLE_CHARS)))
+def _shingles(lines: DataFrame, *kept: str) -> DataFrame:
+    """One row for each shingle of each line, with its hash ``h``, repeats included."""
+    wide = lines.select(*kept, F.encode("line", "UTF-16BE").alias("wide"))
+    return (wide.select(*kept, "wide", F.explode(_starts(F.col("wide"))).alias("start"))
+            .select(*kept, F.hash(F.substring(F.col("wide"), F.col("start") * 2 + 1, F.lit(2 * SHINGLE_CHARS))).alias("h")))
+
+
+def _signatures(lines: DataFrame) -> DataFrame:
+    """Each distinct line with its first place and its bands."""
+    texts = (lines.groupBy("line_id").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.min("line").alias("line"))
+             .select("line_id", "first.doc_id", "first.place", "line"))
+    least = [F.min(F.col("h").bitwiseXOR(F.lit(m))).alias(f"m{k}") for k, m in enumerate(MASKS)]
+    signed = _shingles(texts, "line_id", "doc_id", "place").groupBy("line_id", "doc_id", "place").agg(*least)
+    bands = F.array(*[F.xxhash64(F.lit(b), *[f"m{b * ROWS + r}" for r in range(ROWS)]) for b in range(BANDS)])
+    return signed.select("line_id", F.struct("doc_id", "place").alias("first"), bands.alias("bands"))
+
+
+def _bitmaps(shingles: DataFrame, gather: str) -> DataFrame:
+    """For each line, a bitmap ``w0, w1, ...`` of its shingles and their number ``n``.
 
+    ``gather`` is ``bit_or``, or ``bit_xor`` for rows that repeat no shingle,
+    which tells long lines apart better.
+    """
+    words = [F.expr(f"{gather}(if((h & {WORDS - 1}) = {w}, shiftleft(1L, shiftright(h, 3) & 63), 0L))").alias(f"w{w}") for w in range(WORDS)]
+    return shingles.groupBy("line_id").agg(F.count("*").alias("n"), *words)
 
-def _shingle_set(line: Column) -> Column:
-    """The hashes of all shingles of a line. The outer transform names the encoded line, so that it is made once."""
-    sets = F.transform(F.array(F.encode(line, "UTF-16BE")), lambda wide: F.array_distinct(
-        F.transform(_starts(wide), lambda start: _shingle_hash(wide, start))))
-    return sets[0]
+
+def _may_be_similar(left: str, right: str, total: Column, least_similarity: float) -> Column:
+    """False only for pairs that cannot be similar: each bit that differs stands for a shingle that only one line has."""
+    differing = sum((F.bit_count(F.col(f"{left}{w}").bitwiseXOR(F.col(f"{right}{w}"))) for w in range(WORDS)), F.lit(0))
+    return differing <= total * ((1 - least_similarity) / (1 + least_similarity)) + 1e-6
 
 
 def _candidates(lines: DataFrame) -> DataFrame:
@@ -50,7 +78,17 @@ def _unsettled(lines: DataFrame) -> DataFrame:
     entries = lines.select("line_id", "component", F.explode("bands").alias("band"))
     mixed = (entries.groupBy("band").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
              .where((F.col("n") > MOST_COMPARED) & (F.col("low") < F.col("high"))).select("band"))
-    return lines.join(entries.join(mixed, "band").select("line_id").distinct(), "line_id").select("line_id", "component", "line")
+    return lines.join(entries.join(mixed, "band").select("line_id").distinct(), "line_id")
+
+
+def _beside(lines: DataFrame) -> DataFrame:
+    """Pairs of lines from different components that stand close together under a key, in the order of their next band."""
+    entries = lines.select("line_id", "component", "bands", F.posexplode("bands").alias("at", "band"))
+    order = Window.partitionBy("band").orderBy(F.col("bands")[(F.col("at") + 1) % BANDS], "line_id")
+    before = F.collect_list(F.struct("component", "line_id")).over(order.rowsBetween(-BESIDE, -1))
+    near = entries.select("line_id", "component", before.alias("before")).select("line_id", "component", F.explode("before").alias("other"))
+    return (near.where("component <> other.component")
+            .select(F.greatest("line_id", "other.line_id").alias("a"), F.least("line_id", "other.line_id").alias("b")).distinct())
 
 
 def _across_components(lines: DataFrame, scratch: Scratch, least_similarity: float) -> DataFrame:
@@ -60,35 +98,55 @@ def _across_components(lines: DataFrame, scratch: Scratch, least_similarity: flo
     lines share one of their first few. The shorter line needs fewer of them than
     the longer one, so what a template gives to all its lines seldom counts.
     """
-    shingles = lines.select("line_id", "component", F.explode(_shingle_set(F.col("line"))).alias("shingle"))
-    ordered = (shingles.join(shingles.groupBy("shingle").agg(F.count("*").alias("n")), "shingle")
-               .groupBy("line_id", "component").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("ordered"))
-               .withColumn("size", F.size("ordered")))
+    shingles = scratch.store(_shingles(lines, "line_id").distinct(), "shingles")
+    ordered = (shingles.join(shingles.groupBy("h").agg(F.count("*").alias("n")), "h")
+               .groupBy("line_id").agg(F.sort_array(F.collect_list(F.struct("n", "h"))).alias("ordered"))
+               .join(lines.select("line_id", "component"), "line_id").join(_bitmaps(shingles, "bit_xor").drop("n"), "line_id").withColumn("size", F.size("ordered")))
 
     def first_ones(share: float) -> Column:
         return F.col("size") - F.ceil(F.col("size") * share - 1e-6).cast("int") + 1
 
-    longer = (ordered.select("line_id", "component", "size", first_ones(2 * least_similarity / (1 + least_similarity)).alias("few"),
+    bits = [f"w{w}" for w in range(WORDS)]
+    longer = (ordered.select("line_id", "component", *bits, "size", first_ones(2 * least_similarity / (1 + least_similarity)).alias("few"),
                              F.posexplode(F.slice("ordered", F.lit(1), first_ones(least_similarity))).alias("at", "entry"))
-              .select("line_id", "component", "size", (F.col("at") < F.col("few")).alias("early"), F.col("entry.shingle").alias("shingle")))
+              .select("line_id", "component", *bits, "size", (F.col("at") < F.col("few")).alias("early"), F.col("entry.h").alias("h")))
     # Lines of a shingle's largest component are only compared with those outside it.
-    counts = longer.groupBy("shingle", "component").agg(F.count("*").alias("n"))
-    largest = counts.groupBy("shingle").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("n")).where("n > 1")
-    longer = scratch.store(longer.join(largest.drop("n"), "shingle").withColumn("inside", F.col("component") == F.col("largest")).drop("largest"), "rarest")
-    shorter = longer.where("early").select("shingle", F.col("line_id").alias("a"), F.col("component").alias("own"), F.col("size").alias("length"), F.col("inside").alias("within"))
-    fits = (F.col("own") != F.col("component")) & (F.col("length") <= F.col("size")) & (F.col("length") >= F.col("size") * least_similarity - 1e-6)
-    pairs = shorter.where("not within").join(longer, "shingle").where(fits).select("a", F.col("line_id").alias("b"))
-    others = shorter.where("within").join(longer.where("not inside"), "shingle").where(fits).select("a", F.col("line_id").alias("b"))
+    counts = longer.groupBy("h", "component").agg(F.count("*").alias("n"))
+    largest = counts.groupBy("h").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("n")).where("n > 1")
+    longer = scratch.store(longer.join(largest.drop("n"), "h").withColumn("inside", F.col("component") == F.col("largest")).drop("largest"), "rarest")
+    shorter = longer.where("early").select("h", F.col("line_id").alias("a"), F.col("component").alias("own"), F.col("size").alias("length"),
+                                           F.col("inside").alias("within"), *[F.col(w).alias(f"own_{w}") for w in bits])
+    fits = ((F.col("own") != F.col("component")) & (F.col("length") <= F.col("size")) & (F.col("length") >= F.col("size") * least_similarity - 1e-6)
+            & _may_be_similar("own_w", "w", F.col("length") + F.col("size"), least_similarity))
+    pairs = shorter.where("not within").join(longer.withColumnRenamed("h", "g"), (F.col("h") == F.col("g")) & fits).select("a", F.col("line_id").alias("b"))
+    others = (shorter.where("within").join(longer.where("not inside").withColumnRenamed("h", "g"), (F.col("h") == F.col("g")) & fits)
+              .select("a", F.col("line_id").alias("b")))
     return pairs.union(others).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
-def _similar(pairs: DataFrame, lines: DataFrame, least_similarity: float, most_sent_rows: int) -> DataFrame:
-    """Those of the pairs whose sets of shingles are similar enough."""
+def _with_text(wanted: DataFrame, lines: DataFrame, most_sent_rows: int) -> DataFrame:
+    """``wanted(line_id, first, ...)`` with each line's text, read again at its first place."""
+    if wanted.count() <= most_sent_rows:
+        wanted = F.broadcast(wanted)
+    found = lines.withColumn("first", F.struct("doc_id", "place")).drop("doc_id", "place").join(wanted, ["line_id", "first"])
+    return found.dropDuplicates(["line_id"])
+
+
+def _similar(pairs: DataFrame, known: DataFrame, lines: DataFrame, scratch: Scratch, least_similarity: float, most_sent_rows: int) -> DataFrame:
+    """Those of the pairs whose sets of shingles are similar enough; texts are only read for pairs whose bitmaps allow it."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
     if pairs.count() <= most_sent_rows:
         wanted = F.broadcast(wanted)
-    sets = lines.join(wanted, "line_id").select("line_id", _shingle_set(F.col("line")).alias("shingles"))
-    both = (pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
+    firsts = scratch.store(known.join(wanted, "line_id").select("line_id", "first"), "firsts")
+    texts = scratch.store(_with_text(firsts, lines, most_sent_rows).select("line_id", "line"), "texts")
+    bits = scratch.store(_bitmaps(_shingles(texts, "line_id"), "bit_or"), "bits")
+    close = scratch.store(pairs.join(bits.toDF("a", "n_a", *[f"a{w}" for w in range(WORDS)]), "a")
+                          .join(bits.toDF("b", "n_b", *[f"b{w}" for w in range(WORDS)]), "b")
+                          .where(_may_be_similar("a", "b", F.col("n_a") + F.col("n_b"), least_similarity)).select("a", "b"), "close")
+    ends = close.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
+    sets = _shingles(texts.join(ends, "line_id"), "line_id").groupBy("line_id").agg(F.collect_set("h").alias("shingles"))
+    sets = scratch.store(sets, "sets")
+    both = (close.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
             .select("a", "b", F.size(F.array_intersect("left", "right")).alias("shared"), (F.size("left") + F.size("right")).alias("total")))
     return both.where(F.col("shared") >= least_similarity * (F.col("total") - F.col("shared"))).select("a", "b")
 
@@ -99,9 +157,9 @@ def dedupe_lines(docs: DataFrame, scratch: Scratch, least_similarity: float = 0.
     Two lines are similar from a Jaccard similarity of ``least_similarity`` of
     their sets of ten-character shingles; groups join whatever is linked. Nine
     bands of three minimum hashes over all shingles find candidates; the exact
-    similarity decides. Where many lines share a band's key, those that their
-    first line does not join are compared by their rarest shingles, which misses
-    none. Lines are what line breaks divide. Blank lines stay. A text whose lines all go becomes empty; null texts and rows
+    similarity decides. Where many lines share a band's key, each is compared with
+    the first one and some beside it; those that this does not join are compared
+    by their rarest shingles, which misses none. Lines are what line breaks divide. Blank lines stay. A text whose lines all go becomes empty; null texts and rows
     without a ``doc_id`` stay as they are. Rows that share a ``doc_id`` must be
     equal, and are treated alike.
 
@@ -115,20 +173,22 @@ def dedupe_lines(docs: DataFrame, scratch: Scratch, least_similarity: float = 0.
     texts = docs.where("doc_id is not null and text is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line"))
     lines = texts.where(F.length(F.trim("line")) > 0).select("doc_id", "place", "line", F.xxhash64("line").alias("line_id"))
 
-    distinct = lines.groupBy("line_id").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.min("line").alias("line"))
-    # The condition is always true. It keeps both uses of the distinct lines alike, so that they are shuffled once.
-    hashed = distinct.where("first is not null").select("line_id", F.explode(_shingle_set(F.col("line"))).alias("h"))
-    least = hashed.groupBy("line_id").agg(*[F.min(F.col("h").bitwiseXOR(F.lit(m))).alias(f"m{k}") for k, m in enumerate(MASKS)])
-    bands = F.array(*[F.xxhash64(F.lit(b), *[f"m{b * ROWS + r}" for r in range(ROWS)]) for b in range(BANDS)])
-    known = scratch.store(distinct.join(least.select("line_id", bands.alias("bands")), "line_id"), "lines")
-
-    pairs = scratch.store(_candidates(known), "pairs")
-    groups = connected_components(_similar(pairs, known, least_similarity, most_sent_rows), scratch)
-    labelled = known.join(groups.withColumnRenamed("node", "line_id"), "line_id", "left").withColumn("component", F.coalesce("component", "line_id"))
-    unsettled = scratch.store(_unsettled(labelled), "unsettled")
-    if not unsettled.isEmpty():
-        across = scratch.store(_across_components(unsettled, scratch, least_similarity), "across")
-        links = _similar(across, unsettled, least_similarity, most_sent_rows)
+    known = scratch.store(_signatures(lines), "lines")
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        return _similar(pairs, known, lines, scratch, least_similarity, most_sent_rows)
+
+    def unsettled(groups: DataFrame) -> DataFrame:
+        labelled = known.join(groups.withColumnRenamed("node", "line_id"), "line_id", "left").withColumn("component", F.coalesce("component", "line_id"))
+        return scratch.store(_unsettled(labelled), "unsettled")
+
+    groups = connected_components(similar(scratch.store(_candidates(known), "pairs")), scratch)
+    crowded = unsettled(groups)
+    if not crowded.isEmpty():
+        links = similar(scratch.store(_beside(crowded), "beside"))
+        groups = connected_components(links.union(groups.select("node", "component")), scratch)
+        crowded = scratch.store(_with_text(unsettled(groups), lines, most_sent_rows), "crowded")
+        links = similar(scratch.store(_across_components(crowded, scratch, least_similarity), "across"))
         groups = connected_components(links.union(groups.select("node", "component")), scratch)
 
     groups = groups.withColumnRenamed("node", "line_id")
