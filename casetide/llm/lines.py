@@ -73,12 +73,19 @@ def _candidates(lines: DataFrame) -> DataFrame:
     return near.where("other <> line_id").select(F.col("line_id").alias("a"), F.col("other").alias("b")).distinct()
 
 
-def _unsettled(lines: DataFrame) -> DataFrame:
-    """The lines under crowded keys whose lines are not all in one component yet."""
-    entries = lines.select("line_id", "component", F.explode("bands").alias("band"))
-    mixed = (entries.groupBy("band").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
-             .where((F.col("n") > MOST_COMPARED) & (F.col("low") < F.col("high"))).select("band"))
-    return lines.join(entries.join(mixed, "band").select("line_id").distinct(), "line_id")
+def _crowds(lines: DataFrame) -> DataFrame:
+    """The lines under each crowded key."""
+    entries = lines.select("line_id", F.explode("bands").alias("band"))
+    return entries.join(entries.groupBy("band").agg(F.count("*").alias("n")).where(F.col("n") > MOST_COMPARED).select("band"), "band")
+
+
+def _unsettled(crowds: DataFrame, groups: DataFrame) -> DataFrame:
+    """The lines under crowded keys whose lines are not all in one component yet, with their component."""
+    entries = (crowds.join(groups.withColumnRenamed("node", "line_id"), "line_id", "left")
+               .withColumn("component", F.coalesce("component", "line_id")))
+    mixed = (entries.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+             .where("low < high").select("band"))
+    return entries.join(mixed, "band").select("line_id", "component").distinct()
 
 
 def _beside(lines: DataFrame) -> DataFrame:
@@ -148,7 +155,10 @@ def _similar(pairs: DataFrame, known: DataFrame, lines: DataFrame, scratch: Scra
     sets = scratch.store(sets, "sets")
     both = (close.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
             .select("a", "b", F.size(F.array_intersect("left", "right")).alias("shared"), (F.size("left") + F.size("right")).alias("total")))
-    return both.where(F.col("shared") >= least_similarity * (F.col("total") - F.col("shared"))).select("a", "b")
+    links = scratch.store(both.where(F.col("shared") >= least_similarity * (F.col("total") - F.col("shared"))).select("a", "b"), "similar")
+    for used in (firsts, texts, bits, close, sets):
+        scratch.drop(used)
+    return links
 
 
 def dedupe_lines(docs: DataFrame, scratch: Scratch, least_similarity: float = 0.8, most_sent_rows: int = 2_000_000) -> DataFrame:
@@ -179,10 +189,10 @@ def dedupe_lines(docs: DataFrame, scratch: Scratch, least_similarity: float = 0.
         return _similar(pairs, known, lines, scratch, least_similarity, most_sent_rows)
 
     def unsettled(groups: DataFrame) -> DataFrame:
-        labelled = known.join(groups.withColumnRenamed("node", "line_id"), "line_id", "left").withColumn("component", F.coalesce("component", "line_id"))
-        return scratch.store(_unsettled(labelled), "unsettled")
+        return scratch.store(known.join(_unsettled(crowds, groups), "line_id"), "unsettled")
 
     groups = connected_components(similar(scratch.store(_candidates(known), "pairs")), scratch)
+    crowds = scratch.store(_crowds(known), "crowds")
     crowded = unsettled(groups)
     if not crowded.isEmpty():
         links = similar(scratch.store(_beside(crowded), "beside"))

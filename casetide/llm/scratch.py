@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casetide.session import work_dir
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 class Scratch:
     """Tables of one run, each written once under the session's checkpoint folder.
@@ -26,9 +28,17 @@ class Scratch:
         return f"{self.root}/{name}-{uuid.uuid4().hex[:8]}"
 
     def store(self, df: DataFrame, name: str) -> DataFrame:
-        """``df`` as a written table."""
+        """``df`` as a written table; the shuffle files of its query go as soon as it is written."""
         path = self.path(name)
-        df.write.option("compression", "zstd").parquet(path)
+        before = self.spark.conf.get(SHUFFLE_CLEANUP, None)
+        self.spark.conf.set(SHUFFLE_CLEANUP, "true")
+        try:
+            df.write.option("compression", "zstd").parquet(path)
+        finally:
+            if before is None:
+                self.spark.conf.unset(SHUFFLE_CLEANUP)
+            else:
+                self.spark.conf.set(SHUFFLE_CLEANUP, before)
         stored = self.spark.read.schema(df.schema).parquet(path)
         self._paths[id(stored)] = path
         self._paths[id(stored) ^ 1] = stored  # keeps the id from being given to another table
