@@ -151,3 +151,18 @@ def report_revision_history(reports: DataFrame) -> DataFrame:
         F.lead(known_from).over(arrival).alias("known_until"),
         *COUNTS, "seq",
     )
+
+
+def changed_by(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """The facts of ``batch`` that are new to ``stored`` or change one of its counts, once merged.
+
+    Both have one row per place and day, ``stored`` also equal copies. Of equal
+    ``seq`` and ``path``, the batch's row wins; an older one changes nothing.
+    """
+    order, counts = ["seq", "path"], F.struct(*COUNTS)
+    row = F.struct(F.struct(*order).alias("arrival"), counts.alias("counts"), "location_key")
+    both = batch.select(*PLACE_DAY, row.alias("new"), F.lit(None).cast(stored.select(row).schema[0].dataType).alias("old")).unionByName(
+        stored.select(*PLACE_DAY, F.lit(None).cast(batch.select(row).schema[0].dataType).alias("new"), row.alias("old")))
+    met = both.groupBy(*PLACE_DAY).agg(F.max("new").alias("new"), F.max("old").alias("old")).where("new is not null")
+    changed = F.col("old").isNull() | ((F.col("new.arrival") >= F.col("old.arrival")) & ~F.col("new.counts").eqNullSafe(F.col("old.counts")))
+    return met.where(changed).select("new.location_key", *PLACE_DAY, "new.counts.*", "new.arrival.*")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from casetide.functions import reports as R
+from casetide.operators import normalize as N
 from casetide.schemas import FACT_COLUMNS, PLACE
 
 # Functions of this module run inside Python tasks; pickling them by value lets
@@ -164,3 +165,36 @@ def shared_places(summaries: DataFrame, period: Column, size_bits: int = 14) ->
     return pairs.select(F.col("a.period").alias("period_a"), F.col("b.period").alias("period_b"),
                         F.theta_sketch_estimate(F.theta_union("a.places", "b.places", size_bits)).alias("either_est"),
                         F.theta_sketch_estimate(F.theta_intersection("a.places", "b.places")).alias("shared_est"))
+
+
+# Where a line's coordinates and place code are, by layout; the shortest layout has neither.
+GEO_FIELDS = {8: {"lat": 6, "lon": 7}, 12: {"lat": 5, "lon": 6, "place_code": 0}}
+
+
+def _degrees(text: str, most: int) -> Column:
+    trimmed = R.trim_space(text)
+    value = F.when(trimmed.rlike(r"^[+-]?[0-9]+(\.[0-9]+)?$"), trimmed.try_cast("double"))
+    return F.when(F.abs(value) <= most, value)
+
+
+def place_directory(lines: DataFrame) -> DataFrame:
+    """Every place of the accepted report lines, with its last known coordinates and place code.
+
+    Latitude and longitude come from one line, the last to arrive on which both
+    are numbers in range. The code is the last one that is not blank, as it was
+    written. What no line gives is NULL. Each task sends one row for each place.
+    """
+    reports = N.accepted(N.parse_reports(lines), "seq", "path", "layout", "line")
+    split = reports.select(*PLACE, "seq", "path", "layout", R.leading_fields("line").alias("_fields"))
+
+    def picked(name: str) -> Column:
+        at = [F.when(F.col("layout") == layout, F.get("_fields", F.lit(fields[name]))) for layout, fields in GEO_FIELDS.items() if name in fields]
+        return F.coalesce(*at).alias(name)
+
+    raw = split.select(*PLACE, "seq", "path", *[picked(c) for c in ("lat", "lon", "place_code")])
+    text = raw.select(*PLACE, "seq", "path", *[R.unquote(c).alias(c) for c in ("lat", "lon", "place_code")])
+    read = text.select(*PLACE, "seq", "path", _degrees("lat", 90).alias("lat"), _degrees("lon", 180).alias("lon"), "place_code")
+    located = F.when(F.col("lat").isNotNull() & F.col("lon").isNotNull(), F.struct("seq", "path", "lat", "lon"))
+    coded = F.when(R.trim_space("place_code") != "", F.struct("seq", "path", "place_code"))
+    best = read.groupBy(*PLACE).agg(F.max(located).alias("at"), F.max(coded).alias("code"))
+    return best.select(R.location_key(*PLACE).alias("location_key"), *PLACE, "at.lat", "at.lon", "code.place_code")

@@ -245,3 +245,8 @@ def place_alias_map(spark: SparkSession, tables: str) -> DataFrame:
     """
     latest = FX.latest_reports(N.unify_reports(report_lines(spark, tables)))
     return FX.latest_reports(P.map_place_aliases(latest, read_table(spark, tables, "place_aliases"))).select(*FACT_COLUMNS)
+
+
+def place_directory(spark: SparkSession, tables: str) -> DataFrame:
+    """Every reported place with its last known coordinates and place code."""
+    return P.place_directory(report_lines(spark, tables))

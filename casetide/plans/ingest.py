@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from casetide.functions import reports as R
 from casetide.operators import cells as C
 from casetide.operators import normalize as N
-from casetide.operators.facts import day_documents, document_id, latest_reports
+from casetide.operators.facts import changed_by, day_documents, document_id, identified_documents, latest_reports
 from casetide.operators.index import DOC_KEY, dedupe_index_documents, replace_day
 from casetide.operators.places import places_by_key
 from casetide.schemas import DOC_COLUMNS, FACT_COLUMNS, FACTS_DDL, PLACE_DAY
@@ -45,18 +45,28 @@ def upsert_lines(
     date in their name have their rejects in a partition of their own. Returns
     the report days rewritten.
     """
-    parse = N.compact(N.parse_reports(N.read_report_files(raw)), "path", "line_no", "seq")
-    with store.written(parse, "parsed") as parsed:
-        batch_facts = latest_reports(N.accepted(parsed, "path", "line_no", "seq"), ("seq", "path"))
-        days = store.merge_partitions(
-            spark, batch_facts, facts_location, FACTS_TABLE_DDL, "report_date",
-            PLACE_DAY, ["seq", "path"], FACTS_TABLE_COLUMNS,
-        )
-        rejects = N.rejected(parsed, "path", "line_no").withColumn("file_day", R.file_day("path"))
-        store.merge_partitions(
-            spark, rejects, rejects_location, REJECTS_DDL, "file_day", ["path", "line_no"], [], REJECTS_COLUMNS,
-            replaced=parsed.select("path", "line_no", R.file_day("path").alias("file_day")),
-        )
+    with store.written(_parse(raw), "parsed") as parsed:
+        return _merge_parsed(spark, parsed, facts_location, rejects_location)
+
+
+def _parse(raw: DataFrame) -> DataFrame:
+    return N.compact(N.parse_reports(N.read_report_files(raw)), "path", "line_no", "seq")
+
+
+def _latest(parsed: DataFrame) -> DataFrame:
+    return latest_reports(N.accepted(parsed, "path", "line_no", "seq"), ("seq", "path"))
+
+
+def _merge_parsed(spark: SparkSession, parsed: DataFrame, facts_location: str, rejects_location: str) -> list:
+    days = store.merge_partitions(
+        spark, _latest(parsed), facts_location, FACTS_TABLE_DDL, "report_date",
+        PLACE_DAY, ["seq", "path"], FACTS_TABLE_COLUMNS,
+    )
+    rejects = N.rejected(parsed, "path", "line_no").withColumn("file_day", R.file_day("path"))
+    store.merge_partitions(
+        spark, rejects, rejects_location, REJECTS_DDL, "file_day", ["path", "line_no"], [], REJECTS_COLUMNS,
+        replaced=parsed.select("path", "line_no", R.file_day("path").alias("file_day")),
+    )
     return days
 
 
@@ -235,6 +245,34 @@ def index_stored_day(spark: SparkSession, table: str | None, day: str, index: st
     store.overwrite_partition(spark, docs, f"{indexes_location.rstrip('/')}/{index}", DOC_TABLE_DDL, "DATE", day, "json", JSON_OPTIONS)
 
 
+def put_documents(spark: SparkSession, docs: DataFrame, index_location: str) -> None:
+    """Puts documents into an index folder; one with the same ``doc_id`` is replaced, all others stay."""
+    columns = ["doc_id", *DOC_COLUMNS]
+    days = store.touched_partitions(docs, "DATE")
+    if days:
+        stored = store.read_or_empty(spark, index_location, DOC_TABLE_DDL, "json").where(F.col("DATE").isin(days))
+        rows = stored.join(docs.select("doc_id"), "doc_id", "left_anti").select(*columns).unionByName(docs.select(*columns))
+        with store.written(rows, "documents") as merged:
+            store.write_documents(merged, index_location)
+
+
+def index_batch_changes(spark: SparkSession, raw: DataFrame, facts_location: str, rejects_location: str, index_location: str) -> list:
+    """Merges a batch of report files into the facts table, and sends the index only documents that this adds or changes.
+
+    The documents go first. A job that ends before the merge finds the same
+    changes when it runs again, and replaces their documents by themselves.
+    Once the batch is merged, running it again sends nothing. Returns the report days rewritten.
+    """
+    store.finish_upsert(spark, facts_location, FACTS_TABLE_DDL, "report_date")
+    with store.written(_parse(raw), "parsed") as parsed, store.written(_latest(parsed), "batch") as batch:
+        days = store.touched_partitions(batch, "report_date")
+        stored = store.read_partitions(spark, facts_location, FACTS_TABLE_DDL, "report_date", days)
+        changes = batch if stored is None else changed_by(batch, stored)
+        with store.written(identified_documents(changes), "changes") as docs:
+            put_documents(spark, docs, index_location)
+        return _merge_parsed(spark, parsed, facts_location, rejects_location)
+
+
 INDEX_DDL = DOC_TABLE_DDL + ", indexed_at timestamp"
 # Indexing times decide which document stays, so they are written to the microsecond.
 INDEX_OPTIONS = JSON_OPTIONS | {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from casetide.operators import cells as C
 from casetide.operators import messages as M
 from casetide.operators import places as P
+from casetide.operators.normalize import REPORT_COLUMNS
+from casetide.plans import both_feeds as B
 from casetide.plans import ingest as I
 from casetide.plans.feed import raw_lines, unify_reports
 from casetide.schemas import DOC_COLUMNS, FACT_COLUMNS
@@ -169,6 +171,14 @@ def messages_confirmed_by_file(spark: SparkSession, tables: str) -> DataFrame:
     return store.read_or_empty(spark, f"{work}/confirmed", S.CONFIRMED_DDL).drop("msg_day")
 
 
+def load_both_feeds(spark: SparkSession, tables: str) -> DataFrame:
+    """Loads the report files and the whole topic into one new facts table; returns its rows, each with its feed."""
+    work = work_dir(spark, "both-feeds")
+    B.load_files(spark, raw_lines(spark, tables), f"{work}/facts", f"{work}/rejected_lines")
+    B.load_messages(spark, read_table(spark, tables, "topic_messages"), f"{work}/facts", f"{work}/rejected_messages")
+    return store.read_or_empty(spark, f"{work}/facts", B.JOINT_FACTS_DDL).select(*REPORT_COLUMNS, "source", "arrived")
+
+
 def shared_places_estimate(spark: SparkSession, tables: str) -> DataFrame:
     """Stores a summary of each report day's places, and compares all months by these summaries."""
     work = work_dir(spark, "places")

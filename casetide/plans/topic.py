@@ -169,3 +169,10 @@ KNOWN_WHEN_SENT_SQL = (
     "AND r.city = f.city AND f.file_day <= CAST(r.msg_ts AS DATE) QUALIFY row_number() OVER "
     '(PARTITION BY r.topic, r."partition", r."offset" ORDER BY f.report_date DESC NULLS LAST, f.seq DESC, f.path DESC) = 1'
 )
+_REPORT = "location_key, country, state, city, report_date, confirmed, deaths, recovered, active"
+LOAD_BOTH_FEEDS_SQL = (
+    f"WITH {_TOPIC_CTES}, arrivals AS (SELECT {_REPORT}, 'topic' AS source, CAST(msg_ts AS DATE) AS arrived, msg_ts, \"partition\", seq, '' AS path FROM reports "
+    f"UNION ALL SELECT {_REPORT}, 'file', file_day, NULL, NULL, seq, path FROM ({_FILED})) "
+    f"SELECT {_REPORT}, source, arrived FROM arrivals QUALIFY row_number() OVER (PARTITION BY country, state, city, report_date "
+    "ORDER BY arrived DESC, source, msg_ts DESC, \"partition\" DESC, seq DESC, path DESC) = 1"
+)
