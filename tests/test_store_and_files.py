@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 
 import pytest
 
@@ -75,3 +76,14 @@ def test_lines_of_a_file_read_in_splits_keep_their_numbers(spark, scratch):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     whole = spark.read.text(pattern, wholetext=True).select("value", "_metadata")
     assert rows == sorted(map(tuple, split_file_lines(whole, f"{scratch}/reports").collect())) and len(rows) == 5006
+
+
+def test_a_large_file_is_split_once_and_not_for_each_line(spark, scratch):
+    os.makedirs(f"{scratch}/large")
+    with open(f"{scratch}/large/01-01-2025.csv", "w") as f:
+        f.write("".join(f"State {k},Country,2025-01-01,{k},0,0,1.5,2.5\n" for k in range(40_000)))
+    whole = spark.read.text(f"{scratch}/large", wholetext=True).select("value", "_metadata")
+    start = time.monotonic()
+    last = split_file_lines(whole).selectExpr("count(*)", "max(struct(line_no, line)).line").first()
+    assert tuple(last) == (40_000, "State 39999,Country,2025-01-01,39999,0,0,1.5,2.5")
+    assert time.monotonic() - start < 20
