@@ -10,9 +10,11 @@ distributed k-means over fixed-length curve features.
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -89,50 +91,65 @@ def sir_model_fit(totals: DataFrame, min_days: int = 5) -> DataFrame:
 
 LOGISTIC_SCHEMA = (
     "country string, state string, city string, points int, final_size double, "
-    "midpoint date, width_days double, rmse double"
+    "midpoint double, width_days double, rmse double"
 )
 
 
-def _logistic_errors(t: np.ndarray, y: np.ndarray, sizes: np.ndarray, mids: np.ndarray, widths: np.ndarray) -> np.ndarray:
-    """Mean squared errors of the curves K / (1 + exp(-(t - t0) / s)) for all combinations."""
-    k, mid, s = (a[..., None] for a in np.meshgrid(sizes, mids, widths, indexing="ij"))
-    return np.mean((k / (1.0 + np.exp(np.clip((mid - t) / s, -500, 500))) - y) ** 2, axis=-1)
-
-
-def _fit_logistic(pdf: pd.DataFrame) -> pd.DataFrame:
-    """The least-squares logistic curve of one place; without parameters for fewer than five counts."""
-    row = {c: pdf[c].iloc[0] for c in PLACE}
-    pdf = pdf.dropna(subset=["confirmed"]).sort_values("report_date")
-    row |= {"points": len(pdf), "final_size": None, "midpoint": None, "width_days": None, "rmse": None}
-    if len(pdf) >= 5:
-        first = pd.Timestamp(pdf["report_date"].iloc[0])
-        t = (pd.to_datetime(pdf["report_date"]) - first).dt.days.to_numpy(dtype=float)
-        y = pdf["confirmed"].to_numpy(dtype=float)
-        # A coarse grid finds the region. Finer ones around the best point so far
-        # follow it, also beyond the first grid's borders.
-        grid = [max(y.max(), 1.0) * np.array([1.0, 1.25, 1.6, 2.0, 3.0, 5.0]), np.linspace(0.0, t.max() + 30.0, 24), 2.0 ** np.arange(0, 6)]
-        size_step, mid_step, width_step = 1.3, (t.max() + 30.0) / 23, 1.5
-        for _ in range(40):
-            errors = _logistic_errors(t, y, *grid)
-            at = np.unravel_index(np.argmin(errors), errors.shape)
-            size, mid, width = (g[k] for g, k in zip(grid, at, strict=True))
-            inner = all(0 < k < len(g) - 1 for g, k in zip(grid, at, strict=True))
-            if inner:
-                size_step, mid_step, width_step = size_step**0.6, mid_step * 0.6, width_step**0.6
-            around = np.arange(-2, 3)
-            grid = [size * size_step**around, mid + mid_step * around, width * width_step**around]
-        midpoint = first + pd.Timedelta(days=float(np.clip(round(mid), -36500, 36500)))
-        row |= {"final_size": float(size), "midpoint": midpoint.date(), "width_days": float(width), "rmse": float(np.sqrt(errors.min()))}
-    return pd.DataFrame([row], columns=LOGISTIC_SCHEMA_COLUMNS)
-
-
-LOGISTIC_SCHEMA_COLUMNS = [c.split()[0] for c in LOGISTIC_SCHEMA.split(", ")]
+def _logistic_errors(t: np.ndarray, y: np.ndarray, grid: list[np.ndarray]) -> np.ndarray:
+    """Mean squared errors of the curves K / (1 + exp(-(t - t0) / s)), for each place (a row) all combinations of its K, t0 and s."""
+    sizes, mids, widths = grid
+    slopes = 1.0 + np.exp(np.clip((mids[:, :, None, None] - t[:, None, None]) / widths[:, None, :, None], -500, 500))
+    return np.mean((sizes[:, :, None, None, None] / slopes[:, None] - y[:, None, None, None]) ** 2, axis=-1)
+
+
+def _fit_logistic(t: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """The least-squares logistic curves of places with equally many counts: rows of size, midpoint, width and rmse."""
+    # A coarse grid finds the region. Finer ones around the best point so far
+    # follow it, also beyond the first grid's borders.
+    places, top, span = np.arange(len(t)), np.maximum(y.max(axis=1), 1.0)[:, None], t.max(axis=1) + 30.0
+    grid = [top * np.array([1.0, 1.25, 1.6, 2.0, 3.0, 5.0]), np.linspace(0.0, span, 24, axis=1), np.tile(2.0 ** np.arange(0, 6), (len(t), 1))]
+    around, rounds = np.arange(-2, 3), 40
+    # How often a place's best point lay inside its grid tells how fine the next one is.
+    size_steps, width_steps = (np.array([(step ** 0.6**k) ** around for k in range(rounds + 1)]) for step in (1.3, 1.5))
+    finer, mid_step = np.zeros(len(t), int), span / 23
+    for _ in range(rounds):
+        errors = _logistic_errors(t, y, grid)
+        at = np.unravel_index(errors.reshape(len(t), -1).argmin(axis=1), errors.shape[1:])
+        size, mid, width = (g[places, k][:, None] for g, k in zip(grid, at, strict=True))
+        inner = np.all([(k > 0) & (k < g.shape[1] - 1) for g, k in zip(grid, at, strict=True)], axis=0)
+        finer, mid_step = finer + inner, np.where(inner, mid_step * 0.6, mid_step)
+        grid = [size * size_steps[finer], mid + mid_step[:, None] * around, width * width_steps[finer]]
+    return np.column_stack([size, mid, width, np.sqrt(errors[places, *at])])
+
+
+def _fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # Places with equally many counts are fitted together, as many as a processor's cache can hold.
+    for batch in batches:
+        series, counts = batch.column("days"), batch.column("counts")
+        starts, days, values = series.offsets.to_numpy(), series.values.to_numpy(), counts.values.to_numpy()
+        points = np.diff(starts)
+        fits = np.full((len(points), 4), np.nan)
+        for n in np.unique(points[points >= 5]):
+            places = np.flatnonzero(points == n)
+            for some in np.array_split(places, -(-len(places) * n // 2000)):
+                at = starts[some][:, None] + np.arange(n)
+                t = (days[at] - days[at[:, :1]]).astype(float)
+                fits[some] = _fit_logistic(t, values[at])
+                fits[some, 1] = days[at[:, 0]] + np.clip(np.round(fits[some, 1]), -36500, 36500)
+        yield pa.RecordBatch.from_arrays(
+            [*[batch.column(c) for c in PLACE], pa.array(points, pa.int32()), *[pa.array(f, pa.float64(), from_pandas=True) for f in fits.T]],
+            [*PLACE, "points", "final_size", "midpoint", "width_days", "rmse"])
 
 
 def logistic_curve_fit(facts: DataFrame) -> DataFrame:
-    """Final size, midpoint and width of a logistic curve fitted to each place's confirmed series."""
-    series = facts.select(*PLACE, "report_date", "confirmed")
-    return series.groupBy(*PLACE).applyInPandas(_fit_logistic, LOGISTIC_SCHEMA)
+    """Final size, midpoint and width of a logistic curve fitted to each place's confirmed series.
+
+    Places with fewer than five counts have no curve. A place's series is bounded by the calendar.
+    """
+    point = F.when(F.col("confirmed").isNotNull(), F.struct(F.unix_date("report_date").alias("day"), F.col("confirmed").cast("double").alias("count")))
+    series = facts.groupBy(*PLACE).agg(F.sort_array(F.collect_list(point)).alias("series"))
+    fitted = series.select(*PLACE, F.col("series.day").alias("days"), F.col("series.count").alias("counts")).mapInArrow(_fit_batches, LOGISTIC_SCHEMA)
+    return fitted.withColumn("midpoint", F.date_from_unix_date(F.col("midpoint").cast("int")))
 
 
 def curve_features(facts: DataFrame, bins: int = 10) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 import pytest
 from pyspark.sql import functions as F
@@ -102,3 +103,18 @@ def test_anomaly_rules_flag_planted_reports(spark):
     assert flagged[("A", 25)] == "downward_revision"
     assert flagged[("B", 0)] == "deaths_above_confirmed"
     assert all(day in (20, 21, 25, 26) for state, day in flagged if state == "A")
+
+
+def test_logistic_curves_of_many_places_are_fitted_together(spark, capsys):
+    # Planted curves; places differ in their number of reports, and one has too few for a curve.
+    sizes = {"A": (900.0, 20, 4.0, 60), "B": (5000.0, 35, 8.0, 60), "C": (700.0, 15, 3.0, 45), "D": (100.0, 5, 2.0, 4)}
+    rows = [(p, "", "", START + dt.timedelta(days=d), round(k / (1 + math.exp((mid - d) / s)))) for p, (k, mid, s, n) in sizes.items() for d in range(n)]
+    fits = M.logistic_curve_fit(spark.createDataFrame(rows, "country string, state string, city string, report_date date, confirmed bigint"))
+    got = {r.country: r for r in fits.collect()}
+    for p, (k, mid, s, n) in list(sizes.items())[:3]:
+        assert got[p].points == n and got[p].final_size == pytest.approx(k, rel=0.01) and got[p].width_days == pytest.approx(s, rel=0.02)
+        assert got[p].midpoint == START + dt.timedelta(days=mid)
+    assert got["D"].points == 4 and got["D"].final_size is None and got["D"].midpoint is None
+    fits.explain()
+    plan = capsys.readouterr().out
+    assert "MapInArrow" in plan and "FlatMapGroups" not in plan
