@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -113,3 +114,19 @@ def test_utc_day_and_hour_ignore_the_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert r.d == D(2025, 1, 9)
     assert r.h == 1_736_460_000_000_000
+
+
+def test_the_code_of_the_parser_is_small_enough_to_be_compiled(spark, sf001, capsys):
+    # The Java machine interprets methods of more than 8000 bytes, which takes many times as long.
+    N.unify_reports(N.read_report_files(spark.read.parquet(f"{sf001}/report_lines.parquet"))).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
+
+
+def test_stamps_and_counts_at_the_edge_of_what_is_readable(spark):
+    heads = {"2025-1-2": D(2025, 1, 2), "12/31/99": D(2099, 12, 31), "1/2/2025\n": D(2025, 1, 2), "1/2/025": None, "2025-01-02x": None, "": None}
+    got = spark.createDataFrame([(h,) for h in heads], "h string").select("h", R.day_of_head("h"))
+    assert dict(map(tuple, got.collect())) == heads
+    counts = {"\t7\n": (7, False), " ": (None, False), "\u0085": (None, True), "\x015": (None, True), "1e3": (None, True), None: (None, False)}
+    got = spark.createDataFrame([(c,) for c in counts], "t string").withColumn("n", R.count_of("t")).select("t", "n", R.count_bad("t", "n"))
+    assert {t: (n, bad) for t, n, bad in got.collect()} == counts
