@@ -2,8 +2,8 @@
 
 Closed-form fits (log-linear growth, compartment rates) are partial sums that
 Spark aggregates before the shuffle. The logistic fit is iterative, so it runs
-per place in ``applyInPandas``: a group is one place's daily series, bounded
-by the calendar length whatever the data volume. Clustering uses MLlib's
+in Python on batches of places: each has one daily series, bounded by the
+calendar length whatever the data volume. Clustering uses MLlib's
 distributed k-means over fixed-length curve features.
 """
 
