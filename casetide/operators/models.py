@@ -13,7 +13,6 @@ import sys
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
@@ -214,53 +213,80 @@ def anomalous_reports(facts: DataFrame, z_limit: float = 4.0, history: int = 7)
     )
 
 
-def cheapest_cut(x: np.ndarray, y: np.ndarray, least_points: int = 7, segment_cost: float = 1.0) -> tuple[float, list[int]]:
-    """Cuts a series into segments with a straight line each, and returns the cost and where the segments start.
+def cheapest_cuts(x: np.ndarray, y: np.ndarray, least_points: int = 7, segment_cost: float = 1.0) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Cuts series of equally many points, one a row, into segments with a straight line each.
 
-    The cost is the squared distance of all points from their lines plus ``segment_cost``
+    The cost of a cut is the squared distance of all points from their lines plus ``segment_cost``
     for each segment. Segments have ``least_points`` points; a series too short for two is one.
+    Returns the least cost of each series, and of all segments the series, the start and the slope, in order.
     """
-    n = len(x)
-    x, y = x - x.mean(), y - y.mean()
-    sums = np.concatenate([np.zeros((5, 1)), np.cumsum([x, y, x * x, x * y, y * y], axis=1)], axis=1)
-
-    def distances(starts: np.ndarray, end: int) -> np.ndarray:
-        sx, sy, sxx, sxy, syy = sums[:, [end]] - sums[:, starts]
-        m = end - starts
-        across, along = sxy - sx * sy / m, sxx - sx * sx / m
-        return np.maximum(syy - sy * sy / m - across**2 / along, 0)
-
-    best, last = np.full(n + 1, np.inf), np.zeros(n + 1, np.int64)
-    best[0] = 0
+    places, n = np.arange(len(x)), x.shape[1]
+    x, y = x - x.mean(axis=1, keepdims=True), y - y.mean(axis=1, keepdims=True)
+    sums = np.pad(np.cumsum([x, y, x * x, x * y, y * y], axis=2), ((0, 0), (0, 0), (1, 0)))
+    starts = np.append(0, np.arange(least_points, n + 1))
+    before, best, last = sums[:, :, starts], np.zeros((len(x), len(starts))), np.zeros((len(x), n + 1), np.int64)
+
+    def moments(s: np.ndarray, m: np.ndarray) -> tuple[np.ndarray, ...]:
+        return s[2] - s[0] * s[0] / m, s[3] - s[0] * s[1] / m, s[4] - s[1] * s[1] / m
+
     for end in range(min(n, least_points), n + 1):
-        starts = np.append(0, np.arange(least_points, end - least_points + 1))
-        costs = best[starts] + distances(starts, end) + segment_cost
-        last[end], best[end] = starts[costs.argmin()], costs.min()
-    cut = [int(last[n])]
-    while cut[0]:
-        cut.insert(0, int(last[cut[0]]))
-    return float(best[n]), cut
+        k = 1 + max(end - 2 * least_points + 1, 0)
+        along, across, apart = moments(sums[:, :, end, None] - before[:, :, :k], end - starts[:k])
+        costs = best[:, :k] + np.maximum(apart - across**2 / along, 0) + segment_cost
+        at = costs.argmin(axis=1)
+        last[:, end], cost = starts[at], costs[places, at]
+        if end >= least_points:
+            best[:, end - least_points + 1] = cost
+    found, ends = [], np.full(len(x), n)
+    while len(places):
+        found.append((places, last[places, ends], ends))
+        places, ends = places[found[-1][1] > 0], found[-1][1][found[-1][1] > 0]
+    place, start, end = np.concatenate(found, axis=1)
+    order = np.lexsort([start, place])
+    place, start, end = place[order], start[order], end[order]
+    along, across, _ = moments(sums[:, place, end] - sums[:, place, start], end - start)
+    return cost, [place, start, across / along]
+
+
+def cheapest_cut(x: np.ndarray, y: np.ndarray, least_points: int = 7, segment_cost: float = 1.0) -> tuple[float, list[int]]:
+    """The least cost of one series, and where its segments start (see ``cheapest_cuts``)."""
+    cost, (_, starts, _) = cheapest_cuts(x[None], y[None], least_points, segment_cost)
+    return float(cost[0]), starts.tolist()
 
 
 def growth_breaks(facts: DataFrame, least_points: int = 7) -> DataFrame:
     """The days on which the growth of each place's confirmed count changed pace.
 
     The logarithm of the count is cut into straight segments at the least cost
-    (``cheapest_cut``). ``rates`` are their slopes per day; each segment but the first starts on one of the
+    (``cheapest_cuts``). ``rates`` are their slopes per day; each segment but the first starts on one of the
     ``breaks``. Days without a count above 0 are left out, and so are places with fewer than two others.
-    A group is one place's days, bounded by the calendar.
+    A place's series is bounded by the calendar; places with equally many points are cut together.
     """
-    def cut(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("x")
-        x, y = group["x"].to_numpy(np.float64), group["y"].to_numpy()
-        if len(x) < 2:
-            return pd.DataFrame(columns=[*PLACE, "points", "cost", "breaks", "rates"], dtype=object)
-        cost, starts = cheapest_cut(x, y, least_points)
-        rates = [float(np.polyfit(x[a:b] - x[a], y[a:b], 1)[0]) for a, b in zip(starts, [*starts[1:], len(x)], strict=True)]
-        days = [int(x[a]) for a in starts[1:]]
-        return pd.DataFrame([[*group[PLACE].iloc[0], len(x), cost, days, rates]], columns=[*PLACE, "points", "cost", "breaks", "rates"])
-
-    points = facts.where("confirmed > 0").select(*PLACE, F.unix_date("report_date").alias("x"), F.log(F.col("confirmed").cast("double")).alias("y"))
-    found = points.groupBy(*PLACE).applyInPandas(
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            series, logs = batch.column("days"), batch.column("logs")
+            offsets, days, values = series.offsets.to_numpy(), series.values.to_numpy(), logs.values.to_numpy()
+            points, costs, segments = np.diff(offsets), np.zeros(len(batch)), []
+            for n in np.unique(points):
+                places = np.flatnonzero(points == n)
+                for some in np.array_split(places, -(-len(places) * n // 5000)):
+                    at = offsets[some][:, None] + np.arange(n)
+                    costs[some], (place, start, rate) = cheapest_cuts(days[at].astype(float), values[at], least_points)
+                    segments.append((some[place], days[at[place, start]], start > 0, rate))
+            place, day, later, rate = (np.concatenate(c) for c in zip(*segments, strict=True)) if segments else np.zeros((4, 0))
+            order = np.argsort(place, kind="stable")
+            place, day, later, rate = place[order], day[order], later[order].astype(bool), rate[order]
+
+            def lists(of: np.ndarray, values: pa.Array) -> pa.Array:
+                return pa.ListArray.from_arrays(pa.array(np.searchsorted(of, np.arange(len(batch) + 1)), pa.int32()), values)
+
+            yield pa.RecordBatch.from_arrays(
+                [*[batch.column(c) for c in PLACE], pa.array(points, pa.int32()), pa.array(costs),
+                 lists(place[later], pa.array(day[later], pa.int32())), lists(place, pa.array(rate, pa.float64()))],
+                [*PLACE, "points", "cost", "breaks", "rates"])
+
+    point = F.struct(F.unix_date("report_date").alias("day"), F.log(F.col("confirmed").cast("double")).alias("log"))
+    series = facts.where("confirmed > 0").groupBy(*PLACE).agg(F.sort_array(F.collect_list(point)).alias("series")).where(F.size("series") > 1)
+    found = series.select(*PLACE, F.col("series.day").alias("days"), F.col("series.log").alias("logs")).mapInArrow(
         cut, "country string, state string, city string, points int, cost double, breaks array<int>, rates array<double>")
     return found.withColumn("breaks", F.transform("breaks", F.date_from_unix_date))

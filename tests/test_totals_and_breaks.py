@@ -55,6 +55,17 @@ def test_cuts_are_the_cheapest_of_all():
         assert abs(cost - min(costs)) < 1e-8 and abs(costs[cuts.index(starts)] - cost) < 1e-8
 
 
+def test_series_are_cut_together_as_they_are_alone():
+    rng = np.random.default_rng(4)
+    for n in (2, 13, 30):
+        x, y = np.sort([rng.choice(60, n, False) for _ in range(9)]).astype(float), np.cumsum(rng.normal(size=(9, n)), axis=1)
+        costs, (series, starts, slopes) = M.cheapest_cuts(x, y)
+        for i in range(9):
+            cost, cut = M.cheapest_cut(x[i], y[i])
+            assert (costs[i], starts[series == i].tolist()) == (cost, cut)
+            assert np.allclose(slopes[series == i], [np.polyfit(x[i, a:b], y[i, a:b], 1)[0] for a, b in zip(cut, [*cut[1:], n], strict=True)])
+
+
 def test_planted_breaks_are_found(spark):
     steady = [("a", d, round(1000 * np.exp(0.1 * d))) for d in range(40)]
     slowed = [("b", d, round(1000 * np.exp(0.3 * min(d, 20) + 0.02 * max(d - 20, 0)))) for d in range(40)]
