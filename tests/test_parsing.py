@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from casetide.functions import reports as R
 from casetide.operators import normalize as N
+from casetide.operators.facts import latest_reports
 
 D = dt.date
 
@@ -130,3 +131,18 @@ def test_stamps_and_counts_at_the_edge_of_what_is_readable(spark):
     counts = {"\t7\n": (7, False), " ": (None, False), "\u0085": (None, True), "\x015": (None, True), "1e3": (None, True), None: (None, False)}
     got = spark.createDataFrame([(c,) for c in counts], "t string").withColumn("n", R.count_of("t")).select("t", "n", R.count_bad("t", "n"))
     assert {t: (n, bad) for t, n, bad in got.collect()} == counts
+
+
+def test_only_lines_with_a_quote_among_their_first_eleven_fields_count_as_quoted(spark):
+    lines = {"a,b": False, 'a,"b"': True, ",,,,,,,,,,x,y": False, ',,,,,,,,,,x,"y, z"': False, ',,,,,,,,,,"x",y': True, ',,,,,,,,,,x"': True}
+    got = spark.createDataFrame([(x,) for x in lines], "line string").select("line", R.quote_among_fields("line"))
+    assert dict(map(tuple, got.collect())) == lines
+
+
+def test_reports_are_sorted_by_a_hash_before_their_names(spark, capsys):
+    # Names that begin alike, as most do, take many times as long to compare.
+    reports = spark.createDataFrame([], "seq long, path string, country string, state string, city string, report_date date, "
+                                        "confirmed long, deaths long, recovered long, active long")
+    latest_reports(reports.repartition(2)).explain()
+    orders = re.findall(r"Sort \[(\w+)", capsys.readouterr().out)
+    assert orders and set(orders) == {"_hash"}
