@@ -226,13 +226,12 @@ def cheapest_cuts(x: np.ndarray, y: np.ndarray, least_points: int = 7, segment_c
     starts = np.append(0, np.arange(least_points, n + 1))
     before, best, last = sums[:, :, starts], np.zeros((len(x), len(starts))), np.zeros((len(x), n + 1), np.int64)
 
-    def moments(s: np.ndarray, m: np.ndarray) -> tuple[np.ndarray, ...]:
-        return s[2] - s[0] * s[0] / m, s[3] - s[0] * s[1] / m, s[4] - s[1] * s[1] / m
-
     for end in range(min(n, least_points), n + 1):
         k = 1 + max(end - 2 * least_points + 1, 0)
-        along, across, apart = moments(sums[:, :, end, None] - before[:, :, :k], end - starts[:k])
-        costs = best[:, :k] + np.maximum(apart - across**2 / along, 0) + segment_cost
+        sx, sy, sxx, sxy, syy = sums[:, :, end, None] - before[:, :, :k]
+        m = end - starts[:k]
+        across, along = sxy - sx * sy / m, sxx - sx * sx / m
+        costs = best[:, :k] + np.maximum(syy - sy * sy / m - across**2 / along, 0) + segment_cost
         at = costs.argmin(axis=1)
         last[:, end], cost = starts[at], costs[places, at]
         if end >= least_points:
@@ -244,8 +243,11 @@ def cheapest_cuts(x: np.ndarray, y: np.ndarray, least_points: int = 7, segment_c
     place, start, end = np.concatenate(found, axis=1)
     order = np.lexsort([start, place])
     place, start, end = place[order], start[order], end[order]
-    along, across, _ = moments(sums[:, place, end] - sums[:, place, start], end - start)
-    return cost, [place, start, across / along]
+    # The segments follow each other. Their values are taken from their first, so that a flat one has no slope at all.
+    at, m = place * n + start, end - start
+    dx, dy = (v.ravel() - np.repeat(v.ravel()[at], m) for v in (x, y))
+    dx -= np.repeat(np.add.reduceat(dx, at) / m, m)
+    return cost, [place, start, np.add.reduceat(dx * dy, at) / np.add.reduceat(dx * dx, at)]
 
 
 def cheapest_cut(x: np.ndarray, y: np.ndarray, least_points: int = 7, segment_cost: float = 1.0) -> tuple[float, list[int]]:

@@ -64,6 +64,7 @@ def test_series_are_cut_together_as_they_are_alone():
             cost, cut = M.cheapest_cut(x[i], y[i])
             assert (costs[i], starts[series == i].tolist()) == (cost, cut)
             assert np.allclose(slopes[series == i], [np.polyfit(x[i, a:b], y[i, a:b], 1)[0] for a, b in zip(cut, [*cut[1:], n], strict=True)])
+    assert M.cheapest_cuts(x, np.full((9, 30), 0.1))[1][2].tolist() == [0.0] * 9
 
 
 def test_planted_breaks_are_found(spark):
