@@ -42,7 +42,7 @@ def confirmed_by_file(messages: DataFrame, lines: DataFrame, within_days: int =
     confirmed count, no other count that both give differs, and the file's day is
     at most ``within_days`` from the day on which the message was sent.
     """
-    given = lines.select("file_day", *[F.col(c).alias(f"_{c}") for c in (*PLACE_DAY, *COUNTS)]).distinct()
+    given = lines.select("file_day", *[F.col(c).alias(f"_{c}") for c in (*PLACE_DAY, *COUNTS)])
     same = F.abs(F.datediff("file_day", R.utc_day("msg_ts"))) <= within_days
     for c in (*PLACE_DAY, "confirmed"):
         same = same & (F.col(c) == F.col(f"_{c}"))

@@ -154,9 +154,9 @@ def index_topic_stream(spark: SparkSession, messages: DataFrame, facts_location:
     return _start(messages, handle, checkpoint, trigger, available_now, None)
 
 
-def land_messages(spark: SparkSession, batch: DataFrame, landing_location: str) -> DataFrame:
-    """Appends messages not yet landed (by topic, partition, offset); returns them."""
-    return store.append_new(
+def land_messages(spark: SparkSession, batch: DataFrame, landing_location: str) -> None:
+    """Appends messages not yet landed (by topic, partition, offset)."""
+    store.append_new(
         spark, _with_day(batch.select(*[c.split()[0] for c in MESSAGE_SCHEMA.split(", ")]), "timestamp"),
         landing_location, LANDED_DDL, "msg_day", M.MESSAGE_KEY,
     )

@@ -87,3 +87,15 @@ def test_a_large_file_is_split_once_and_not_for_each_line(spark, scratch):
     last = split_file_lines(whole).selectExpr("count(*)", "max(struct(line_no, line)).line").first()
     assert tuple(last) == (40_000, "State 39999,Country,2025-01-01,39999,0,0,1.5,2.5")
     assert time.monotonic() - start < 20
+
+
+def files_by_partition(location):
+    return {d: sum(f.endswith(".parquet") for f in os.listdir(f"{location}/{d}")) for d in os.listdir(location) if "=" in d}
+
+
+def test_a_batch_adds_one_file_to_a_day_however_many_tasks_read_it(spark, scratch):
+    rows = spark.range(400).selectExpr("id", "date_add(date'2025-01-01', cast(id % 2 as int)) AS day").repartition(8)
+    for batch in (rows, rows.union(rows)):  # what is stored comes again, and twice
+        store.append_new(spark, batch, f"{scratch}/t", "id bigint, day date", "day", ["id"])
+    assert spark.read.parquet(f"{scratch}/t").count() == 400
+    assert files_by_partition(f"{scratch}/t") == {"day=2025-01-01": 1, "day=2025-01-02": 1}
