@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from casetide.functions import reports as R
 from casetide.operators import messages as M
 from casetide.operators import normalize as N
-from casetide.operators.facts import latest_by
 from casetide.plans.ingest import REJECTS_COLUMNS, REJECTS_DDL
 from casetide.schemas import PLACE_DAY
 from casetide.sources import store
@@ -29,9 +28,7 @@ JOINT_FACTS_COLUMNS = [*N.REPORT_COLUMNS, "source", *ARRIVAL]
 
 
 def _merge(spark: SparkSession, reports: DataFrame, facts_location: str) -> list:
-    payload = [c for c in JOINT_FACTS_COLUMNS if c not in PLACE_DAY and c not in ARRIVAL]
-    return store.merge_partitions(spark, latest_by(reports, PLACE_DAY, ARRIVAL, payload), facts_location, JOINT_FACTS_DDL, "report_date",
-                                  PLACE_DAY, ARRIVAL, JOINT_FACTS_COLUMNS)
+    return store.merge_partitions(spark, reports, facts_location, JOINT_FACTS_DDL, "report_date", PLACE_DAY, ARRIVAL, JOINT_FACTS_COLUMNS)
 
 
 def load_files(spark: SparkSession, raw: DataFrame, facts_location: str, rejects_location: str) -> list:

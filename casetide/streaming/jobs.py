@@ -87,16 +87,17 @@ def upsert_topic_batch(spark: SparkSession, batch: DataFrame, facts_location: st
     rejects are keyed by (topic, partition, offset), so a redelivered or
     replayed message is stored once. Returns the report days rewritten.
     """
-    parsed = N.compact(M.parse_messages(M.message_lines(batch)), "topic", "partition", "offset", "msg_ts")
-    days = store.merge_partitions(
-        spark, M.topic_facts(M.topic_reports(parsed)), facts_location, TOPIC_FACTS_DDL, "report_date",
-        PLACE_DAY, ["msg_ts", "partition", "seq"], TOPIC_FACTS_COLUMNS,
-    )
-    rejects = _with_day(N.rejected(parsed, "topic", "partition", "offset", "msg_ts"), "msg_ts")
-    store.merge_partitions(
-        spark, rejects, rejects_location, TOPIC_REJECTS_DDL, "msg_day",
-        M.MESSAGE_KEY, [], TOPIC_REJECTS_COLUMNS,
-    )
+    parse = N.compact(M.parse_messages(M.message_lines(batch)), "topic", "partition", "offset", "msg_ts")
+    with store.written(parse, "parsed") as parsed:
+        days = store.merge_partitions(
+            spark, M.topic_reports(parsed), facts_location, TOPIC_FACTS_DDL, "report_date",
+            PLACE_DAY, ["msg_ts", "partition", "seq"], TOPIC_FACTS_COLUMNS,
+        )
+        rejects = _with_day(N.rejected(parsed, "topic", "partition", "offset", "msg_ts"), "msg_ts")
+        store.merge_partitions(
+            spark, rejects, rejects_location, TOPIC_REJECTS_DDL, "msg_day",
+            M.MESSAGE_KEY, [], TOPIC_REJECTS_COLUMNS,
+        )
     return days
 
 

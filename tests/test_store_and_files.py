@@ -99,3 +99,9 @@ def test_a_batch_adds_one_file_to_a_day_however_many_tasks_read_it(spark, scratc
         store.append_new(spark, batch, f"{scratch}/t", "id bigint, day date", "day", ["id"])
     assert spark.read.parquet(f"{scratch}/t").count() == 400
     assert files_by_partition(f"{scratch}/t") == {"day=2025-01-01": 1, "day=2025-01-02": 1}
+
+
+def test_a_first_load_is_written_once(spark, scratch):
+    merge(spark, f"{scratch}/facts", ("L", FIRST, 1, 1), ("L", FIRST, 3, 2), ("L", SECOND, 1, 1))
+    assert stored(spark, f"{scratch}/facts") == [("L", FIRST, 3), ("L", SECOND, 1)]
+    assert not os.path.exists(f"{scratch}/facts/{store.PENDING}")
