@@ -172,8 +172,7 @@ GEO_FIELDS = {8: {"lat": 6, "lon": 7}, 12: {"lat": 5, "lon": 6, "place_code": 0}
 
 
 def _degrees(text: str, most: int) -> Column:
-    trimmed = R.trim_space(text)
-    value = F.when(trimmed.rlike(r"^[+-]?[0-9]+(\.[0-9]+)?$"), trimmed.try_cast("double"))
+    value = F.when(F.col(text).rlike(r"^\s*[+-]?[0-9]+(\.[0-9]+)?\s*\z"), F.col(text).try_cast("double"))
     return F.when(F.abs(value) <= most, value)
 
 
@@ -185,16 +184,20 @@ def place_directory(lines: DataFrame) -> DataFrame:
     written. What no line gives is NULL. Each task sends one row for each place.
     """
     reports = N.accepted(N.parse_reports(lines), "seq", "path", "layout", "line")
-    split = reports.select(*PLACE, "seq", "path", "layout", R.leading_fields("line").alias("_fields"))
+    marked = reports.withColumn("_quoted", R.quote_among_fields("line"))
+    # Lines of the shortest layout have none of the fields, and are not split again.
+    fields = F.when(F.col("layout").isin(*GEO_FIELDS), R.leading_fields("line", "_quoted"))
+    split = marked.select(*PLACE, "seq", "path", "layout", "_quoted", fields.alias("_fields"))
+    plain = split.withColumn("_fields", R.unquote_fields("_fields", "_quoted"))
 
     def picked(name: str) -> Column:
         at = [F.when(F.col("layout") == layout, F.get("_fields", F.lit(fields[name]))) for layout, fields in GEO_FIELDS.items() if name in fields]
         return F.coalesce(*at).alias(name)
 
-    raw = split.select(*PLACE, "seq", "path", *[picked(c) for c in ("lat", "lon", "place_code")])
-    text = raw.select(*PLACE, "seq", "path", *[R.unquote(c).alias(c) for c in ("lat", "lon", "place_code")])
+    text = plain.select(*PLACE, "seq", "path", *[picked(c) for c in ("lat", "lon", "place_code")])
     read = text.select(*PLACE, "seq", "path", _degrees("lat", 90).alias("lat"), _degrees("lon", 180).alias("lon"), "place_code")
     located = F.when(F.col("lat").isNotNull() & F.col("lon").isNotNull(), F.struct("seq", "path", "lat", "lon"))
-    coded = F.when(R.trim_space("place_code") != "", F.struct("seq", "path", "place_code"))
-    best = read.groupBy(*PLACE).agg(F.max(located).alias("at"), F.max(coded).alias("code"))
+    coded = F.when(~F.col("place_code").rlike(r"^\s*\z"), F.struct("seq", "path", "place_code"))
+    # Spark sorts the rows for a maximum of structs; hashes tell nearly all places apart at one comparison.
+    best = read.groupBy(F.xxhash64(*PLACE), *PLACE).agg(F.max(located).alias("at"), F.max(coded).alias("code"))
     return best.select(R.location_key(*PLACE).alias("location_key"), *PLACE, "at.lat", "at.lon", "code.place_code")
