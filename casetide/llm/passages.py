@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casetide.llm.hash_filter import HashFilter
 from casetide.llm.ranking import numbered_texts
 from casetide.llm.scratch import Scratch
 from casetide.llm.word_hashes import word_hashes
@@ -119,7 +120,9 @@ def remove_repeated_passages(docs: DataFrame, scratch: Scratch, window: int = 35
     count, and those with the same anchor meet in one of many shards, each with
     an automaton of its own. Anchors with more than ``shard_runs`` runs, such as a
     phrase that everyone uses, have all their windows counted by Spark instead.
-    What is found goes back to every document.
+    What is found goes back to the documents that it concerns; the texts of the
+    others are not shuffled. Each step's result is written, and what only it
+    needed goes, so the steps do not take disk at the same time.
     """
     numbered = numbered_texts(docs, scratch)
     texts = numbered.select("doc", "text")
@@ -171,9 +174,17 @@ def remove_repeated_passages(docs: DataFrame, scratch: Scratch, window: int = 35
         distinct = distinct.join(crowded, "anchor", "left_anti")
     covered = (distinct.select(F.pmod("anchor", F.lit(shards)).alias("shard"), "id1", "id2", "run", "n")
                .groupBy("shard").applyInPandas(locate, "id1 long, id2 long, covered long"))
-    covered = covered if others is None else covered.union(others)
+    covered = scratch.store(covered if others is None else covered.union(others), "covered")
     places = (found.select("doc_id", "start", *run_id).join(covered, ["id1", "id2"])
               .groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("covered").alias("covered")))
+    places = scratch.store(places.withColumnRenamed("doc_id", "doc"), "places")
+    for used in (found, crowded, covered):
+        scratch.drop(used)
+    touched = HashFilter(places.select(F.xxhash64("doc").alias("hash")), "hash")
+
+    @F.pandas_udf("boolean")
+    def may_have_places(hashes: pd.Series) -> pd.Series:
+        return pd.Series(touched.may_have(hashes.to_numpy().view(np.uint64)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bit = np.arange(64, dtype=np.uint64)
@@ -192,5 +203,7 @@ def remove_repeated_passages(docs: DataFrame, scratch: Scratch, window: int = 35
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.string()), strict=True)],
                                              names=["doc_id", "n_words", "n_removed", "text"])
 
-    marked = numbered.join(places.withColumnRenamed("doc_id", "doc"), "doc", "left").select("doc_id", "text", "starts", "covered")
-    return marked.mapInArrow(cut, "doc_id long, n_words long, n_removed long, text string")
+    asked = numbered.select("doc", "doc_id", "text", may_have_places(F.xxhash64("doc")).alias("touched"))
+    whole = asked.where("not touched").select("doc_id", "text", F.lit(None).cast("array<long>").alias("starts"), F.lit(None).cast("array<long>").alias("covered"))
+    marked = asked.where("touched").join(places, "doc", "left").select("doc_id", "text", "starts", "covered")
+    return whole.union(marked).mapInArrow(cut, "doc_id long, n_words long, n_removed long, text string")

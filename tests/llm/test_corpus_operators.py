@@ -107,6 +107,18 @@ def test_a_phrase_in_many_contexts_and_shared_ids(spark, files):
     assert got == Counter((i, len((t or "").split()), {0: 50, 300: 50, 1: 38, 301: 38}.get(k, 0)) for k, (i, t) in enumerate(zip(ids, made, strict=True)))
 
 
+def test_passages_leave_no_used_tables_and_shuffle_only_texts_with_repeats(spark, files):
+    rng = random.Random(6)
+    made = [" ".join(words(rng, 50, 10**9)) for _ in range(400)]
+    docs = docs_table(spark, [*made, made[0]])
+    got = passages.remove_repeated_passages(docs, files)
+    left = {name.split("-")[0] for name in os.listdir(files.root.removeprefix("file:"))}
+    assert left == {"places"}
+    assert sorted(r.doc_id for r in got.where("n_removed > 0").collect()) == [0, 400]
+    whole = got._jdf.queryExecution().optimizedPlan().toString().split("Union")[1]
+    assert whole.count("Join") == 1
+
+
 def components(n, linked):
     group = list(range(n))
     for a in range(n):
